@@ -247,3 +247,282 @@ r AS (
 )
 SELECT reason, count(*) AS rows FROM r GROUP BY reason
 """
+
+PROFILES = """
+profiles AS (SELECT DISTINCT ON (usrid) * FROM user_profile ORDER BY usrid)"""
+
+TRAINING = f"""
+{LABELS},
+training AS (SELECT l.usrid, l.flag FROM labels l WHERE l.usrid IN (SELECT usrid FROM user_profile))"""
+
+LATEST = """
+latest AS (
+  SELECT usrid, model, rst, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY usrid, model
+                                 ORDER BY scored_at DESC, rst DESC NULLS LAST) AS rk
+    FROM model_scores) WHERE rk = 1
+)"""
+
+INGEST_LABELS = f"""
+WITH {LABELS}
+SELECT usrid, flag FROM labels
+"""
+
+INGEST_PROFILES = """
+WITH d AS (SELECT DISTINCT * FROM user_profile),
+ok AS (SELECT usrid FROM d GROUP BY usrid HAVING count(*) = 1)
+SELECT d.* FROM d JOIN ok USING (usrid)
+"""
+
+LATEST_MODEL_SCORES = f"""
+WITH {LATEST}
+SELECT * FROM latest
+"""
+
+ORPHAN_KEYS = """
+WITH p AS (SELECT DISTINCT usrid FROM user_profile),
+s AS (
+  SELECT 'click_log' AS source, usrid FROM click_log
+  UNION ALL SELECT 'user_flag', usrid FROM user_flag
+  UNION ALL SELECT 'model_scores', usrid FROM model_scores
+),
+names AS (SELECT * FROM (VALUES ('click_log'), ('user_flag'), ('model_scores')) t(source))
+SELECT n.source, count(s.usrid) AS orphan_rows, count(DISTINCT s.usrid) AS orphan_users
+FROM names n LEFT JOIN (SELECT * FROM s WHERE usrid NOT IN (SELECT usrid FROM p)) s USING (source)
+GROUP BY n.source
+"""
+
+CATEGORY_LABEL_RATES = f"""
+WITH {PROFILES}, {TRAINING},
+u AS (SELECT p.v2, p.v4, p.v5, t.flag FROM profiles p JOIN training t USING (usrid)),
+l AS (SELECT 'v2' AS column_name, v2 AS value, flag FROM u UNION ALL
+      SELECT 'v4', v4, flag FROM u UNION ALL SELECT 'v5', v5, flag FROM u)
+SELECT column_name, value, count(*) AS users, count(*) FILTER (WHERE flag = 1) AS positives,
+       round(count(*) FILTER (WHERE flag = 1) / count(*), 6) AS positive_rate
+FROM l GROUP BY column_name, value
+"""
+
+RECENCY_CONVERSION = f"""
+WITH {CLICKS}, {TRAINING},
+rec AS (SELECT usrid, 32 - max(day) AS r FROM clicks GROUP BY usrid),
+b AS (SELECT t.flag, CASE WHEN r IS NULL THEN 0 WHEN r < 7 THEN 1 WHEN r < 14 THEN 2 WHEN r < 21 THEN 3 ELSE 4 END AS bin
+      FROM training t LEFT JOIN rec USING (usrid))
+SELECT bin::INTEGER AS bin, count(*) AS users, count(*) FILTER (WHERE flag = 1) AS positives,
+       round(count(*) FILTER (WHERE flag = 1) / count(*), 6) AS positive_rate
+FROM b GROUP BY bin
+"""
+
+MODULE_CONVERSION = f"""
+WITH {CLICKS}, {LABELS},
+p AS (SELECT DISTINCT usrid, l1 FROM clicks WHERE l1 IS NOT NULL)
+SELECT l1, count(*) AS users, count(*) FILTER (WHERE flag = 1) AS positives,
+       round(count(*) FILTER (WHERE flag = 1) / count(*), 6) AS positive_rate
+FROM p JOIN labels USING (usrid) GROUP BY l1
+"""
+
+ACTIVE_USERS_ONLY = f"""
+WITH {CLICKS}, {TRAINING}
+SELECT usrid, flag FROM training WHERE usrid IN (SELECT usrid FROM clicks)
+"""
+
+DOWNSAMPLE_NEGATIVES = f"""
+WITH {TRAINING},
+neg AS (SELECT usrid, flag, row_number() OVER (ORDER BY ('0x' || substr(md5('2018:' || usrid), 1, 8))::BIGINT, usrid) AS p,
+               count(*) OVER () AS n
+        FROM training WHERE flag = 0)
+SELECT usrid, flag FROM training WHERE flag = 1
+UNION ALL
+SELECT usrid, flag FROM neg WHERE p <= floor((n * 6 + 5) / 10)
+"""
+
+HOLDOUT_SPLIT = f"""
+WITH {TRAINING},
+r AS (SELECT usrid, flag, row_number() OVER (ORDER BY ('0x' || substr(md5('100:' || usrid), 1, 8))::BIGINT, usrid) AS p,
+             count(*) OVER () AS n FROM training)
+SELECT usrid, flag, CASE WHEN p <= floor((n * 2 + 5) / 10) THEN 'valid' ELSE 'train' END AS split FROM r
+"""
+
+ASSIGN_FOLDS = f"""
+WITH {TRAINING},
+r AS (SELECT usrid, flag, row_number() OVER (ORDER BY usrid) AS p, count(*) OVER () AS n FROM training),
+q AS (SELECT *, n // 5 AS q, n % 5 AS m FROM r)
+SELECT usrid, flag,
+       (CASE WHEN p <= m * (q + 1) THEN (p - 1) // (q + 1) + 1
+             ELSE m + (p - 1 - m * (q + 1)) // q + 1 END)::INTEGER AS fold
+FROM q
+"""
+
+CLASS_WEIGHTS = f"""
+WITH {TRAINING},
+c AS (SELECT flag, count(*) AS users FROM training GROUP BY flag)
+SELECT flag::INTEGER AS flag, users, round(max(users) OVER () / users, 6) AS weight FROM c
+"""
+
+PAIRS = f"""
+{LATEST}, {LABELS},
+pairs AS (SELECT s.usrid, s.model, s.rst, l.flag FROM latest s JOIN labels l USING (usrid) WHERE s.rst IS NOT NULL)"""
+
+SCORE_AUC = f"""
+WITH {PAIRS},
+pn AS (SELECT p.model, p.rst AS sp, n.rst AS sn FROM pairs p JOIN pairs n ON p.model = n.model AND p.flag = 1 AND n.flag = 0),
+u AS (SELECT model, sum(CASE WHEN sp > sn THEN 1.0 WHEN sp = sn THEN 0.5 ELSE 0 END) AS u, count(*) AS npairs FROM pn GROUP BY model),
+c AS (SELECT model, count(*) AS users, count(*) FILTER (WHERE flag = 1) AS positives FROM pairs GROUP BY model)
+SELECT c.model, c.users, c.positives, round(CASE WHEN u.npairs > 0 THEN u.u / u.npairs END, 6) AS auc
+FROM c LEFT JOIN u USING (model)
+"""
+
+SCORE_RMSE = f"""
+WITH {PAIRS}
+SELECT model, count(*) AS users, round(sqrt(avg((rst - flag) * (rst - flag))), 6) AS rmse FROM pairs GROUP BY model
+"""
+
+SCORE_CALIBRATION = f"""
+WITH {PAIRS}
+SELECT model, least(floor(rst * 10) + 1, 10)::INTEGER AS band, count(*) AS users, round(avg(rst), 6) AS mean_rst,
+       round(avg(CASE WHEN flag = 1 THEN 1.0 ELSE 0.0 END), 6) AS positive_rate
+FROM pairs GROUP BY model, band
+"""
+
+BLEND_MODEL_SCORES = f"""
+WITH {LATEST}
+SELECT usrid, round(avg(rst), 6) AS rst, count(*)::INTEGER AS models FROM latest WHERE rst IS NOT NULL GROUP BY usrid
+"""
+
+SCORE_LIFT_TABLE = f"""
+WITH {LATEST}, {LABELS},
+b AS (SELECT usrid, avg(rst) AS rst FROM latest WHERE rst IS NOT NULL GROUP BY usrid),
+s AS (SELECT b.usrid, b.rst, l.flag, row_number() OVER (ORDER BY b.rst DESC, b.usrid) AS p, count(*) OVER () AS n
+      FROM b JOIN labels l USING (usrid))
+SELECT (floor(10 * (p - 1) / n) + 1)::INTEGER AS decile, count(*) AS users, count(*) FILTER (WHERE flag = 1) AS positives,
+       round(count(*) FILTER (WHERE flag = 1) / count(*), 6) AS positive_rate, round(min(rst), 6) AS min_rst,
+       round(max(rst), 6) AS max_rst
+FROM s GROUP BY decile
+"""
+
+AUC_BY_SEGMENT = f"""
+WITH {PAIRS}, {PROFILES},
+seg AS (SELECT pairs.*, profiles.v2 FROM pairs LEFT JOIN profiles USING (usrid)),
+pn AS (SELECT p.model, p.v2, p.rst AS sp, n.rst AS sn FROM seg p JOIN seg n
+       ON p.model = n.model AND p.v2 IS NOT DISTINCT FROM n.v2 AND p.flag = 1 AND n.flag = 0),
+u AS (SELECT model, v2, sum(CASE WHEN sp > sn THEN 1.0 WHEN sp = sn THEN 0.5 ELSE 0 END) / count(*) AS auc
+      FROM pn GROUP BY model, v2),
+c AS (SELECT model, v2, count(*) AS users FROM seg GROUP BY model, v2)
+SELECT c.model, c.v2, c.users, round(u.auc, 6) AS auc
+FROM c LEFT JOIN u ON c.model = u.model AND c.v2 IS NOT DISTINCT FROM u.v2
+"""
+
+LATE_CLICK_REPORT = f"""
+WITH {CLICKS}
+SELECT CAST(ts AS DATE) AS day, count(*) AS clicks,
+       count(*) FILTER (WHERE recv_ts > ts + INTERVAL 24 HOUR) AS late_clicks,
+       round(count(*) FILTER (WHERE recv_ts > ts + INTERVAL 24 HOUR) / count(*), 6) AS late_share
+FROM clicks GROUP BY CAST(ts AS DATE)
+"""
+
+DAILY_ACTIVITY = f"""
+WITH {CLICKS}
+SELECT CAST(ts AS DATE) AS day, count(*) AS clicks, count(DISTINCT usrid) AS users,
+       round(count(*) / count(DISTINCT usrid), 6) AS clicks_per_user, isodow(CAST(ts AS DATE)) >= 6 AS is_weekend
+FROM clicks GROUP BY CAST(ts AS DATE)
+"""
+
+TOP_ACTIVE_USERS = f"""
+WITH {CLICKS},
+c AS (SELECT usrid, count(*) AS clicks FROM clicks GROUP BY usrid)
+SELECT row_number() OVER (ORDER BY clicks DESC, usrid)::INTEGER AS position, usrid, clicks
+FROM c ORDER BY clicks DESC, usrid LIMIT 100
+"""
+
+NUMERIC_LONG = """
+nl AS (UNPIVOT (SELECT v1, v3, v6, v7, v8, v9, v10, v11, v12, v13, v14, v15, v16, v17, v18, v19, v20, v21, v22,
+                       v23, v24, v25, v26, v27, v28, v29, v30 FROM user_profile)
+       ON COLUMNS(*) INTO NAME column_name VALUE value)"""
+
+DESCRIBE_PROFILE_NUMERIC = f"""
+WITH {NUMERIC_LONG}
+SELECT column_name, count(value) AS count, round(avg(value), 6) AS mean,
+       round(CASE WHEN count(value) >= 2 THEN stddev_samp(value) END, 6) AS std, round(min(value), 6) AS min,
+       round(quantile_cont(value, 0.25), 6) AS q25, round(quantile_cont(value, 0.5), 6) AS q50,
+       round(quantile_cont(value, 0.75), 6) AS q75, round(max(value), 6) AS max
+FROM nl GROUP BY column_name
+"""
+
+TEXT_LONG = """
+tl AS (SELECT 'v2' AS column_name, v2 AS value FROM user_profile UNION ALL
+       SELECT 'v4', v4 FROM user_profile UNION ALL SELECT 'v5', v5 FROM user_profile)"""
+
+DESCRIBE_PROFILE_TEXT = f"""
+WITH {TEXT_LONG},
+c AS (SELECT column_name, value, count(*) AS n FROM tl WHERE value IS NOT NULL GROUP BY column_name, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM c)
+SELECT column_name, sum(n)::BIGINT AS count, count(*) AS unique, max(CASE WHEN rk = 1 THEN value END) AS top,
+       max(CASE WHEN rk = 1 THEN n END) AS freq
+FROM r GROUP BY column_name
+"""
+
+PROFILE_VALUE_COUNTS = f"""
+WITH {TEXT_LONG}
+SELECT column_name, value, count(*) AS rows FROM tl WHERE value IS NOT NULL GROUP BY column_name, value
+"""
+
+TRAIN_TEST_SHIFT = f"""
+WITH {PROFILES}, {LABELS},
+g AS (SELECT p.*, CASE WHEN l.flag IS NOT NULL THEN 'train'
+                       WHEN p.usrid NOT IN (SELECT usrid FROM user_flag) THEN 'test' END AS grp
+      FROM profiles p LEFT JOIN labels l USING (usrid)),
+nl AS (UNPIVOT (SELECT grp, v1, v3, v6, v7, v8, v9, v10, v11, v12, v13, v14, v15, v16, v17, v18, v19, v20, v21, v22,
+                       v23, v24, v25, v26, v27, v28, v29, v30 FROM g)
+       ON COLUMNS(* EXCLUDE (grp)) INTO NAME column_name VALUE value),
+a AS (SELECT column_name, avg(value) FILTER (WHERE grp = 'train') AS train_mean,
+             avg(value) FILTER (WHERE grp = 'test') AS test_mean,
+             var_samp(value) FILTER (WHERE grp = 'train') AS vtr, var_samp(value) FILTER (WHERE grp = 'test') AS vte
+      FROM nl GROUP BY column_name)
+SELECT column_name, round(train_mean, 6) AS train_mean, round(test_mean, 6) AS test_mean,
+       round(CASE WHEN sqrt((vtr + vte) / 2) > 0 THEN (train_mean - test_mean) / sqrt((vtr + vte) / 2) END, 6) AS smd
+FROM a
+"""
+
+PROFILE_RANK_FEATURES = f"""
+WITH {PROFILES}
+SELECT usrid,
+{",".join(f"  CASE WHEN {c} IS NOT NULL THEN count({c}) OVER (ORDER BY {c} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS r{c}" for c in ["v1", "v3"] + [f"v{i}" for i in range(6, 31)])}
+FROM profiles
+"""
+
+TOP_CORRELATED_FEATURES = f"""
+WITH {PROFILES}, {TRAINING},
+u AS (SELECT p.*, t.flag::DOUBLE AS y FROM profiles p JOIN training t USING (usrid)),
+nl AS (UNPIVOT (SELECT y, v1, v3, v6, v7, v8, v9, v10, v11, v12, v13, v14, v15, v16, v17, v18, v19, v20, v21, v22,
+                       v23, v24, v25, v26, v27, v28, v29, v30 FROM u)
+       ON COLUMNS(* EXCLUDE (y)) INTO NAME column_name VALUE value),
+a AS (SELECT column_name, CASE WHEN count(*) >= 2 AND stddev_samp(value) > 0 AND stddev_samp(y) > 0
+                              THEN covar_samp(value, y) / (stddev_samp(value) * stddev_samp(y)) END AS corr
+      FROM nl GROUP BY column_name)
+SELECT column_name, round(corr, 6) AS corr,
+       row_number() OVER (ORDER BY corr IS NULL, abs(corr) DESC, column_name)::INTEGER AS rank
+FROM a
+"""
+
+KEEP_TOP_FEATURES = """
+SELECT position::INTEGER AS position, feature_name, score FROM (
+  SELECT row_number() OVER (ORDER BY score DESC, feature_name) AS position, feature_name, score FROM feature_scores)
+WHERE position <= 30
+"""
+
+DROP_WEAK_FEATURES = """
+SELECT position::INTEGER AS position, feature_name, score FROM (
+  SELECT row_number() OVER (ORDER BY score ASC, feature_name) AS position, feature_name, score FROM feature_scores)
+WHERE position <= 20
+"""
+
+EXTEND_BASE_FEATURES = """
+WITH base AS (SELECT * FROM (VALUES ('v1', 1), ('v6', 2), ('v7', 3), ('v8', 4), ('v9', 5), ('v10', 6), ('v11', 7),
+  ('v12', 8), ('v13', 9), ('v14', 10), ('v15', 11), ('v16', 12), ('v17', 13), ('v18', 14), ('v19', 15), ('v20', 16),
+  ('v21', 17), ('v22', 18), ('v23', 19), ('v24', 20), ('v25', 21), ('v26', 22), ('v27', 23), ('v28', 24),
+  ('v29', 25), ('v30', 26)) t(feature_name, position)),
+top AS (SELECT feature_name, row_number() OVER (ORDER BY score DESC, feature_name) AS r FROM feature_scores),
+added AS (SELECT feature_name, row_number() OVER (ORDER BY r) + 26 AS position FROM top
+          WHERE r <= 100 AND feature_name NOT IN (SELECT feature_name FROM base))
+SELECT position::INTEGER AS position, feature_name, 'base' AS source FROM base
+UNION ALL SELECT position::INTEGER, feature_name, 'added' FROM added
+"""

@@ -57,15 +57,16 @@ sec_stats AS (
   FROM sec_rows GROUP BY usrid
 )"""
 
-USER_BEHAVIOR_FEATURES = f"""
-WITH {CLICKS}, {DAY_STATS}, {SEC_STATS},
+BEHAVIOR_OTHER = """
 other AS (
   SELECT usrid, count(l1) AS event_count, count(DISTINCT l1) AS l1_distinct, count(DISTINCT l2) AS l2_distinct,
          avg(CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END) AS weekend_share,
          avg(CASE WHEN isodow(ts) = 3 THEN 1 ELSE 0 END) AS wednesday_share,
          avg(CASE WHEN day >= 30 THEN 1 ELSE 0 END) AS recent_share
   FROM clicks GROUP BY usrid
-)
+)"""
+
+BEHAVIOR_SELECT = """
 SELECT usrid, event_count, l1_distinct, l2_distinct, round(active_day_mean, 6) AS active_day_mean,
        round(active_day_std, 6) AS active_day_std, recency_days, daily_min, round(daily_mean, 6) AS daily_mean,
        daily_max, round(daily_median, 6) AS daily_median, round(daily_std, 6) AS daily_std,
@@ -76,6 +77,10 @@ SELECT usrid, event_count, l1_distinct, l2_distinct, round(active_day_mean, 6) A
 FROM other JOIN day_stats USING (usrid) JOIN sec_stats USING (usrid)
 """
 
+USER_BEHAVIOR_FEATURES = f"""
+WITH {CLICKS}, {DAY_STATS}, {SEC_STATS}, {BEHAVIOR_OTHER}
+{BEHAVIOR_SELECT}"""
+
 DAILY_COUNTS = f"""
 WITH {CLICKS}
 SELECT usrid, day, count(*) AS clicks FROM clicks GROUP BY usrid, day
@@ -526,3 +531,11 @@ added AS (SELECT feature_name, row_number() OVER (ORDER BY r) + 26 AS position F
 SELECT position::INTEGER AS position, feature_name, 'base' AS source FROM base
 UNION ALL SELECT position::INTEGER, feature_name, 'added' FROM added
 """
+
+MODEL_INPUT = f"""
+WITH {CLICKS}, {DAY_STATS}, {SEC_STATS}, {BEHAVIOR_OTHER},
+beh AS ({BEHAVIOR_SELECT}), {PROFILES.strip()}, {LABELS.strip()}
+SELECT p.usrid, {", ".join(f"p.v{i}" for i in range(1, 31))},
+       b.* EXCLUDE (usrid), l.flag
+FROM profiles p LEFT JOIN beh b USING (usrid) LEFT JOIN labels l USING (usrid)
+"""

@@ -42,3 +42,40 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_tables(spark, odd, job, query):
     assert_same_rows(job(spark, odd), odd, query)
+
+
+def test_model_input_matches_reference_sql(spark, odd):
+    from clickmetry.plans import inputs
+    assert_same_rows(inputs.model_input(spark, odd), odd, sql.MODEL_INPUT)
+
+
+def test_feature_null_rates_cover_every_input_column(spark, odd):
+    from clickmetry.plans import inputs
+    rows = inputs.feature_null_rates(spark, odd).collect()
+    assert len(rows) == 53
+    assert all(0 <= r["train_null_share"] <= 1 and 0 <= r["test_null_share"] <= 1 for r in rows)
+    by_name = {r["column_name"]: r for r in rows}
+    # users without clicks have NULL behaviour columns, so the share matches event_count's
+    assert by_name["daily_mean"]["test_null_share"] == by_name["event_count"]["test_null_share"]
+
+
+def test_one_hot_profile_indicators_are_exclusive(spark, odd):
+    from pyspark.sql import functions as F
+    from clickmetry.plans import inputs
+    out = inputs.one_hot_profile(spark, odd)
+    v2_cols = [c for c in out.columns if c.startswith("v2_")]
+    assert v2_cols and "v2" not in out.columns
+    total = out.select(sum(F.col(c) for c in v2_cols).alias("s")).agg(F.max("s")).first()[0]
+    assert total <= 1
+    assert out.count() == out.select("usrid").distinct().count()
+
+
+def test_fuse_rank_input_drops_weak_features(spark, odd):
+    from clickmetry.plans import inputs
+    from clickmetry.operators import selection
+    from clickmetry.sources import tables
+    out = inputs.fuse_rank_input(spark, odd)
+    weak = selection.feature_names(selection.drop_weak_features(tables.read_feature_scores(spark, odd), 20))
+    assert not set(weak) & set(out.columns)
+    assert not {"v2", "v3", "v4", "v5", "v6"} & set(out.columns)
+    assert "usrid" in out.columns

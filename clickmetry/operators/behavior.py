@@ -407,3 +407,20 @@ def log_click_counts(clicks: DataFrame) -> DataFrame:
     """Natural log of the module click count; NULL when it is zero."""
     ec = F.count("l1")
     return clicks.groupBy("usrid").agg(F.when(ec > 0, F.log(ec.cast("double"))).alias("log_event_count"))
+
+
+def weekly_activity(clicks: DataFrame, weeks: int = 5) -> DataFrame:
+    """Clicks in each 7-day week of the period (days 1-7, 8-14, ...; the last week
+    may be short) and the least-squares slope of weekly clicks over week number.
+
+    A rising slope marks users whose activity grows towards the prediction day.
+    """
+    week = F.floor((F.col("day") - 1) / 7).cast("int") + 1
+    counts = [F.count_if(week == w).alias(f"week{w}_clicks") for w in range(1, weeks + 1)]
+    per_user = clicks.groupBy("usrid").agg(*counts)
+    xs = list(range(1, weeks + 1))
+    x_mean = sum(xs) / weeks
+    sxx = sum((x - x_mean) ** 2 for x in xs)
+    y_mean = sum(F.col(f"week{w}_clicks") for w in xs) / weeks
+    sxy = sum((w - x_mean) * (F.col(f"week{w}_clicks") - y_mean) for w in xs)
+    return per_user.withColumn("weekly_slope", sxy / sxx)

@@ -51,6 +51,20 @@ def clean_click_log(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFram
     return clean, quarantine
 
 
+def period_text_prefilter(period: Period) -> "F.Column":
+    """A necessary condition on the raw ``occ_tim`` text for a click in ``period``,
+    in a form Parquet can evaluate on row-group statistics.
+
+    Valid times are fixed-width text, so text order is time order: an untrimmed
+    value either starts with the time itself, and then lies in the period's
+    text range, or starts with white space, and every white-space character
+    sorts before '0'. Rows failing this can never be clicks of the period.
+    """
+    raw = F.col("occ_tim")
+    lo, hi = f"{period.start_text} 00:00:00", f"{period.end_text} 00:00:00"
+    return raw.isNotNull() & (((raw >= F.lit(lo)) & (raw < F.lit(hi))) | (raw < F.lit("0")))
+
+
 def period_clicks(raw: DataFrame, period: Period) -> DataFrame:
     """Clicks with a valid time inside ``period``, with the derived columns the
     feature operators share: ``ts``, ``sec`` (whole epoch seconds), ``day``
@@ -59,7 +73,7 @@ def period_clicks(raw: DataFrame, period: Period) -> DataFrame:
     Repeated rows are kept: each counts as a click. The projection is lazy, so
     Catalyst prunes whatever a job does not use.
     """
-    parsed = with_click_time(raw, "ts")
+    parsed = with_click_time(raw.where(period_text_prefilter(period)), "ts")
     in_period = parsed.where(
         (F.col("ts") >= F.lit(period.start_text).cast("timestamp_ntz"))
         & (F.col("ts") < F.lit(period.end_text).cast("timestamp_ntz"))

@@ -111,3 +111,31 @@ def clean_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.click_log_quality(tables.read_click_log(spark, tables_dir), PERIOD)
+
+
+def weekly_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: clicks in each week of the month and the slope of weekly clicks."""
+    return publish(behavior.weekly_activity(clicks(spark, tables_dir)))
+
+
+def wide_module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicking user, one zero-filled click count per level-1 module.
+
+    The module vocabulary is fitted on the clicks of labelled users, so the
+    training and test feature tables get the same ``l1_<code>`` columns;
+    modules only test users clicked are left out. The vocabulary size is
+    checked before it becomes columns.
+    """
+    from clickmetry.operators import profile
+    from clickmetry.plans.common import labels
+
+    counts = behavior.module_counts(clicks(spark, tables_dir))
+    fitted = counts.join(labels(spark, tables_dir), "usrid", "left_semi").select(F.col("l1").alias("code"))
+    vocab = profile.fit_vocabulary(fitted, ["code"])["code"]
+    names = [n.replace("code_", "l1_", 1) for n in profile.indicator_names("code", vocab)]
+    aggs = [F.coalesce(F.sum(F.when(F.col("l1") == v, F.col("clicks"))), F.lit(0).cast("long")).alias(n)
+            for v, n in zip(vocab, names)]
+    users = clicks(spark, tables_dir).select("usrid").distinct()
+    wide = counts.groupBy("usrid").agg(*aggs)
+    filled = [F.coalesce(F.col(n), F.lit(0).cast("long")).alias(n) for n in names]
+    return users.join(wide, "usrid", "left").select("usrid", *filled)

@@ -34,6 +34,7 @@ FOLDS = 5
 _lock = threading.Lock()
 _inputs: dict = {}
 _holdout: dict = {}
+_kfold: dict = {}
 
 
 @dataclass
@@ -93,48 +94,61 @@ def _holdout_rows(spark: SparkSession, tables_dir: str, active_only: bool) -> tu
 def run_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None, active_only: bool = False,
                 settings: M.BoostSettings = SETTINGS) -> HoldoutRun:
     """Weighted boosted trees with holdout early stopping, then a refit on all
-    labelled users with the best round count; saves the model and its importance."""
-    key = _session_key(spark, tables_dir, out_dir, active_only, settings)
+    labelled users with the best round count; saves the model and its importance.
+
+    A session trains once per tables folder and variant; asking again with
+    another ``out_dir`` writes the same model and importance there.
+    """
+    key = _session_key(spark, tables_dir, active_only, settings)
     with _lock:
-        if key in _holdout:
-            return _holdout[key]
+        cached = _holdout.get(key)
+    if cached is None:
+        train, fit_part, valid = _holdout_rows(spark, tables_dir, active_only)
+        stopping, stopped = M.fit_with_early_stopping(spark, fit_part, valid, settings, categories=CATEGORIES,
+                                                      weighted=True)
+        margins = M.round_margins(spark, stopped, valid)
+        scores_path = text.write_table(
+            margins.where(F.col("round") == stopping.best_round).select("usrid", "flag", M.probability().alias("rst")),
+            scratch_path(spark, "holdout-valid"))
+        final = M.fit_model(train, settings, stopping.best_round, categories=CATEGORIES, weighted=True)
+        cached = HoldoutRun(spark.read.parquet(scores_path), stopping, final, "", None, "")
+        with _lock:
+            _holdout[key] = cached
     out_dir = out_dir or scratch_path(spark, "holdout-model")
-    train, fit_part, valid = _holdout_rows(spark, tables_dir, active_only)
-    stopping, stopped = M.fit_with_early_stopping(spark, fit_part, valid, settings, categories=CATEGORIES,
-                                                  weighted=True)
-    margins = M.round_margins(spark, stopped, valid)
-    valid_scores = (margins.where(F.col("round") == stopping.best_round)
-                    .select("usrid", "flag", M.probability().alias("rst")))
-    final = M.fit_model(train, settings, stopping.best_round, categories=CATEGORIES, weighted=True)
-    model_path = M.save_model(final, f"{out_dir}/model")
-    importance = M.split_counts(spark, final)
-    importance_path = text.write_table(importance, f"{out_dir}/importance")
-    run = HoldoutRun(valid_scores, stopping, final, model_path, spark.read.parquet(importance_path),
-                     importance_path)
-    with _lock:
-        _holdout[key] = run
-    return run
+    model_path = M.save_model(cached.model, f"{out_dir}/model")
+    importance_path = text.write_table(M.split_counts(spark, cached.model), f"{out_dir}/importance")
+    return HoldoutRun(cached.valid_scores, cached.stopping, cached.model, model_path,
+                      spark.read.parquet(importance_path), importance_path)
 
 
 def run_kfold(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
               settings: M.BoostSettings = SETTINGS) -> KFoldRun:
     """Five contiguous folds with early stopping on each, then a refit with the
-    integer part of the mean best round. No class weights."""
+    integer part of the mean best round. No class weights. Writes the refit
+    model, its importance and a JSON report with the mean fold AUC."""
+    key = _session_key(spark, tables_dir, "kfold", settings)
+    with _lock:
+        cached = _kfold.get(key)
+    if cached is None:
+        train = _training_rows(spark, tables_dir)
+        folds = datasets.assign_folds(train.select("usrid", "flag"), FOLDS).select("usrid", "fold")
+        rows = train.join(folds, "usrid").checkpoint(eager=True)
+
+        def task(f: int):
+            return lambda: M.fit_with_early_stopping(
+                spark, rows.where(F.col("fold") != f).drop("fold"), rows.where(F.col("fold") == f).drop("fold"),
+                settings, categories=CATEGORIES, weighted=False)[0]
+
+        results = M.run_parallel([task(f) for f in range(1, FOLDS + 1)], FOLDS)
+        best = max(1, int(sum(r.best_round for r in results) / len(results)))
+        final = M.fit_model(train, settings, best, categories=CATEGORIES, weighted=False)
+        cached = (results, best, final)
+        with _lock:
+            _kfold[key] = cached
+    results, best, final = cached
     out_dir = out_dir or scratch_path(spark, "kfold-model")
-    train = _training_rows(spark, tables_dir)
-    folds = datasets.assign_folds(train.select("usrid", "flag"), FOLDS).select("usrid", "fold")
-    rows = train.join(folds, "usrid").checkpoint(eager=True)
-
-    def task(f: int):
-        return lambda: M.fit_with_early_stopping(
-            spark, rows.where(F.col("fold") != f).drop("fold"), rows.where(F.col("fold") == f).drop("fold"),
-            settings, categories=CATEGORIES, weighted=False)[0]
-
-    results = M.run_parallel([task(f) for f in range(1, FOLDS + 1)], FOLDS)
-    best = max(1, int(sum(r.best_round for r in results) / len(results)))
     aucs = [r.best_auc for r in results if r.best_auc is not None]
     mean_auc = sum(aucs) / len(aucs) if aucs else None
-    final = M.fit_model(train, settings, best, categories=CATEGORIES, weighted=False)
     model_path = M.save_model(final, f"{out_dir}/model")
     importance_path = text.write_table(M.split_counts(spark, final), f"{out_dir}/importance")
     report = {"mean_auc": mean_auc, "best_round": best,
@@ -261,3 +275,11 @@ def score_users_with(spark: SparkSession, tables_dir: str, model_path: str, out_
     test = labelled_inputs(spark, tables_dir).where(F.col("flag").isNull())
     path = text.write_scores(M.score(model, test), f"{out_dir}/scores.tsv")
     return text.read_scores(spark, path)
+
+
+def holdout_model_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive rate by decile of the trained holdout model's validation scores."""
+    from clickmetry.operators import metrics
+    from clickmetry.plans.common import publish
+
+    return publish(metrics.lift_table(run_holdout(spark, tables_dir).valid_scores, 10))

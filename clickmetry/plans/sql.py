@@ -539,3 +539,19 @@ SELECT p.usrid, {", ".join(f"p.v{i}" for i in range(1, 31))},
        b.* EXCLUDE (usrid), l.flag
 FROM profiles p LEFT JOIN beh b USING (usrid) LEFT JOIN labels l USING (usrid)
 """
+
+WEEKLY_ACTIVITY_TREND = f"""
+WITH {CLICKS},
+w AS (SELECT usrid,
+        count(*) FILTER (WHERE day BETWEEN 1 AND 7) AS week1_clicks,
+        count(*) FILTER (WHERE day BETWEEN 8 AND 14) AS week2_clicks,
+        count(*) FILTER (WHERE day BETWEEN 15 AND 21) AS week3_clicks,
+        count(*) FILTER (WHERE day BETWEEN 22 AND 28) AS week4_clicks,
+        count(*) FILTER (WHERE day BETWEEN 29 AND 35) AS week5_clicks
+      FROM clicks GROUP BY usrid),
+l AS (SELECT usrid, 1 AS x, week1_clicks AS y FROM w UNION ALL SELECT usrid, 2, week2_clicks FROM w UNION ALL
+      SELECT usrid, 3, week3_clicks FROM w UNION ALL SELECT usrid, 4, week4_clicks FROM w UNION ALL
+      SELECT usrid, 5, week5_clicks FROM w),
+s AS (SELECT usrid, regr_slope(y, x) AS slope FROM l GROUP BY usrid)
+SELECT w.*, round(s.slope, 6) AS weekly_slope FROM w JOIN s USING (usrid)
+"""

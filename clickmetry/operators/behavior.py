@@ -130,36 +130,48 @@ def second_level_stats(per_sec: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def click_groups(clicks: DataFrame) -> DataFrame:
+    """One row per user, second and (level-1, level-2) code pair with its click count ``k``.
+
+    A plain hash aggregation (map-side partial aggregation collapses repeated
+    rows); a user's rows are bounded by the seconds of the period times the
+    code pairs clicked within one second.
+    """
+    return clicks.groupBy("usrid", "sec", "l1", "l2").agg(F.count(F.lit(1)).alias("k"))
+
+
 def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
     """The behaviour feature table: one row per user with at least one click.
 
-    Plan: one scan; clicks are partially aggregated to (user, second) and
-    shuffled on that key, then shuffled once more on the user and sorted by
-    (user, day, second). A single window pass over that order yields
+    Plan: one scan; clicks are partially aggregated to (user, second, codes)
+    and shuffled on that key, then shuffled once more on the user and sorted
+    by (user, day, second). A single window pass over that order yields
 
-    * the gap to the next click (click gap statistics),
-    * the last row of each active day, which carries the day's click count, the
-      day's code sets and the gap to the next active day (daily statistics,
-      day gaps, recency, spacing, distinct modules),
+    * the gap to the next click (click gap statistics; rows within one second
+      are 0 apart),
+    * the last row of each active day, which carries the day's click count and
+      the gap to the next active day (daily statistics, day gaps, recency,
+      spacing),
 
-    and one aggregation by user, which needs no further shuffle, produces every
-    column. A task holds at most one row per second of the period for a user.
+    and one aggregation by user produces every column. Distinct modules are
+    counted from first-occurrence flags of windows keyed by (user, code): the
+    rows are already partitioned by user, so those windows only re-sort inside
+    the stage and add no shuffle.
     """
-    per_sec = click_seconds(clicks).withColumn("_day", _sec_day(period))
+    rows = click_groups(clicks).withColumn("_day", _sec_day(period))
     ordered = Window.partitionBy("usrid").orderBy("_day", "sec")
     whole = ordered.rowsBetween(*_WHOLE)
     day = Window.partitionBy("usrid", "_day").orderBy("sec").rowsBetween(*_WHOLE)
-    next_day = F.lead("_day").over(ordered)
-    rows = (per_sec
+    rows = (rows
             .withColumn("_date", C.seconds_to_date("sec"))
             .withColumn("_d", F.lead("sec").over(ordered) - F.col("sec"))
-            .withColumn("_next_day", next_day)
+            .withColumn("_next_day", F.lead("_day").over(ordered))
             .withColumn("_mu", F.try_divide((F.max("sec").over(whole) - F.min("sec").over(whole)).cast("double"),
                                             F.sum("k").over(whole) - 1))
             .withColumn("_day_k", F.sum("k").over(day))
-            .withColumn("_day_l1", F.array_distinct(F.flatten(F.collect_list("l1s").over(day))))
-            .withColumn("_day_l2", F.array_distinct(F.flatten(F.collect_list("l2s").over(day))))
-            .withColumn("_last", F.col("_next_day").isNull() | (F.col("_next_day") != F.col("_day"))))
+            .withColumn("_last", F.col("_next_day").isNull() | (F.col("_next_day") != F.col("_day")))
+            .withColumn("_first_l1", F.row_number().over(Window.partitionBy("usrid", "l1").orderBy("sec")) == 1)
+            .withColumn("_first_l2", F.row_number().over(Window.partitionBy("usrid", "l2").orderBy("sec")) == 1))
 
     last = F.col("_last")
 
@@ -177,13 +189,10 @@ def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
     recent = (F.datediff(F.lit(period.end_text).cast("date"), F.col("_date")) <= 2).cast("int")
     day_gap = on_last(F.col("_next_day") - F.col("_day"))
 
-    def distinct_of(c: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(on_last(c))))).cast("long")
-
     return rows.groupBy("usrid").agg(
-        F.sum("e").alias("event_count"),
-        distinct_of("_day_l1").alias("l1_distinct"),
-        distinct_of("_day_l2").alias("l2_distinct"),
+        F.sum(F.when(F.col("l1").isNotNull(), F.col("k")).otherwise(0)).alias("event_count"),
+        F.count_if(F.col("_first_l1") & F.col("l1").isNotNull()).alias("l1_distinct"),
+        F.count_if(F.col("_first_l2") & F.col("l2").isNotNull()).alias("l2_distinct"),
         F.avg(on_last("_day")).alias("active_day_mean"),
         F.stddev_samp(on_last("_day")).alias("active_day_std"),
         (F.lit(period.anchor_day) - hi).cast("int").alias("recency_days"),

@@ -18,8 +18,14 @@ CLEAN_LOG_COLUMNS = ["usrid", "evt_lbl", "s1", "s2", "s3", "day", "is_weekend",
 
 
 def with_click_time(raw: DataFrame, out: str = "ts") -> DataFrame:
-    """Add the parsed click time (NULL when unreadable)."""
-    return raw.withColumn(out, C.parse_click_time("occ_tim"))
+    """Add the parsed click time (NULL when unreadable), computed once per row.
+
+    The time is produced by a one-row generator rather than a projection:
+    filters on it then stay above the generator. Through a projection,
+    Catalyst would inline the parse into every comparison of a pushed-down
+    filter and evaluate it several times per row.
+    """
+    return raw.select("*", F.inline(F.array(F.struct(C.parse_click_time("occ_tim").alias(out)))))
 
 
 def clean_click_log(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:

@@ -193,6 +193,7 @@ def split_counts(spark: SparkSession, model: PipelineModel) -> DataFrame:
     names = model_feature_names(model)
     # One row per model feature: bounded by the feature count.
     catalog = spark.createDataFrame(list(enumerate(names)), "idx int, feature_name string")
+    # ``used`` has at most one row per model feature.
     return catalog.join(F.broadcast(used), "idx", "left").select(
         "feature_name", F.coalesce("n", F.lit(0)).cast("long").alias("score"))
 
@@ -205,6 +206,7 @@ def round_margins(spark: SparkSession, model: PipelineModel, rows: DataFrame, ke
     encoded = encoder(model).transform(rows)
     leaves = gbt.transform(encoded).select(key, label, F.posexplode(vector_to_array("__leaves")).alias("tree", "leaf"))
     contrib = leaf_contributions(spark, booster(model))
+    # ``contrib`` has at most rounds x 2^depth rows, fixed by the settings.
     joined = leaves.withColumn("leaf", F.col("leaf").cast("int")).join(F.broadcast(contrib), ["tree", "leaf"])
     # A row's trees: at most the round cap per key.
     upto = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)

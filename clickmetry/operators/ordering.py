@@ -12,8 +12,8 @@ give the same exact answers with work spread over the cluster:
   offsets. Only one row per partition is broadcast.
 * ``with_running_totals`` -- inclusive running sums in value order within a
   group. Values are cut into ranges at per-group approximate quantiles, sums
-  run inside each (group, range), and each range's offset comes from a small
-  table of range totals. The result is exact whatever the cut points; the
+  run inside each (group, range), and each range's offset comes from a table
+  of range totals (one row per group and range). The result is exact whatever the cut points; the
   quantiles only balance the work. Callers aggregate to distinct values first,
   so a value shared by many rows is one row here.
 """
@@ -71,8 +71,8 @@ def with_running_totals(df: DataFrame, group: str, order: str, sums: list[str],
     ranges = ranges or _range_count(df)
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.groupBy(group).agg(F.percentile_approx(order, probs, accuracy).alias("_cuts"))
-    # One row per group with ranges - 1 cut points: bounded by the group count.
-    binned = df.join(F.broadcast(cuts), group).withColumn(
+    # One row per group: adaptive execution broadcasts it when its measured size is small.
+    binned = df.join(cuts, group).withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c <= F.col(order)))).drop("_cuts")
     totals = binned.groupBy(group, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(group).orderBy("_b").rowsBetween(*_BEFORE)
@@ -80,8 +80,8 @@ def with_running_totals(df: DataFrame, group: str, order: str, sums: list[str],
                                           for c in sums])
     inside = Window.partitionBy(group, "_b").orderBy(order).rowsBetween(*_UPTO)
     run = binned.select("*", *[F.sum(c).over(inside).alias(f"_r_{c}") for c in sums])
-    # (group, range) offsets: bounded by the group count times ``ranges``.
-    out = run.join(F.broadcast(offsets), [group, "_b"])
+    # One row per (group, range); broadcast by adaptive execution when small.
+    out = run.join(offsets, [group, "_b"])
     for c in sums:
         out = out.withColumn(f"{c}_cum", F.when(F.col(order).isNotNull(), F.col(f"_o_{c}") + F.col(f"_r_{c}")))
     return out.drop("_b", *[f"_r_{c}" for c in sums], *[f"_o_{c}" for c in sums])

@@ -61,8 +61,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cores when its files give fewer splits than cores.
+
+    A Parquet file is split by row groups, so a file with one row group is read
+    by one task, and all the per-row parsing after it would run in that task.
+    Large inputs have many splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "click_log")
+    """The raw click log; its per-row parsing is the CPU-heavy part of most jobs."""
+    return spread(read_table(spark, tables_dir, "click_log"))
 
 
 def read_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ def test_fill_log_filter_keep_last(spark):
     assert means[2] == 2.0
     assert tabular.fill_missing(df, ["x"], -999.0).where(F.col("x") == -999.0).count() == 1
     logged = [r["x"] for r in tabular.log_transform(df, ["x"]).orderBy("k", "x").collect()]
-    assert logged[2] is None and logged[3] is None
-    assert tabular.filter_by_label(df, 1).count() == 2
+    # sorted by (k, x): 2 is NULL, then k=3 gives NULL for x=0 before log(4)
+    assert logged[1] is None and logged[2] is None and abs(logged[3] - 1.3862943611198906) < 1e-12
+    assert tabular.filter_by_label(df, 1, "f").count() == 2
     last = {r["k"]: r["x"] for r in tabular.keep_last(df, ["k"], ["x"]).collect()}
     assert last[3] == 4.0
 

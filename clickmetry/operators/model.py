@@ -152,7 +152,8 @@ def score(model: PipelineModel, df: DataFrame, key: str = "usrid") -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save the fitted pipeline (encoding, fill value and trees) to a new folder."""
+    model.write().save(path)
     return path
 
 
@@ -164,7 +165,7 @@ def load_model(path: str) -> PipelineModel:
 
 def _tree_nodes(spark: SparkSession, gbt: GBTClassificationModel) -> DataFrame:
     path = scratch_path(spark, "trees")
-    gbt.write().overwrite().save(path)
+    gbt.write().save(path)
     return spark.read.parquet(f"{path}/data")
 
 

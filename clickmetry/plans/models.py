@@ -20,7 +20,7 @@ from clickmetry.operators import datasets, model as M
 from clickmetry.operators.metrics import roc_auc
 from clickmetry.plans import features, inputs
 from clickmetry.plans.common import clicks
-from clickmetry.runtime import scratch_path
+from clickmetry.runtime import new_run_folder, scratch_path
 from clickmetry.sources import text
 
 CATEGORIES = ["v2", "v4", "v5"]
@@ -153,7 +153,7 @@ def run_kfold(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     importance_path = text.write_table(M.split_counts(spark, final), f"{out_dir}/importance")
     report = {"mean_auc": mean_auc, "best_round": best,
               "folds": [{"fold": i + 1, "best_round": r.best_round, "auc": r.best_auc} for i, r in enumerate(results)]}
-    spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{out_dir}/report")
+    spark.createDataFrame([(json.dumps(report),)], "report string").write.text(f"{out_dir}/report")
     # Five rows of metrics.
     table = spark.createDataFrame([(i + 1, r.best_round, r.best_auc) for i, r in enumerate(results)],
                                   "fold int, best_round int, auc double")
@@ -245,19 +245,21 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "learning_rate double, num_leaves int, mean_auc double, is_best boolean")
 
 
-def train_and_score(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_score(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole run from raw tables to the score file of the unlabelled users.
 
-    Writes, under ``out_dir``: the clean log and its quarantine, the behaviour
-    feature table, train and test model inputs, the k-fold report and model,
-    the holdout model with its importance table, and the tab-separated scores.
-    Every write overwrites, so rerunning replaces the outputs.
+    Each run writes into a new dated folder under ``out_root`` (the checkpoint
+    root by default): the clean log and its quarantine, the behaviour feature
+    table, train and test model inputs, the k-fold report and model, the
+    holdout model with its importance table, and the tab-separated scores. A
+    rerun's folder supersedes the earlier ones, whose files are left as they
+    were; outputs of two runs are never mixed.
     """
     from clickmetry.operators import cleaning
     from clickmetry.plans.common import PERIOD
     from clickmetry.sources import tables
 
-    out_dir = out_dir or scratch_path(spark, "run")
+    out_dir = new_run_folder(out_root) if out_root else scratch_path(spark, "run")
     clean, quarantine = cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)
     text.write_table(clean, f"{out_dir}/clean_log")
     text.write_table(quarantine, f"{out_dir}/clean_log_quarantine")

@@ -73,6 +73,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/clickmetry-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run_folder(root: str, name: str = "run") -> str:
+    """A new, unique folder path under ``root`` for one run's outputs.
+
+    Names start with a UTC timestamp, so the newest run sorts last; earlier runs
+    are left in place, never deleted.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be opened with Python's file API."""
     if path.startswith("file://"):

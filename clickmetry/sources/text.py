@@ -55,8 +55,12 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Overwrite a table: Parquet by default, or comma CSV with a header (NULL written empty)."""
-    writer = df.write.mode("overwrite")
+    """Write a new table: Parquet by default, or comma CSV with a header (NULL written empty).
+
+    Existing data is never replaced: the write fails if ``path`` exists, so
+    write each run into a new folder (see ``runtime.new_run_folder``).
+    """
+    writer = df.write.mode("errorifexists")
     if fmt == "parquet":
         writer.parquet(path)
     else:
@@ -67,7 +71,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def write_scores(df: DataFrame, path: str, key: str = "usrid", score: str = "rst") -> str:
     """Write the tab-separated score file with header ``USRID`` and ``RST``."""
     (df.select(F.col(key).alias("USRID"), F.col(score).alias("RST"))
-     .write.mode("overwrite").option("sep", "\t").option("header", True).csv(path))
+     .write.mode("errorifexists").option("sep", "\t").option("header", True).csv(path))
     return path
 
 

@@ -6,19 +6,27 @@ batch). Late rows are never dropped: there is no watermark, and the state
 kept per key is bounded by the number of users (or users x days of one
 period), not by the log.
 
-Sinks are idempotent per micro-batch: batch ``N`` writes its rows to the
-folder ``batch_id=N`` with overwrite, so a batch replayed after a failure
-replaces its own output and never duplicates it. Together with the query
-checkpoint (offsets, commits and state), a stop and restart neither loses nor
-repeats rows. Upserted tables are log-structured: every batch writes the new
-values of the keys it changed, and the current table is the latest row per key
-(``current_rows``).
+Exactly once, without deleting anything:
+
+* Appended tables (the clean log, its quarantine, the click history) use
+  Spark's file sink, whose metadata log commits each batch's files; readers
+  see only committed files, so a batch replayed after a failure is neither
+  lost nor doubled.
+* Upserted tables are log-structured: every batch appends the new values of
+  the keys it changed to ``batch_id=N``, with the time they were computed.
+  The current table is, per key, the row of the latest batch
+  (``current_rows``). A replayed batch can only append rows for the same keys
+  again, and the latest of them wins.
+
+Every job keeps its progress (offsets, commits and aggregation state) in its
+checkpoint folder, so a stop and restart resumes exactly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmetry.operators import behavior, cleaning
@@ -45,46 +53,49 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     return writer.trigger(processingTime="30 seconds").start()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("computed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{path}/batch_id={batch_id}"))
 
 
 def current_rows(spark: SparkSession, changes: str, keys: list[str], schema=None) -> DataFrame:
-    """The current upserted table: for every key, its row from the latest batch."""
+    """The current upserted table: for every key, its row from the latest batch
+    (and, within a replayed batch, the latest computation)."""
     try:
         log = spark.read.parquet(changes)
     except Exception:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_r"))
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "computed_at")]
+    order = F.struct(F.col("batch_id"), F.col("computed_at"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """All rows appended by a stream (every batch folder), without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+    """All committed rows of a table written by a file sink."""
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- jobs
 
 def clean_log_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                      period: Period = JANUARY_2026, files_per_batch: int = 1,
-                     until_done: bool = True) -> StreamingQuery:
-    """Clean the arriving log: readable rows go to ``out_dir/clean``, the rest to
-    ``out_dir/quarantine``. Nothing is dropped as late."""
+                     until_done: bool = True) -> list[StreamingQuery]:
+    """Clean the arriving log: readable rows are appended to ``out_dir/clean``,
+    unreadable ones to ``out_dir/quarantine``. Nothing is dropped as late.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        clean, quarantine = cleaning.clean_click_log(batch, period)
-        _write_batch(clean, f"{out_dir}/clean", batch_id)
-        _write_batch(quarantine, f"{out_dir}/quarantine", batch_id)
-
-    writer = click_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
-    return _run(writer, checkpoint, until_done)
+    Two queries over the same arriving files, each with an exactly-once file
+    sink and its own progress under ``checkpoint``.
+    """
+    queries = []
+    for part in ("clean", "quarantine"):
+        clean, quarantine = cleaning.clean_click_log(click_stream(spark, landing, files_per_batch), period)
+        rows = clean if part == "clean" else quarantine
+        writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{part}").outputMode("append")
+        queries.append(_run(writer, f"{checkpoint}/{part}", until_done))
+    return queries
 
 
 def user_click_counts_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
@@ -96,7 +107,7 @@ def user_click_counts_stream(spark: SparkSession, landing: str, out_dir: str, ch
                                          F.max("ts").alias("last_click"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        _append_batch(batch, out_dir, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint, until_done)
@@ -110,7 +121,7 @@ def daily_user_counts_stream(spark: SparkSession, landing: str, out_dir: str, ch
     counts = behavior.daily_counts(clicks)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        _append_batch(batch, out_dir, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint, until_done)
@@ -118,28 +129,32 @@ def daily_user_counts_stream(spark: SparkSession, landing: str, out_dir: str, ch
 
 def behavior_features_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                              period: Period = JANUARY_2026, files_per_batch: int = 1,
-                             until_done: bool = True) -> StreamingQuery:
+                             until_done: bool = True) -> list[StreamingQuery]:
     """Keep the behaviour feature table current, recomputing only the users a batch touches.
 
-    Each batch appends its raw rows to ``out_dir/history`` (bucketed by user, so
-    the rereading below prunes to the buckets of the batch's users), finds the
-    users with valid clicks in the batch, recomputes their features from their
-    whole history and writes them to ``out_dir/changes``. Users a batch does
-    not touch keep their rows.
+    First query: arriving rows are appended, exactly once, to ``out_dir/history``
+    bucketed by user. Second query: it follows the history's committed files;
+    for each batch it finds the users with valid clicks in it, recomputes their
+    features from their whole committed history (only their buckets are read)
+    and appends them to ``out_dir/changes``. Users a batch does not touch keep
+    their rows.
     """
-    history = f"{out_dir}/history"
-    changes = f"{out_dir}/changes"
+    history, changes = f"{out_dir}/history", f"{out_dir}/changes"
     bucket = F.pmod(F.xxhash64("usrid"), F.lit(HISTORY_BUCKETS)).cast("int")
+    raw = click_stream(spark, landing, files_per_batch).withColumn("ubucket", bucket)
+    append = (raw.writeStream.format("parquet").option("path", history).partitionBy("ubucket")
+              .outputMode("append"))
+    first = _run(append, f"{checkpoint}/history", until_done)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        _write_batch(batch.withColumn("ubucket", bucket), history, batch_id, ["ubucket"])
-        touched = (cleaning.period_clicks(batch, period).select("usrid").distinct()
-                   .withColumn("ubucket", bucket))
-        past = session.read.parquet(history).where(F.col("batch_id") <= batch_id)
-        mine = past.join(touched, ["ubucket", "usrid"], "left_semi").drop("ubucket", "batch_id")
-        features = behavior.behavior_features(cleaning.period_clicks(mine, period), period)
-        _write_batch(features, changes, batch_id)
-
-    writer = click_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
-    return _run(writer, checkpoint, until_done)
+        touched = cleaning.period_clicks(batch, period).select("usrid").distinct().withColumn("ubucket", bucket)
+        past = session.read.parquet(history)
+        mine = past.join(touched, ["ubucket", "usrid"], "left_semi").drop("ubucket")
+        _append_batch(behavior.behavior_features(cleaning.period_clicks(mine, period), period), changes, batch_id)
+
+    bucketed = T.StructType(CLICK_LOG_SCHEMA.fields + [T.StructField("ubucket", T.IntegerType())])
+    followed = (spark.readStream.schema(bucketed)
+                .option("maxFilesPerTrigger", max(1, files_per_batch) * HISTORY_BUCKETS).parquet(history))
+    second = _run(followed.writeStream.foreachBatch(write), f"{checkpoint}/features", until_done)
+    return [first, second]

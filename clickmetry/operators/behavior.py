@@ -375,6 +375,21 @@ def longest_streak(clicks: DataFrame) -> DataFrame:
                       (F.col("longest") / F.col("n")).alias("streak_ratio"))
 
 
+def _top_k(counts: DataFrame, code: str, k: int, prefix: str) -> DataFrame:
+    """Per user, the ``k`` codes with the most clicks ``n`` as ``<prefix>1`` .. ``<prefix>k``.
+
+    ``counts`` is already aggregated per (user, code), so a window partition
+    holds one row per code the user clicked, never the user's raw clicks.
+    NULL codes are ranked last and never reported.
+    """
+    rank = F.row_number().over(Window.partitionBy("usrid").orderBy(
+        F.col(code).isNull(), F.col("n").desc(), F.col(code)))
+    ranked = counts.withColumn("r", rank).where(F.col("r") <= k)
+    return ranked.groupBy("usrid").agg(*[
+        F.max(F.when((F.col("r") == i) & F.col(code).isNotNull(), F.col(code))).alias(f"{prefix}{i}")
+        for i in range(1, k + 1)])
+
+
 def top_modules(clicks: DataFrame, k: int = 2) -> DataFrame:
     """The user's ``k`` most-clicked level-1 modules as ``top1_l1`` .. ``topk_l1``.
 
@@ -383,12 +398,22 @@ def top_modules(clicks: DataFrame, k: int = 2) -> DataFrame:
     level-1 code still get a row.
     """
     counts = clicks.groupBy("usrid", "l1").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("usrid").orderBy(
-        F.col("l1").isNull(), F.col("n").desc(), F.col("l1")))
-    ranked = counts.withColumn("r", rank).where(F.col("r") <= k)
-    return ranked.groupBy("usrid").agg(*[
-        F.max(F.when((F.col("r") == i) & F.col("l1").isNotNull(), F.col("l1"))).alias(f"top{i}_l1")
-        for i in range(1, k + 1)])
+    return _top_k(counts, "l1", k, "top").select(
+        "usrid", *[F.col(f"top{i}").alias(f"top{i}_l1") for i in range(1, k + 1)])
+
+
+def top_paths(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """The user's ``k`` most-clicked full module paths as ``top1_path`` .. ``topk_path``.
+
+    A path is the three trimmed levels joined by ``-``; clicks missing a level
+    have no path. Ties go to the smaller path text in binary order; users with
+    fewer paths get NULLs, and users without any full path still get a row.
+    """
+    full = F.col("l1").isNotNull() & F.col("l2").isNotNull() & F.col("l3").isNotNull()
+    path = F.when(full, F.concat_ws("-", "l1", "l2", "l3"))
+    counts = clicks.groupBy("usrid", path.alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    return _top_k(counts, "path", k, "top").select(
+        "usrid", *[F.col(f"top{i}").alias(f"top{i}_path") for i in range(1, k + 1)])
 
 
 def recency(clicks: DataFrame, period: Period) -> DataFrame:

@@ -92,6 +92,11 @@ def top_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.top_modules(clicks(spark, tables_dir), 2)
 
 
+def module_path_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicking user, the three most-clicked full module paths, as categorical model inputs."""
+    return behavior.top_paths(clicks(spark, tables_dir), 3)
+
+
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profiled user's recency as four weekly bin indicators (all zero without clicks)."""
     rec = behavior.recency(clicks(spark, tables_dir), PERIOD)

@@ -205,6 +205,17 @@ SELECT u.usrid, max(CASE WHEN rk = 1 THEN l1 END) AS top1_l1, max(CASE WHEN rk =
 FROM users u LEFT JOIN r ON u.usrid = r.usrid GROUP BY u.usrid
 """
 
+MODULE_PATH_TOP_PATHS = f"""
+WITH {CLICKS},
+users AS (SELECT DISTINCT usrid FROM clicks),
+c AS (SELECT usrid, l1 || '-' || l2 || '-' || l3 AS path, count(*) AS n FROM clicks
+      WHERE l1 IS NOT NULL AND l2 IS NOT NULL AND l3 IS NOT NULL GROUP BY usrid, path),
+r AS (SELECT usrid, path, row_number() OVER (PARTITION BY usrid ORDER BY n DESC, path) AS rk FROM c)
+SELECT u.usrid, max(CASE WHEN rk = 1 THEN path END) AS top1_path, max(CASE WHEN rk = 2 THEN path END) AS top2_path,
+       max(CASE WHEN rk = 3 THEN path END) AS top3_path
+FROM users u LEFT JOIN r ON u.usrid = r.usrid GROUP BY u.usrid
+"""
+
 RECENCY_BINS = f"""
 WITH {CLICKS},
 users AS (SELECT DISTINCT usrid FROM user_profile),

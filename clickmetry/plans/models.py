@@ -285,3 +285,15 @@ def holdout_model_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clickmetry.plans.common import publish
 
     return publish(metrics.lift_table(run_holdout(spark, tables_dir).valid_scores, 10))
+
+
+def blended_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC on the holdout validation users of the trained model, each delivered
+    model and the equal-weight blend of all of them: does fusing the trained
+    model with the delivered ones beat each alone?
+    """
+    from clickmetry.operators import metrics
+    from clickmetry.plans.common import current_scores, publish
+
+    valid = run_holdout(spark, tables_dir).valid_scores
+    return publish(metrics.blend_comparison(valid, current_scores(spark, tables_dir)))

@@ -116,3 +116,32 @@ def test_blend_weights(spark):
     got = {r["usrid"]: (r["rst"], r["models"]) for r in metrics.blend_scores(df).collect()}
     assert got[1][0] == pytest.approx(0.4) and got[1][1] == 2
     assert got[2] == (0.5, 1)
+
+
+def _brute_auc(rows):
+    pos = [r for r, y in rows if y == 1]
+    neg = [r for r, y in rows if y == 0]
+    return sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+
+
+def test_blend_comparison_matches_brute_force(spark):
+    own = spark.createDataFrame([(1, 1, 0.9), (2, 0, 0.4), (3, 1, 0.4), (4, 0, 0.1), (5, 0, 0.7)],
+                                "usrid long, flag int, rst double")
+    # User 9 is not an evaluation user; user 4 has no score from model b and a NULL from model a.
+    delivered = spark.createDataFrame(
+        [(1, "a", 0.3), (2, "a", 0.3), (3, "a", 0.8), (4, "a", None), (5, "a", 0.1), (9, "a", 0.99),
+         (1, "b", 0.6), (2, "b", 0.2), (3, "b", 0.6), (5, "b", 0.5), (9, "b", 0.0)],
+        "usrid long, model string, rst double")
+    got = {(r["kind"], r["model"]): (r["users"], r["positives"], r["auc"])
+           for r in metrics.blend_comparison(own, delivered).collect()}
+    labels = {1: 1, 2: 0, 3: 1, 4: 0, 5: 0}
+    scores = {"trained": {1: 0.9, 2: 0.4, 3: 0.4, 4: 0.1, 5: 0.7},
+              "a": {1: 0.3, 2: 0.3, 3: 0.8, 5: 0.1}, "b": {1: 0.6, 2: 0.2, 3: 0.6, 5: 0.5}}
+    blend = {u: sum(m[u] for m in scores.values() if u in m) / sum(u in m for m in scores.values()) for u in labels}
+    expect = {("own", "trained"): scores["trained"], ("delivered", "a"): scores["a"],
+              ("delivered", "b"): scores["b"], ("blend", "blend"): blend}
+    assert set(got) == set(expect)
+    for k, sc in expect.items():
+        rows = [(sc[u], labels[u]) for u in sc]
+        assert got[k][0] == len(rows) and got[k][1] == sum(y for _, y in rows)
+        assert got[k][2] == pytest.approx(_brute_auc(rows), abs=1e-12)

@@ -71,20 +71,23 @@ def period_text_prefilter(period: Period) -> "F.Column":
     return raw.isNotNull() & (((raw >= F.lit(lo)) & (raw < F.lit(hi))) | (raw < F.lit("0")))
 
 
-def period_clicks(raw: DataFrame, period: Period) -> DataFrame:
+def period_clicks(raw: DataFrame, period: Period, paths: bool = True) -> DataFrame:
     """Clicks with a valid time inside ``period``, with the derived columns the
     feature operators share: ``ts``, ``sec`` (whole epoch seconds), ``day``
-    (1-based day of the period), ``l1``..``l3`` path levels and calendar flags.
+    (1-based day of the period) and, with ``paths``, the ``l1``..``l3`` path levels.
 
-    Repeated rows are kept: each counts as a click. The projection is lazy, so
-    Catalyst prunes whatever a job does not use.
+    Repeated rows are kept: each counts as a click. The path is split once per
+    row by a one-row generator (as the time is parsed once), so filters on the
+    levels do not re-split it; a generator is never pruned, so jobs that do
+    not use the path pass ``paths=False`` and never read ``evt_lbl``. The
+    other derived columns are lazy projections that Catalyst prunes.
     """
     parsed = with_click_time(raw.where(period_text_prefilter(period)), "ts")
     in_period = parsed.where(
         (F.col("ts") >= F.lit(period.start_text).cast("timestamp_ntz"))
         & (F.col("ts") < F.lit(period.end_text).cast("timestamp_ntz"))
     )
-    return in_period.select(
+    timed = [
         "usrid",
         "evt_lbl",
         "tch_typ",
@@ -92,10 +95,11 @@ def period_clicks(raw: DataFrame, period: Period) -> DataFrame:
         "ts",
         C.epoch_seconds("ts").alias("sec"),
         C.day_index("ts", period).alias("day"),
-        C.path_level("evt_lbl", 0).alias("l1"),
-        C.path_level("evt_lbl", 1).alias("l2"),
-        C.path_level("evt_lbl", 2).alias("l3"),
-    )
+    ]
+    if not paths:
+        return in_period.select(*timed)
+    split = in_period.select("*", F.inline(F.array(F.struct(C.path_parts("evt_lbl").alias("_parts")))))
+    return split.select(*timed, *[C.empty_to_null(F.get(F.col("_parts"), i)).alias(f"l{i + 1}") for i in range(3)])
 
 
 QUALITY_REASONS = ["time_missing", "time_invalid", "before_period", "after_period",

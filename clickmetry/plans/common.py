@@ -24,8 +24,9 @@ def publish(df: DataFrame, digits: int = 6) -> DataFrame:
     return df.select(*cols)
 
 
-def clicks(spark: SparkSession, tables_dir: str, period: Period = PERIOD) -> DataFrame:
-    return cleaning.period_clicks(tables.read_click_log(spark, tables_dir), period)
+def clicks(spark: SparkSession, tables_dir: str, period: Period = PERIOD, paths: bool = True) -> DataFrame:
+    """Clicks of the period; ``paths=False`` for jobs that never use the module path."""
+    return cleaning.period_clicks(tables.read_click_log(spark, tables_dir), period, paths)
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:

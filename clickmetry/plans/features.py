@@ -17,15 +17,15 @@ def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per user and active day."""
-    return behavior.daily_counts(clicks(spark, tables_dir))
+    return behavior.daily_counts(clicks(spark, tables_dir, paths=False))
 
 
 def daily_click_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.daily_click_stats(clicks(spark, tables_dir), PERIOD))
+    return publish(behavior.daily_click_stats(clicks(spark, tables_dir, paths=False), PERIOD))
 
 
 def calendar_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.calendar_shares(clicks(spark, tables_dir), PERIOD))
+    return publish(behavior.calendar_shares(clicks(spark, tables_dir, paths=False), PERIOD))
 
 
 def module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def distinct_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.active_day_stats(clicks(spark, tables_dir), PERIOD))
+    return publish(behavior.active_day_stats(clicks(spark, tables_dir, paths=False), PERIOD))
 
 
 def day_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.day_gap_stats(clicks(spark, tables_dir), PERIOD))
+    return publish(behavior.day_gap_stats(clicks(spark, tables_dir, paths=False), PERIOD))
 
 
 def click_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +53,11 @@ def clicks_with_user_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interval_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behavior.interval_overdue(clicks(spark, tables_dir), PERIOD)
+    return behavior.interval_overdue(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def hour_bucket_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.hour_bucket_shares(clicks(spark, tables_dir)))
+    return publish(behavior.hour_bucket_shares(clicks(spark, tables_dir, paths=False)))
 
 
 def distinct_module_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.hourly_count_stats(clicks(spark, tables_dir)))
+    return publish(behavior.hourly_count_stats(clicks(spark, tables_dir, paths=False)))
 
 
 def module_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,11 +81,11 @@ def module_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behavior.activity_tiers(clicks(spark, tables_dir))
+    return behavior.activity_tiers(clicks(spark, tables_dir, paths=False))
 
 
 def longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.longest_streak(clicks(spark, tables_dir)))
+    return publish(behavior.longest_streak(clicks(spark, tables_dir, paths=False)))
 
 
 def top_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def module_path_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profiled user's recency as four weekly bin indicators (all zero without clicks)."""
-    rec = behavior.recency(clicks(spark, tables_dir), PERIOD)
+    rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)
     users = profile_users(spark, tables_dir).join(rec, "usrid", "left")
     return behavior.discretize(users, "recency_days")
 
@@ -120,7 +120,7 @@ def click_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: clicks in each week of the month and the slope of weekly clicks."""
-    return publish(behavior.weekly_activity(clicks(spark, tables_dir)))
+    return publish(behavior.weekly_activity(clicks(spark, tables_dir, paths=False)))
 
 
 def wide_module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def wide_module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [n.replace("code_", "l1_", 1) for n in profile.indicator_names("code", vocab)]
     aggs = [F.coalesce(F.sum(F.when(F.col("l1") == v, F.col("clicks"))), F.lit(0).cast("long")).alias(n)
             for v, n in zip(vocab, names)]
-    users = clicks(spark, tables_dir).select("usrid").distinct()
+    users = clicks(spark, tables_dir, paths=False).select("usrid").distinct()
     wide = counts.groupBy("usrid").agg(*aggs)
     filled = [F.coalesce(F.col(n), F.lit(0).cast("long")).alias(n) for n in names]
     return users.join(wide, "usrid", "left").select("usrid", *filled)

@@ -84,8 +84,8 @@ def _holdout_rows(spark: SparkSession, tables_dir: str, active_only: bool) -> tu
     split = datasets.holdout_split(train.select("usrid", "flag"), 2, 100).select("usrid", "split")
     rows = train.join(split, "usrid")
     if active_only:
-        rows = datasets.active_only(rows, clicks(spark, tables_dir))
-        train = datasets.active_only(train, clicks(spark, tables_dir))
+        rows = datasets.active_only(rows, clicks(spark, tables_dir, paths=False))
+        train = datasets.active_only(train, clicks(spark, tables_dir, paths=False))
     fit_part = rows.where(F.col("split") == "train").drop("split")
     valid = rows.where(F.col("split") == "valid").drop("split")
     return train, fit_part, valid

@@ -52,7 +52,7 @@ def category_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recency_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive rate of the training users by weekly recency bin (0 = never clicked)."""
-    rec = behavior.recency(clicks(spark, tables_dir), PERIOD)
+    rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)
     users = training_users(spark, tables_dir).join(rec, "usrid", "left")
     b = F.coalesce(behavior.recency_bin("recency_days"), F.lit(0)).cast("int")
     return publish(users.withColumn("bin", b).groupBy("bin").agg(
@@ -71,7 +71,7 @@ def module_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_users_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled profiled users with at least one click in the period."""
-    return datasets.active_only(training_users(spark, tables_dir), clicks(spark, tables_dir))
+    return datasets.active_only(training_users(spark, tables_dir), clicks(spark, tables_dir, paths=False))
 
 
 def downsample_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,14 +132,14 @@ def auc_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day: clicks, clicks that arrived more than 24 hours late, and their share."""
     late = F.col("recv_ts") > F.col("ts") + F.expr("INTERVAL 24 HOURS")
-    return publish(clicks(spark, tables_dir).groupBy(F.to_date("ts").alias("day")).agg(
+    return publish(clicks(spark, tables_dir, paths=False).groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_if(late).alias("late_clicks"),
         (F.count_if(late) / F.count(F.lit(1))).alias("late_share")))
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and distinct active users per calendar day."""
-    out = clicks(spark, tables_dir).groupBy(F.to_date("ts").alias("day")).agg(
+    out = clicks(spark, tables_dir, paths=False).groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("usrid").alias("users"))
     return publish(out.select("day", "clicks", "users", (F.col("clicks") / F.col("users")).alias("clicks_per_user"),
                               (F.weekday("day") >= 5).alias("is_weekend")))
@@ -147,7 +147,7 @@ def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_active_users(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` users with the most clicks, ties by smaller usrid."""
-    per_user = clicks(spark, tables_dir).groupBy("usrid").agg(F.count(F.lit(1)).alias("clicks"))
+    per_user = clicks(spark, tables_dir, paths=False).groupBy("usrid").agg(F.count(F.lit(1)).alias("clicks"))
     top = per_user.orderBy(F.col("clicks").desc(), F.col("usrid")).limit(k)
     # ``top`` holds at most k rows, so numbering them in one window is bounded.
     order = Window.orderBy(F.col("clicks").desc(), F.col("usrid"))
@@ -161,7 +161,7 @@ def approx_module_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = clicks(spark, tables_dir)
+    c = clicks(spark, tables_dir, paths=False)
     return c.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("usrid", 0.01).cast("double").alias("users_est"))
 
@@ -171,7 +171,7 @@ ACTIVITY_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def approx_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of clicks per user, from a mergeable quantile sketch."""
-    per_user = clicks(spark, tables_dir).groupBy("usrid").agg(F.count(F.lit(1)).alias("c"))
+    per_user = clicks(spark, tables_dir, paths=False).groupBy("usrid").agg(F.count(F.lit(1)).alias("c"))
     q = per_user.agg(F.percentile_approx("c", ACTIVITY_PROBS, 10000).alias("q"))
     return q.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in ACTIVITY_PROBS]).alias("p"),
                                            F.col("q").alias("clicks"))).alias("z")) \

@@ -148,7 +148,7 @@ def behavior_features_stream(spark: SparkSession, landing: str, out_dir: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = cleaning.period_clicks(batch, period).select("usrid").distinct().withColumn("ubucket", bucket)
+        touched = cleaning.period_clicks(batch, period, paths=False).select("usrid").distinct().withColumn("ubucket", bucket)
         past = session.read.parquet(history)
         mine = past.join(touched, ["ubucket", "usrid"], "left_semi").drop("ubucket")
         _append_batch(behavior.behavior_features(cleaning.period_clicks(mine, period), period), changes, batch_id)

@@ -128,6 +128,22 @@ def test_top_modules_golden(golden):
     assert got == {1: ("10", "38"), 2: ("10", None), 3: ("38", None), 4: ("10", "38")}
 
 
+def test_top_paths_golden(golden):
+    got = {r["usrid"]: (r["top1_path"], r["top2_path"], r["top3_path"]) for r in behavior.top_paths(golden, 3).collect()}
+    assert got == {1: ("38-115-117", "10-101-1001", "10-101-1002"), 2: ("10-101-1001", None, None),
+                   3: ("38-101-118", "38-115-117", None), 4: ("10-101-1001", "38-115-117", None)}
+
+
+def test_top_paths_trim_and_partial_paths(spark):
+    # Made-up paths for the test: padded, short, with an empty level, with an extra level.
+    rows = [(5, " 7-8-9 ", "2018-03-02 10:00:00", "0", RECV), (5, "7-8", "2018-03-02 10:00:01", "0", RECV),
+            (5, "7--9", "2018-03-02 10:00:02", "0", RECV), (5, "7-8-9-10", "2018-03-02 10:00:03", "0", RECV),
+            (5, "6-8-9", "2018-03-02 10:00:04", "0", RECV), (6, "7-8", "2018-03-03 10:00:00", "0", RECV)]
+    clicks = cleaning.period_clicks(spark.createDataFrame(rows, CLICK_LOG_SCHEMA), MARCH)
+    got = {r["usrid"]: (r["top1_path"], r["top2_path"], r["top3_path"]) for r in behavior.top_paths(clicks, 3).collect()}
+    assert got == {5: ("7-8-9", "6-8-9", None), 6: (None, None, None)}
+
+
 def test_recency_bins_golden(golden):
     rec = behavior.recency(golden, MARCH)
     got = {r["usrid"]: [r[f"d_recency_days_{i}"] for i in range(1, 5)]

@@ -44,3 +44,19 @@ def test_no_python_rows_or_single_partition_windows(spark, sf001, job):
             spec = line.split("windowspecdefinition(", 1)[1]
             # A window without partition keys starts its spec with the ordering.
             assert not spec.lstrip().startswith(("specifiedwindowframe", "unspecifiedframe")) or "_part" in line, line
+
+
+TIME_ONLY = [features.daily_counts, features.daily_click_stats, features.hour_bucket_shares,
+             features.longest_streak, reports.daily_activity]
+
+
+@pytest.mark.parametrize("job", TIME_ONLY, ids=[j.__name__ for j in TIME_ONLY])
+def test_time_only_jobs_never_read_the_path(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "occ_tim" in schema and "evt_lbl" not in schema
+
+
+def test_path_jobs_split_the_path_once_per_row(spark, sf001):
+    plan = _plan(features.path_counts(spark, sf001))
+    assert plan.count("split(trim(evt_lbl") == 1

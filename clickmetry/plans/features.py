@@ -49,7 +49,7 @@ def click_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clicks_with_user_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behavior.clicks_with_user_total(clicks(spark, tables_dir))
+    return behavior.clicks_with_user_total(clicks(spark, tables_dir, paths=False))
 
 
 def interval_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:

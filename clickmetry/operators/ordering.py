@@ -15,7 +15,8 @@ give the same exact answers with work spread over the cluster:
   run inside each (group, range), and each range's offset comes from a table
   of range totals (one row per group and range). The result is exact whatever the cut points; the
   quantiles only balance the work. Callers aggregate to distinct values first,
-  so a value shared by many rows is one row here.
+  so a value shared by many rows is one row here; that aggregate is written
+  once to the checkpoint folder and read by every branch.
 """
 
 from __future__ import annotations
@@ -70,6 +71,11 @@ def with_running_totals(df: DataFrame, group: str, order: str, sums: list[str],
     """
     ranges = ranges or _range_count(df)
     probs = [i / ranges for i in range(1, ranges)]
+    # The input feeds the cut points, the range totals and the running sums;
+    # written once to the shared checkpoint folder, its upstream is not
+    # recomputed per branch, and the lineage survives lost executors.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     cuts = df.groupBy(group).agg(F.percentile_approx(order, probs, accuracy).alias("_cuts"))
     # One row per group: adaptive execution broadcasts it when its measured size is small.
     binned = df.join(cuts, group).withColumn(

@@ -122,14 +122,13 @@ def exact_quantiles(long: DataFrame, probs: list[float], group: str = "column_na
         .withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     wanted = wanted.withColumnRenamed(group, "_wg")
     # ``wanted`` has one row per group and probability: a bounded broadcast.
-    lo = run.join(F.broadcast(wanted), (F.col(group) == F.col("_wg"))
-                  & (F.col("_lo") >= F.col("_first")) & (F.col("_lo") <= F.col("_last"))) \
-        .select(F.col("_wg").alias(group), "_p", "_pos", "_lo", F.col(value).alias("_xlo"))
-    hi = run.join(F.broadcast(wanted), (F.col(group) == F.col("_wg"))
-                  & (F.col("_hi") >= F.col("_first")) & (F.col("_hi") <= F.col("_last"))) \
-        .select(F.col("_wg").alias(group), "_p", F.col(value).alias("_xhi"))
-    q = lo.join(hi, [group, "_p"]).withColumn(
-        "_q", F.col("_xlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo")))
+    # One pass finds both neighbouring order statistics of every wanted position.
+    has_lo = (F.col("_lo") >= F.col("_first")) & (F.col("_lo") <= F.col("_last"))
+    has_hi = (F.col("_hi") >= F.col("_first")) & (F.col("_hi") <= F.col("_last"))
+    hits = run.join(F.broadcast(wanted), (F.col(group) == F.col("_wg")) & (has_lo | has_hi))
+    q = hits.groupBy(F.col("_wg").alias(group), "_p", "_pos", "_lo").agg(
+        F.max(F.when(has_lo, F.col(value))).alias("_xlo"), F.max(F.when(has_hi, F.col(value))).alias("_xhi"),
+    ).withColumn("_q", F.col("_xlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo")))
     return q.groupBy(group).agg(*[F.max(F.when(F.col("_p") == p, F.col("_q"))).alias(f"q{round(p * 100)}")
                                   for p in probs])
 

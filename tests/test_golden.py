@@ -219,3 +219,16 @@ def test_patience_rule_small_case():
     assert model.patience_stop(curve, 2, 10000) == (2, 0.7, 4)
     assert model.patience_stop(curve[:3], 2, 10000) == (2, 0.7, None)
     assert model.patience_stop(curve, 10, 3) == (2, 0.7, 3)
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    groups = {"a": rng.integers(0, 5, 200).astype(float), "b": rng.normal(size=57), "c": np.array([3.5])}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("b", None)]
+    df = spark.createDataFrame(rows, "column_name string, value double")
+    got = {r["column_name"]: (r["q25"], r["q50"], r["q75"])
+           for r in profile.exact_quantiles(df, [0.25, 0.5, 0.75]).collect()}
+    for g, vals in groups.items():
+        assert got[g] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])), abs=1e-12)

@@ -40,13 +40,10 @@ def daily_counts(clicks: DataFrame) -> DataFrame:
 
 
 def click_seconds(clicks: DataFrame) -> DataFrame:
-    """One row per user and whole second: clicks ``k``, clicks with a level-1
-    module ``e``, and the sets of level-1 and level-2 codes clicked in it."""
+    """One row per user and whole second: clicks ``k`` and clicks with a level-1 module ``e``."""
     return clicks.groupBy("usrid", "sec").agg(
         F.count(F.lit(1)).alias("k"),
         F.count("l1").alias("e"),
-        F.collect_set("l1").alias("l1s"),
-        F.collect_set("l2").alias("l2s"),
     )
 
 

@@ -7,7 +7,7 @@ everywhere. Rows that fail validation are quarantined, never silently fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmetry.functions import columns as C
@@ -170,23 +170,32 @@ def profile_quarantine(raw: DataFrame) -> DataFrame:
     return _conflicting_keys(raw, "usrid", PROFILE_COLUMNS)
 
 
-def ingest_labels(raw: DataFrame) -> DataFrame:
-    """One 0/1 flag per user; users with both labels, or a NULL or other flag, are dropped."""
+def _label_groups(raw: DataFrame) -> tuple[DataFrame, Column]:
+    """Per user: lowest and highest flag, rows and non-NULL flags; and the
+    condition (never NULL) that the user has one consistent 0/1 flag."""
     agg = raw.groupBy("usrid").agg(
         F.min("flag").alias("lo"), F.max("flag").alias("hi"),
         F.count(F.lit(1)).alias("rows"), F.count("flag").alias("flags"),
     )
     ok = (F.col("lo") == F.col("hi")) & F.col("lo").isin(0, 1) & (F.col("rows") == F.col("flags"))
+    return agg, F.coalesce(ok, F.lit(False))
+
+
+def ingest_labels(raw: DataFrame) -> DataFrame:
+    """One 0/1 flag per user; users with both labels, or a NULL or other flag, are dropped."""
+    agg, ok = _label_groups(raw)
     return agg.where(ok).select("usrid", F.col("lo").cast("int").alias("flag"))
 
 
 def label_quarantine(raw: DataFrame) -> DataFrame:
-    agg = raw.groupBy("usrid").agg(
-        F.min("flag").alias("lo"), F.max("flag").alias("hi"),
-        F.count(F.lit(1)).alias("rows"), F.count("flag").alias("flags"),
-    )
-    ok = (F.col("lo") == F.col("hi")) & F.col("lo").isin(0, 1) & (F.col("rows") == F.col("flags"))
-    return agg.where(~ok).select("usrid", "rows")
+    """Users ``ingest_labels`` drops, with their row count and the first problem:
+    ``flag_missing`` (a NULL flag), ``flag_invalid`` (a value other than 0 or 1)
+    or ``both_labels``. Together with the ingested labels it covers every user."""
+    agg, ok = _label_groups(raw)
+    reason = (F.when(F.col("flags") < F.col("rows"), F.lit("flag_missing"))
+              .when(~F.col("lo").isin(0, 1) | ~F.col("hi").isin(0, 1), F.lit("flag_invalid"))
+              .otherwise(F.lit("both_labels")))
+    return agg.where(~ok).select("usrid", "rows", reason.alias("reason"))
 
 
 def latest_model_scores(raw: DataFrame) -> DataFrame:

@@ -24,6 +24,21 @@ def ingest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels(spark, tables_dir)
 
 
+def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users left out of the profile table because their rows disagree, with their row counts."""
+    return cleaning.profile_quarantine(tables.read_user_profile(spark, tables_dir))
+
+
+def label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users left out of the labels, with their row counts and the first problem found."""
+    return cleaning.label_quarantine(tables.read_user_flag(spark, tables_dir))
+
+
+def click_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw click rows whose time cannot be read, with the reason, as cleaning sets them aside."""
+    return cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)[1]
+
+
 def latest_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest delivered score per user and model."""
     return cleaning.latest_model_scores(tables.read_model_scores(spark, tables_dir))

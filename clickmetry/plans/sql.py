@@ -290,6 +290,30 @@ ok AS (SELECT usrid FROM d GROUP BY usrid HAVING count(*) = 1)
 SELECT d.* FROM d JOIN ok USING (usrid)
 """
 
+PROFILE_QUARANTINE = """
+WITH d AS (SELECT DISTINCT * FROM user_profile),
+bad AS (SELECT usrid FROM d GROUP BY usrid HAVING count(*) > 1)
+SELECT p.usrid, count(*) AS rows FROM user_profile p JOIN bad b ON p.usrid IS NOT DISTINCT FROM b.usrid
+GROUP BY p.usrid
+"""
+
+LABEL_QUARANTINE = """
+WITH g AS (SELECT usrid, min(flag) AS lo, max(flag) AS hi, count(*) AS rows, count(flag) AS flags
+           FROM user_flag GROUP BY usrid)
+SELECT usrid, rows,
+       CASE WHEN flags < rows THEN 'flag_missing'
+            WHEN lo NOT IN (0, 1) OR hi NOT IN (0, 1) THEN 'flag_invalid'
+            ELSE 'both_labels' END AS reason
+FROM g WHERE NOT coalesce(lo = hi AND lo IN (0, 1) AND rows = flags, false)
+"""
+
+CLICK_LOG_QUARANTINE = f"""
+WITH {CLICKS.split('clicks AS')[0].rstrip().rstrip(',')}
+SELECT usrid, evt_lbl, occ_tim, tch_typ, recv_ts,
+       CASE WHEN coalesce(trim(occ_tim, {_WS}), '') = '' THEN 'time_missing' ELSE 'time_invalid' END AS reason
+FROM parsed WHERE ts IS NULL
+"""
+
 LATEST_MODEL_SCORES = f"""
 WITH {LATEST}
 SELECT * FROM latest

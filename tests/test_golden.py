@@ -232,3 +232,28 @@ def test_exact_quantiles_match_linear_interpolation(spark):
            for r in profile.exact_quantiles(df, [0.25, 0.5, 0.75]).collect()}
     for g, vals in groups.items():
         assert got[g] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])), abs=1e-12)
+
+
+def test_labels_and_quarantine_cover_every_user(spark):
+    # Made-up labels for the test: clean, both ways, only NULL, partly NULL, an unknown value.
+    raw = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (4, None), (5, 2), (6, 0)],
+                                "usrid long, flag int")
+    kept = {r["usrid"]: r["flag"] for r in cleaning.ingest_labels(raw).collect()}
+    held = {r["usrid"]: (r["rows"], r["reason"]) for r in cleaning.label_quarantine(raw).collect()}
+    assert kept == {1: 1, 6: 0}
+    assert held == {2: (2, "both_labels"), 3: (1, "flag_missing"), 4: (2, "flag_missing"), 5: (1, "flag_invalid")}
+
+
+def test_profile_quarantine_holds_users_whose_rows_disagree(spark):
+    from clickmetry.sources.tables import USER_PROFILE_SCHEMA
+
+    width = len(USER_PROFILE_SCHEMA.fields) - 1
+
+    def row(usrid, v1):
+        return (usrid, v1, *([None] * (width - 1)))
+
+    # Made-up profile rows: exact repeats (1), differing values (2), NULL against a value (3).
+    rows = [row(1, 5.0), row(1, 5.0), row(2, 1.0), row(2, 2.0), row(2, 1.0), row(3, None), row(3, 4.0), row(4, None)]
+    raw = spark.createDataFrame(rows, USER_PROFILE_SCHEMA)
+    assert sorted(r["usrid"] for r in cleaning.ingest_profiles(raw).collect()) == [1, 4]
+    assert {r["usrid"]: r["rows"] for r in cleaning.profile_quarantine(raw).collect()} == {2: 3, 3: 2}

@@ -8,6 +8,9 @@ from tests.oracle import assert_same_rows
 CASES = [
     (reports.ingest_labels, sql.INGEST_LABELS),
     (reports.ingest_profiles, sql.INGEST_PROFILES),
+    (reports.profile_quarantine, sql.PROFILE_QUARANTINE),
+    (reports.label_quarantine, sql.LABEL_QUARANTINE),
+    (reports.click_log_quarantine, sql.CLICK_LOG_QUARANTINE),
     (reports.latest_model_scores, sql.LATEST_MODEL_SCORES),
     (reports.orphan_keys, sql.ORPHAN_KEYS),
     (reports.category_label_rates, sql.CATEGORY_LABEL_RATES),

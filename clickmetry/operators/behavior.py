@@ -413,6 +413,37 @@ def top_paths(clicks: DataFrame, k: int = 3) -> DataFrame:
         "usrid", *[F.col(f"top{i}").alias(f"top{i}_path") for i in range(1, k + 1)])
 
 
+# A pause longer than this starts a new visit.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def session_stats(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user, visits: runs of clicks with no pause longer than ``gap_seconds``.
+
+    Clicks are counted per (user, second) first, so a window partition holds
+    at most one row per second of the period for any user, however active. A
+    pause longer than the gap starts a session; a running count of starts
+    numbers the sessions, and the later aggregations reuse the user
+    partitioning (no further shuffle). Returns ``sessions``, the mean and
+    longest session length in seconds (first to last click, 0 for a session
+    within one second) and the mean clicks per session.
+    """
+    per_sec = clicks.groupBy("usrid", "sec").agg(F.count(F.lit(1)).alias("k"))
+    ordered = Window.partitionBy("usrid").orderBy("sec")
+    pause = F.col("sec") - F.lag("sec").over(ordered)
+    starts = per_sec.withColumn("_new", F.coalesce(pause > gap_seconds, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_s", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)))
+    visits = numbered.groupBy("usrid", "_s").agg((F.max("sec") - F.min("sec")).alias("_len"),
+                                                 F.sum("k").alias("_clicks"))
+    return visits.groupBy("usrid").agg(
+        F.count(F.lit(1)).cast("int").alias("sessions"),
+        F.avg("_len").alias("session_seconds_mean"),
+        F.max("_len").alias("session_seconds_max"),
+        F.avg("_clicks").alias("clicks_per_session"),
+    )
+
+
 def recency(clicks: DataFrame, period: Period) -> DataFrame:
     return clicks.groupBy("usrid").agg((F.lit(period.anchor_day) - F.max("day")).cast("int").alias("recency_days"))
 

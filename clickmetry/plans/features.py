@@ -97,6 +97,11 @@ def module_path_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.top_paths(clicks(spark, tables_dir), 3)
 
 
+def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicking user, visit-level activity: sessions split at pauses over 30 minutes."""
+    return publish(behavior.session_stats(clicks(spark, tables_dir, paths=False)))
+
+
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profiled user's recency as four weekly bin indicators (all zero without clicks)."""
     rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)

@@ -216,6 +216,19 @@ SELECT u.usrid, max(CASE WHEN rk = 1 THEN path END) AS top1_path, max(CASE WHEN
 FROM users u LEFT JOIN r ON u.usrid = r.usrid GROUP BY u.usrid
 """
 
+SESSION_STATS = f"""
+WITH {CLICKS},
+s AS (SELECT usrid, sec, count(*) AS k FROM clicks GROUP BY usrid, sec),
+f AS (SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY usrid ORDER BY sec) <= 1800 THEN 0 ELSE 1 END AS new
+      FROM s),
+n AS (SELECT *, sum(new) OVER (PARTITION BY usrid ORDER BY sec ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS sid FROM f),
+v AS (SELECT usrid, sid, max(sec) - min(sec) AS len, sum(k) AS clicks FROM n GROUP BY usrid, sid)
+SELECT usrid, count(*)::INTEGER AS sessions, round(avg(len), 6) AS session_seconds_mean,
+       max(len) AS session_seconds_max, round(avg(clicks), 6) AS clicks_per_session
+FROM v GROUP BY usrid
+"""
+
 RECENCY_BINS = f"""
 WITH {CLICKS},
 users AS (SELECT DISTINCT usrid FROM user_profile),

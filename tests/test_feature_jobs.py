@@ -26,6 +26,7 @@ CASES = [
     (features.longest_streak, sql.LONGEST_STREAK),
     (features.top_modules, sql.TOP_MODULES),
     (features.module_path_top_paths, sql.MODULE_PATH_TOP_PATHS),
+    (features.session_stats, sql.SESSION_STATS),
     (features.recency_bins, sql.RECENCY_BINS),
     (features.log_click_counts, sql.LOG_CLICK_COUNTS),
     (features.clean_click_log, sql.CLEAN_CLICK_LOG),

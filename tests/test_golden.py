@@ -257,3 +257,20 @@ def test_profile_quarantine_holds_users_whose_rows_disagree(spark):
     raw = spark.createDataFrame(rows, USER_PROFILE_SCHEMA)
     assert sorted(r["usrid"] for r in cleaning.ingest_profiles(raw).collect()) == [1, 4]
     assert {r["usrid"]: r["rows"] for r in cleaning.profile_quarantine(raw).collect()} == {2: 3, 3: 2}
+
+
+def test_session_stats_golden(golden):
+    got = {r["usrid"]: (r["sessions"], r["session_seconds_mean"], r["session_seconds_max"], r["clicks_per_session"])
+           for r in behavior.session_stats(golden).collect()}
+    # User 1: five visits, the first with two clicks in one second; user 4: one visit of 10 s.
+    assert got == {1: (5, 0.0, 0, 1.2), 2: (1, 0.0, 0, 1.0), 3: (2, 0.0, 0, 1.0), 4: (1, 10.0, 10, 3.0)}
+
+
+def test_session_gap_boundary(spark):
+    # Made-up clicks for the test: pauses of exactly the gap stay in one visit, longer ones split.
+    rows = [(7, "1-2-3", t, "0", RECV) for t in
+            ["2018-03-05 10:00:00", "2018-03-05 10:30:00", "2018-03-05 11:00:01", "2018-03-05 11:00:01"]]
+    clicks = cleaning.period_clicks(spark.createDataFrame(rows, CLICK_LOG_SCHEMA), MARCH, paths=False)
+    r = behavior.session_stats(clicks).first()
+    assert (r["sessions"], r["session_seconds_mean"], r["session_seconds_max"], r["clicks_per_session"]) == \
+        (2, 900.0, 1800, 2.0)

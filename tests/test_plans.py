@@ -47,7 +47,7 @@ def test_no_python_rows_or_single_partition_windows(spark, sf001, job):
 
 
 TIME_ONLY = [features.daily_counts, features.daily_click_stats, features.hour_bucket_shares,
-             features.longest_streak, reports.daily_activity]
+             features.longest_streak, features.session_stats, reports.daily_activity]
 
 
 @pytest.mark.parametrize("job", TIME_ONLY, ids=[j.__name__ for j in TIME_ONLY])

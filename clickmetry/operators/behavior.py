@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmetry.functions import columns as C
+from clickmetry.operators.ordering import with_positions
 from clickmetry.runtime import Period
 
 BEHAVIOR_COLUMNS = [
@@ -444,6 +445,26 @@ def session_stats(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def module_transitions(clicks: DataFrame) -> DataFrame:
+    """Per user, how often a click on one level-1 module was followed by a click
+    on another (or the same): ``usrid, from_l1, to_l1, transitions``.
+
+    Clicks without a level-1 module are left out. Clicks are ordered by time,
+    then by trimmed path text; clicks tied on both have the same module, so
+    the counts do not depend on how such ties fall. The sequence needs raw
+    clicks, so instead of a window per user (one task for a very active user)
+    every click gets its global position from a range-partitioned sort, which
+    splits a heavy user over many tasks, and is joined to the click one
+    position earlier: an even, unique-key join. Counting then pre-aggregates.
+    """
+    c = clicks.where(F.col("l1").isNotNull()).select("usrid", "sec", C.strip_ws("evt_lbl").alias("_path"), "l1")
+    pos = with_positions(c, [F.col("usrid"), F.col("sec"), F.col("_path")], "_pos").select("usrid", "l1", "_pos")
+    prev = pos.select(F.col("usrid").alias("_pu"), F.col("l1").alias("from_l1"), (F.col("_pos") + 1).alias("_pos"))
+    pairs = pos.join(prev, "_pos").where(F.col("_pu") == F.col("usrid"))
+    return pairs.groupBy("usrid", "from_l1", F.col("l1").alias("to_l1")).agg(
+        F.count(F.lit(1)).alias("transitions"))
+
+
 def recency(clicks: DataFrame, period: Period) -> DataFrame:
     return clicks.groupBy("usrid").agg((F.lit(period.anchor_day) - F.max("day")).cast("int").alias("recency_days"))
 

@@ -102,6 +102,11 @@ def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(behavior.session_stats(clicks(spark, tables_dir, paths=False)))
 
 
+def module_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicking user, counts of moves between consecutive level-1 modules, as sequence features."""
+    return behavior.module_transitions(clicks(spark, tables_dir))
+
+
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profiled user's recency as four weekly bin indicators (all zero without clicks)."""
     rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)

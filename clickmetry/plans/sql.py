@@ -229,6 +229,14 @@ SELECT usrid, count(*)::INTEGER AS sessions, round(avg(len), 6) AS session_secon
 FROM v GROUP BY usrid
 """
 
+MODULE_TRANSITION_COUNTS = f"""
+WITH {CLICKS},
+c AS (SELECT usrid, sec, trim(evt_lbl, {_WS}) AS path, l1 FROM clicks WHERE l1 IS NOT NULL),
+o AS (SELECT usrid, l1, lag(l1) OVER (PARTITION BY usrid ORDER BY sec, path) AS prev FROM c)
+SELECT usrid, prev AS from_l1, l1 AS to_l1, count(*) AS transitions FROM o WHERE prev IS NOT NULL
+GROUP BY usrid, prev, l1
+"""
+
 RECENCY_BINS = f"""
 WITH {CLICKS},
 users AS (SELECT DISTINCT usrid FROM user_profile),

@@ -274,3 +274,33 @@ def test_session_gap_boundary(spark):
     r = behavior.session_stats(clicks).first()
     assert (r["sessions"], r["session_seconds_mean"], r["session_seconds_max"], r["clicks_per_session"]) == \
         (2, 900.0, 1800, 2.0)
+
+
+def test_module_transitions_golden(golden):
+    got = {(r["usrid"], r["from_l1"], r["to_l1"]): r["transitions"]
+           for r in behavior.module_transitions(golden).collect()}
+    # User 1 in time order (ties by path): 10, 10, 10, 38, 38, 520; user 3: 38 then 38; user 4: 10, 10, 38.
+    assert got == {(1, "10", "10"): 2, (1, "10", "38"): 1, (1, "38", "38"): 1, (1, "38", "520"): 1,
+                   (3, "38", "38"): 1, (4, "10", "10"): 1, (4, "10", "38"): 1}
+
+
+def test_module_transitions_of_a_heavy_user_across_partitions(spark):
+    import random
+    from collections import Counter
+
+    rnd = random.Random(3)
+    # Made-up clicks for the test: one heavy user and a few light ones, many in the same second.
+    rows = []
+    for i in range(4000):
+        u = 9 if i % 5 else rnd.randint(10, 13)
+        t = dt.datetime(2018, 3, 1) + dt.timedelta(seconds=rnd.randint(0, 600))
+        rows.append((u, f"{rnd.choice('abc')}-x-y", t.strftime("%Y-%m-%d %H:%M:%S"), "0", RECV))
+    raw = spark.createDataFrame(rows, CLICK_LOG_SCHEMA).repartition(16)
+    got = {(r["usrid"], r["from_l1"], r["to_l1"]): r["transitions"]
+           for r in behavior.module_transitions(cleaning.period_clicks(raw, MARCH)).collect()}
+    expect = Counter()
+    ordered = sorted((u, t, p) for u, p, t, _, _ in rows)
+    for (u0, _, p0), (u1, _, p1) in zip(ordered, ordered[1:]):
+        if u0 == u1:
+            expect[(u0, p0[0], p1[0])] += 1
+    assert got == dict(expect)

@@ -465,6 +465,18 @@ def module_transitions(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"))
 
 
+def touch_type_shares(clicks: DataFrame) -> DataFrame:
+    """Per user and touch type (exact text; NULL is its own type): clicks and
+    their share of the user's clicks, in long form.
+
+    The user total is a window over rows already aggregated per (user, touch
+    type), so it holds one row per type the user used and adds no shuffle.
+    """
+    counts = clicks.groupBy("usrid", "tch_typ").agg(F.count(F.lit(1)).alias("clicks"))
+    total = F.sum("clicks").over(Window.partitionBy("usrid"))
+    return counts.select("usrid", "tch_typ", "clicks", (F.col("clicks") / total).alias("click_share"))
+
+
 def recency(clicks: DataFrame, period: Period) -> DataFrame:
     return clicks.groupBy("usrid").agg((F.lit(period.anchor_day) - F.max("day")).cast("int").alias("recency_days"))
 

@@ -107,6 +107,11 @@ def module_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.module_transitions(clicks(spark, tables_dir))
 
 
+def touch_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicking user, clicks and share of clicks by touch type, in long form."""
+    return publish(behavior.touch_type_shares(clicks(spark, tables_dir, paths=False)))
+
+
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profiled user's recency as four weekly bin indicators (all zero without clicks)."""
     rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)

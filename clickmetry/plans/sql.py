@@ -237,6 +237,12 @@ SELECT usrid, prev AS from_l1, l1 AS to_l1, count(*) AS transitions FROM o WHERE
 GROUP BY usrid, prev, l1
 """
 
+TOUCH_TYPE_SHARES = f"""
+WITH {CLICKS},
+c AS (SELECT usrid, tch_typ, count(*) AS clicks FROM clicks GROUP BY usrid, tch_typ)
+SELECT usrid, tch_typ, clicks, round(clicks / sum(clicks) OVER (PARTITION BY usrid), 6) AS click_share FROM c
+"""
+
 RECENCY_BINS = f"""
 WITH {CLICKS},
 users AS (SELECT DISTINCT usrid FROM user_profile),

@@ -28,6 +28,7 @@ CASES = [
     (features.module_path_top_paths, sql.MODULE_PATH_TOP_PATHS),
     (features.session_stats, sql.SESSION_STATS),
     (features.module_transition_counts, sql.MODULE_TRANSITION_COUNTS),
+    (features.touch_type_shares, sql.TOUCH_TYPE_SHARES),
     (features.recency_bins, sql.RECENCY_BINS),
     (features.log_click_counts, sql.LOG_CLICK_COUNTS),
     (features.clean_click_log, sql.CLEAN_CLICK_LOG),

@@ -304,3 +304,10 @@ def test_module_transitions_of_a_heavy_user_across_partitions(spark):
         if u0 == u1:
             expect[(u0, p0[0], p1[0])] += 1
     assert got == dict(expect)
+
+
+def test_touch_type_shares_golden(golden):
+    got = {(r["usrid"], r["tch_typ"]): (r["clicks"], r["click_share"])
+           for r in behavior.touch_type_shares(golden).collect()}
+    assert got == {(1, "0"): (5, pytest.approx(5 / 6)), (1, "2"): (1, pytest.approx(1 / 6)), (2, "0"): (1, 1.0),
+                   (3, "0"): (2, 1.0), (4, "0"): (3, 1.0)}

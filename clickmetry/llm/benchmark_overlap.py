@@ -20,7 +20,7 @@ from clickmetry.llm.words import MARKS, blocks, mix, shingles, word_hashes
 from clickmetry.runtime import checkpoint_root
 
 SEED_WORDS = 5
-CELLS = 1 << 22  # of the table of seeds that every task holds, whatever the benchmark's size
+CELLS = 1 << 20  # of the table of seeds that every task holds, whatever the benchmark's size
 
 _FACTOR = 0x9E3779B97F4A7C15
 

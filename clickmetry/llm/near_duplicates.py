@@ -25,7 +25,7 @@ from clickmetry.llm.sketches import list_sets, sketch_texts
 from clickmetry.runtime import checkpoint_root
 
 BANDS, BAND_ROWS = 40, 5  # at a similarity of 0.8, one pair in eight million shares no band
-CELLS = 1 << 20
+CELLS = 1 << 18  # of the table of shingle frequencies that every task holds, whatever the input
 _CLASS_STARTS = np.unique(np.ceil(1.05 ** np.arange(600)).astype(np.int64))
 
 
@@ -76,9 +76,9 @@ def _partners(mixed: DataFrame, percent: int) -> DataFrame:
     ``mixed`` has ``id, leader, probe, shingles``.
     """
     cells = (mixed.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(CELLS - 1).alias("cell"))
-             .count().toPandas())  # at most CELLS rows, whatever the input
+             .count().toArrow())  # at most CELLS rows
     frequency = np.zeros(CELLS, np.int64)
-    frequency[cells["cell"]] = cells["count"]
+    frequency[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     a, b = (mixed.where(rows).select("id", "leader", "shingles").mapInArrow(_rarest(frequency, percent, probes), _RAREST).alias(name)
             for rows, probes, name in (("probe", True, "a"), ("true", False, "b")))
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))  # most that can be shared from here on

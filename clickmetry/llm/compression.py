@@ -43,7 +43,7 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tu
     return packed / len(text), share, _inside(len(text), packed) and share <= MOST_BAD_CHUNKS
 
 
-def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text, how many words lie in a window that the text holds more than once."""
     windows, owner = shingles(hashes, offsets, WINDOW)
     starts = np.arange(len(windows)) - np.searchsorted(owner, owner) + offsets[:-1][owner]
@@ -67,7 +67,7 @@ def measure(texts: pa.Array) -> list[dict]:
     for _, block in blocks(texts):
         data, starts, ends, offsets = word_spans(block)
         begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in block])[:-1]])
-        repeated = _repeated_words(word_hashes(block)[0], offsets)
+        repeated = repeated_words(word_hashes(block)[0], offsets)
         characters = np.add.reduceat((data & 0xC0 != 0x80) & ~SPACES[data], begins, dtype=np.int64)
         symbols = np.add.reduceat(_SYMBOLS[data], begins, dtype=np.int64)
         counts = zip(np.diff(offsets).tolist(), characters.tolist(), symbols.tolist(), map(_duplicate_lines, block), repeated.tolist())

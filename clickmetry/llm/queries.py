@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmetry.llm import benchmark_overlap, compression, near_duplicates, packing, secrets
-from clickmetry.runtime import table_path
+from clickmetry.llm import (benchmark_overlap, compression, language, near_duplicates, packing, page_archive, page_text,
+                            quality_model, secrets, warc)
+from clickmetry.llm.samples import bounded_sample, fold
+from clickmetry.runtime import scratch_path, table_path
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
+TRAINING_ROWS = 8000  # the most documents that a classifier is fitted to
+KEEP_SCORE = 0.7
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +23,10 @@ def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "benchmark"))
 
 
+def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "pages"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in the packed training sequences, with a checksum of its ids."""
     pieces = packing.pack_sequences(documents(spark, tables_dir), TOKENIZER)
@@ -55,3 +63,35 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold four fifths or more of a benchmark item, in any order, and the item."""
     leaks = benchmark_overlap.benchmark_overlap(documents(spark, tables_dir), benchmark(spark, tables_dir))
     return leaks.select("doc_id", "item_id", "coverage")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a web archive and read it back: each page's record type, payload size and digest."""
+    folder = scratch_path(spark, "warc")
+    warc.write_warc(page_archive.page_records(pages(spark, tables_dir), date="2026-02-01T00:00:00Z"), folder)
+    page_id = {c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long") for c in ("record_id", "refers_to")}
+    return warc.read_warc(spark, folder).select(
+        page_id["record_id"].alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_length").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", page_id["refers_to"].alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the documents with a known one."""
+    docs = documents(spark, tables_dir)
+    known = docs.where(fold("doc_id", 3) != 1).select("doc_id", "lang")
+    model = language.train_language_model(bounded_sample(docs, known, TRAINING_ROWS))
+    return language.identify_languages(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(fold("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.train_quality_model(bounded_sample(docs, labels, TRAINING_ROWS))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(pages(spark, tables_dir)).withColumn("n_chars", F.char_length("text").cast("long"))

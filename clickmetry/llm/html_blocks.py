@@ -34,6 +34,7 @@ class Branch(NamedTuple):
     parent: int
     aside: bool
     article: bool
+    whole: bool  # holds the whole page
     children: list  # styles of the children, runs of equal ones as one
 
 
@@ -44,7 +45,7 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Build the tree as browsers do for unclosed and misnested tags; markup in scripts, styles and comments is no text."""
-    branches, blocks = [Branch(0, -1, False, False, [])], []
+    branches, blocks = [Branch(0, -1, False, False, True, [])], []
     stack, words, at = [("", 0)], [], 0
 
     def end_block() -> None:
@@ -103,7 +104,7 @@ def parse_page(html: str) -> Page:
         style = hash_text(f"{tag} {names}")
         if above.children[-1:] != [style]:
             above.children.append(style)
-        branches.append(Branch(hash_text(f"{above.key} {style}"), parent, aside, article, []))
+        branches.append(Branch(hash_text(f"{above.key} {style}"), parent, aside, article, tag in ("html", "body"), []))
         stack.append((tag, len(branches) - 1))
     end_block()
     return Page(branches, blocks)

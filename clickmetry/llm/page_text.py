@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmetry.llm.html_blocks import Page, hash_text, parse_page
+from clickmetry.runtime import scratch_path
 
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 10  # of a site that share a node, before the node can be judged
 
 
 def _above(page: Page, branch: int) -> Iterator[int]:
-    while branch > 0:
+    while not page.branches[branch].whole:
         yield branch
         branch = page.branches[branch].parent
 
@@ -35,7 +36,7 @@ def _site_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = set()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page, content = parse_page(html), hash_text(html)
-            rows.update((host, b.key, True, hash_text(str(b.children)), content) for b in page.branches[1:] if not b.aside)
+            rows.update((host, b.key, True, hash_text(str(b.children)), content) for b in page.branches if not b.aside and not b.whole)
             for branch, text in page.blocks:
                 value = hash_text(text)
                 rows.update((host, page.branches[b].key, False, value, content) for b in _above(page, branch))
@@ -84,5 +85,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     sites = pages.select("page_id", F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), host.alias("host"))
-    return (sites.join(repeated_branches(sites.select("host", "html")), "host", "left").select("page_id", "url", "html", "repeated")
+    folder = scratch_path(pages.sparkSession, "repeated-branches")  # as a table its size is known, and a small one is sent to the pages
+    repeated_branches(sites.select("host", "html")).write.parquet(folder)
+    repeated = pages.sparkSession.read.schema("host string, repeated array<long>").parquet(folder)
+    return (sites.join(repeated, "host", "left").select("page_id", "url", "html", "repeated")
             .mapInArrow(_extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"))

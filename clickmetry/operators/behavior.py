@@ -504,18 +504,17 @@ def log_click_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("usrid").agg(F.when(ec > 0, F.log(ec.cast("double"))).alias("log_event_count"))
 
 
-def weekly_activity(clicks: DataFrame, weeks: int = 5) -> DataFrame:
-    """Clicks in each 7-day week of the period (days 1-7, 8-14, ...; the last week
-    may be short) and the least-squares slope of weekly clicks over week number.
+def weekly_activity(clicks: DataFrame, period: Period) -> DataFrame:
+    """Clicks in each 7-day week of the period (days 1-7, 8-14, ...), and the least-squares
+    slope of the week's clicks per day over its number.
 
-    A rising slope marks users whose activity grows towards the prediction day.
+    The last week may be short, which is why the slope takes means: a user with the same
+    clicks every day has slope 0. A rising slope marks users whose activity grows towards the prediction day.
     """
+    weeks = -(-period.days // 7)
     week = F.floor((F.col("day") - 1) / 7).cast("int") + 1
-    counts = [F.count_if(week == w).alias(f"week{w}_clicks") for w in range(1, weeks + 1)]
-    per_user = clicks.groupBy("usrid").agg(*counts)
-    xs = list(range(1, weeks + 1))
-    x_mean = sum(xs) / weeks
-    sxx = sum((x - x_mean) ** 2 for x in xs)
-    y_mean = sum(F.col(f"week{w}_clicks") for w in xs) / weeks
-    sxy = sum((w - x_mean) * (F.col(f"week{w}_clicks") - y_mean) for w in xs)
-    return per_user.withColumn("weekly_slope", sxy / sxx)
+    per_user = clicks.groupBy("usrid").agg(*[F.count_if(week == w).alias(f"week{w}_clicks") for w in range(1, weeks + 1)])
+    daily = {w: F.col(f"week{w}_clicks") / min(7, period.days - 7 * (w - 1)) for w in range(1, weeks + 1)}
+    middle = (weeks + 1) / 2
+    spread = sum((w - middle) ** 2 for w in daily)
+    return per_user.withColumn("weekly_slope", sum((w - middle) * rate for w, rate in daily.items()) / spread if weeks > 1 else F.lit(0.0))

@@ -35,7 +35,7 @@ def split_train_test(inputs: DataFrame, label: str = "flag") -> tuple[DataFrame,
 
 def active_only(users: DataFrame, clicks: DataFrame, key: str = "usrid") -> DataFrame:
     """Keep users with at least one click."""
-    return users.join(clicks.select(key), key, "left_semi")
+    return users.join(clicks.select(key).distinct(), key, "left_semi")
 
 
 def holdout_split(users: DataFrame, fraction_tenths: int = 2, seed: int = 100, key: str = "usrid") -> DataFrame:

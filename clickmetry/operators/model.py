@@ -157,8 +157,10 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model, into ``session`` if one is given."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)
 
 
 # ---------------------------------------------------------------- trees as data

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from clickmetry.operators.ordering import with_running_totals
 from clickmetry.sources.tables import CATEGORY_PROFILE_COLUMNS, NUMERIC_PROFILE_COLUMNS
 
-# Largest category vocabulary turned into indicator columns; beyond it use long form.
-MAX_VOCABULARY = 1000
-
 
 def unpivot(df: DataFrame, cols: list[str], key: str | list[str] | None = "usrid", name: str = "column_name",
             value: str = "value", cast: str = "double") -> DataFrame:
@@ -30,18 +27,12 @@ def unpivot(df: DataFrame, cols: list[str], key: str | list[str] | None = "usrid
 
 # ---------------------------------------------------------------- indicators
 
-def fit_vocabulary(df: DataFrame, cols: list[str] = CATEGORY_PROFILE_COLUMNS,
-                   limit: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def fit_vocabulary(df: DataFrame, cols: list[str] = CATEGORY_PROFILE_COLUMNS) -> dict[str, list[str]]:
     """Sorted distinct non-NULL values of each category column.
 
-    The vocabulary is metadata that fixes the indicator columns, so it is
-    brought to the driver; its size is checked (``limit`` per column).
+    The vocabulary becomes column names, so the driver holds it and nothing else.
     """
     long = unpivot(df, cols, key=None, cast="string").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name").agg(F.count_distinct("value").alias("n")).collect()
-    for row in counts:
-        if row["n"] > limit:
-            raise ValueError(f"{row['column_name']} has {row['n']} codes, more than {limit}; use the long form")
     rows = long.distinct().collect()
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickmetry.operators import cleaning
-from clickmetry.runtime import JANUARY_2026, Period
+from clickmetry.runtime import JANUARY_2026, Period, scratch_path
 from clickmetry.sources import tables
 
 PERIOD: Period = JANUARY_2026
 
 
-def publish(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column to ``digits`` decimals for published reports.
-
-    Spark and other engines sum doubles in different orders; rounding makes
-    published values comparable across engines and runs.
-    """
-    cols = [F.round(F.col(f.name), digits).alias(f.name) if isinstance(f.dataType, T.DoubleType)
-            else F.col(f.name) for f in df.schema.fields]
-    return df.select(*cols)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a new folder under the shared checkpoint folder, and read it from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clicks(spark: SparkSession, tables_dir: str, period: Period = PERIOD, paths: bool = True) -> DataFrame:

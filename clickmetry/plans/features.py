@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmetry.operators import behavior, cleaning
-from clickmetry.plans.common import PERIOD, clicks, profile_users, publish
+from clickmetry.plans.common import PERIOD, clicks, profile_users, stored
 from clickmetry.sources import tables
 
 
 def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of activity, regularity and recency features per user who clicked in the period."""
-    return publish(behavior.behavior_features(clicks(spark, tables_dir), PERIOD))
+    return stored(behavior.behavior_features(clicks(spark, tables_dir), PERIOD), "behavior-features")
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +21,11 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_click_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.daily_click_stats(clicks(spark, tables_dir, paths=False), PERIOD))
+    return behavior.daily_click_stats(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def calendar_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.calendar_shares(clicks(spark, tables_dir, paths=False), PERIOD))
+    return behavior.calendar_shares(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,15 +37,15 @@ def distinct_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.active_day_stats(clicks(spark, tables_dir, paths=False), PERIOD))
+    return behavior.active_day_stats(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def day_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.day_gap_stats(clicks(spark, tables_dir, paths=False), PERIOD))
+    return behavior.day_gap_stats(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def click_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.click_gap_stats(clicks(spark, tables_dir), PERIOD))
+    return behavior.click_gap_stats(clicks(spark, tables_dir), PERIOD)
 
 
 def clicks_with_user_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,15 +57,15 @@ def interval_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hour_bucket_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.hour_bucket_shares(clicks(spark, tables_dir, paths=False)))
+    return behavior.hour_bucket_shares(clicks(spark, tables_dir, paths=False))
 
 
 def distinct_module_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.distinct_module_daily_stats(clicks(spark, tables_dir)))
+    return behavior.distinct_module_daily_stats(clicks(spark, tables_dir))
 
 
 def module_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.module_shares(clicks(spark, tables_dir)))
+    return behavior.module_shares(clicks(spark, tables_dir))
 
 
 def path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +73,11 @@ def path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.hourly_count_stats(clicks(spark, tables_dir, paths=False)))
+    return behavior.hourly_count_stats(clicks(spark, tables_dir, paths=False))
 
 
 def module_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.module_daily_stats(clicks(spark, tables_dir)))
+    return behavior.module_daily_stats(clicks(spark, tables_dir))
 
 
 def activity_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def activity_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.longest_streak(clicks(spark, tables_dir, paths=False)))
+    return behavior.longest_streak(clicks(spark, tables_dir, paths=False))
 
 
 def top_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def module_path_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clicking user, visit-level activity: sessions split at pauses over 30 minutes."""
-    return publish(behavior.session_stats(clicks(spark, tables_dir, paths=False)))
+    return behavior.session_stats(clicks(spark, tables_dir, paths=False))
 
 
 def module_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def module_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def touch_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clicking user, clicks and share of clicks by touch type, in long form."""
-    return publish(behavior.touch_type_shares(clicks(spark, tables_dir, paths=False)))
+    return behavior.touch_type_shares(clicks(spark, tables_dir, paths=False))
 
 
 def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,13 +120,14 @@ def recency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.log_click_counts(clicks(spark, tables_dir)))
+    return behavior.log_click_counts(clicks(spark, tables_dir))
 
 
 def clean_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean click log: every readable row with path levels, day number and calendar flags."""
-    clean, _ = cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)
-    return clean
+    """Write the clean click log (readable rows with path levels, day number and calendar flags) and its quarantine."""
+    clean, rejected = cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)
+    stored(rejected, "click-log-quarantine")
+    return stored(clean, "clean-click-log")
 
 
 def click_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,24 +135,20 @@ def click_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: clicks in each week of the month and the slope of weekly clicks."""
-    return publish(behavior.weekly_activity(clicks(spark, tables_dir, paths=False)))
+    """Per user: clicks in each week of the month and the slope of their daily mean."""
+    return behavior.weekly_activity(clicks(spark, tables_dir, paths=False), PERIOD)
 
 
 def wide_module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clicking user, one zero-filled click count per level-1 module.
 
-    The module vocabulary is fitted on the clicks of labelled users, so the
-    training and test feature tables get the same ``l1_<code>`` columns;
-    modules only test users clicked are left out. The vocabulary size is
-    checked before it becomes columns.
+    Every module that anyone clicked has a column ``l1_<code>``, so the training
+    and test feature tables have the same columns.
     """
     from clickmetry.operators import profile
-    from clickmetry.plans.common import labels
 
     counts = behavior.module_counts(clicks(spark, tables_dir))
-    fitted = counts.join(labels(spark, tables_dir), "usrid", "left_semi").select(F.col("l1").alias("code"))
-    vocab = profile.fit_vocabulary(fitted, ["code"])["code"]
+    vocab = profile.fit_vocabulary(counts.select(F.col("l1").alias("code")), ["code"])["code"]
     names = [n.replace("code_", "l1_", 1) for n in profile.indicator_names("code", vocab)]
     aggs = [F.coalesce(F.sum(F.when(F.col("l1") == v, F.col("clicks"))), F.lit(0).cast("long")).alias(n)
             for v, n in zip(vocab, names)]

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmetry.operators import behavior, datasets, profile, selection
-from clickmetry.plans.common import PERIOD, clicks, labels, profiles, publish
+from clickmetry.plans.common import PERIOD, clicks, labels, profiles, stored
 from clickmetry.sources import tables
 from clickmetry.sources.tables import CATEGORY_PROFILE_COLUMNS, NUMERIC_PROFILE_COLUMNS, PROFILE_COLUMNS
 
 # Profile columns the rank-fused input leaves out: the category codes and the
 # measures already represented by their ranks.
 FUSE_DROPPED = ["v2", "v3", "v4", "v5", "v6"]
-CROSS_WIDTH = 8
 
 
 def behavior_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(behavior.behavior_features(clicks(spark, tables_dir), PERIOD))
+    return behavior.behavior_features(clicks(spark, tables_dir), PERIOD)
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every profiled user with profile columns, behaviour features (NULL without clicks) and label."""
+    out = _model_input(spark, tables_dir)
+    stored(out.where("flag IS NOT NULL"), "training-input")
+    stored(out.where("flag IS NULL"), "test-input")
+    return out
+
+
+def _model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = datasets.model_input(profiles(spark, tables_dir), behavior_table(spark, tables_dir),
                                labels(spark, tables_dir))
     return out.select("usrid", *PROFILE_COLUMNS, *behavior.BEHAVIOR_COLUMNS[1:], "flag")
@@ -29,7 +35,7 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of NULLs of every model input column among train rows and among test rows."""
-    inputs = model_input(spark, tables_dir)
+    inputs = _model_input(spark, tables_dir)
     cols = [c for c in inputs.columns if c not in ("usrid", "flag")]
     train = F.col("flag").isNotNull()
     aggs = []
@@ -40,20 +46,16 @@ def feature_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                            F.col(f"{c}__train").alias("train_null_share"),
                                            F.col(f"{c}__test").alias("test_null_share")) for c in cols]))
-    return publish(wide.select(stacked.alias("r")).select("r.*"))
+    return wide.select(stacked.alias("r")).select("r.*")
 
 
 def one_hot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile measures with v2, v4 and v5 expanded into 0/1 indicator columns.
 
-    The vocabulary is fitted on the training users (profiled and labelled) and
-    applied to every profiled user, so train and test get the same columns;
-    codes seen only among test users give zeros.
+    Every code of any profiled user has a column, so train and test get the same columns.
     """
     prof = profiles(spark, tables_dir)
-    vocab = profile.fit_vocabulary(prof.join(labels(spark, tables_dir), "usrid", "left_semi"),
-                                   CATEGORY_PROFILE_COLUMNS)
-    return profile.one_hot(prof, vocab)
+    return profile.one_hot(prof, profile.fit_vocabulary(prof, CATEGORY_PROFILE_COLUMNS))
 
 
 def _ranks_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,16 +73,39 @@ def fuse_rank_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rank-fused profile input joined to behaviour features and labels."""
-    fused = fuse_rank_input(spark, tables_dir)
-    return fused.join(behavior_table(spark, tables_dir), "usrid", "left").join(labels(spark, tables_dir), "usrid",
-                                                                                "left")
+    """The rank-fused profile input joined to behaviour features."""
+    return fuse_rank_input(spark, tables_dir).join(behavior_table(spark, tables_dir), "usrid", "left")
 
 
 def profile_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairwise sum, difference, product and ratio of the profile measures most
-    correlated with the label (the top 8 by absolute Pearson correlation)."""
-    prof = profiles(spark, tables_dir)
-    corr = profile.correlations(prof.join(labels(spark, tables_dir), "usrid"))
-    top = [r["column_name"] for r in corr.where(F.col("rank") <= CROSS_WIDTH).orderBy("rank").collect()]
-    return publish(profile.crosses(prof, top))
+    """Sum, difference, product and ratio of every pair of numeric profile measures."""
+    return profile.crosses(profiles(spark, tables_dir), NUMERIC_PROFILE_COLUMNS)
+
+
+def selected_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model input cut to the 30 most important features, in long form: ``usrid, feature_name, value, flag``.
+
+    A feature is a numeric column of the model input, an indicator ``<column>_<code>`` of a profile
+    category, or ``l1_<module>``, the user's clicks on a module. Names that are none of these are left out.
+    The wide training and test tables, which have the same features, are written first.
+    """
+    names = selection.feature_names(selection.keep_top_features(tables.read_feature_scores(spark, tables_dir), 30))
+    users = _model_input(spark, tables_dir)
+    modules = [n for n in names if n.startswith("l1_")]
+    code = {n: n.removeprefix("l1_") for n in modules}
+    clicked = behavior.module_counts(clicks(spark, tables_dir)).groupBy("usrid").agg(
+        F.lit(1).alias("_clicked"), *[F.sum(F.when(F.col("l1") == code[n], F.col("clicks")).otherwise(0)).alias(f"_{n}") for n in modules])
+    active = clicks(spark, tables_dir, paths=False).select("usrid", F.lit(0).alias("_zero")).distinct()
+    columns = {}
+    for name in names:
+        column, _, value = name.partition("_")
+        if name in users.columns and name not in ("usrid", "flag", *CATEGORY_PROFILE_COLUMNS):
+            columns[name] = F.col(f"`{name}`")
+        elif column in CATEGORY_PROFILE_COLUMNS and value:
+            columns[name] = F.coalesce((F.col(column) == value).cast("int"), F.lit(0))
+        elif name in modules:
+            columns[name] = F.coalesce(f"_{name}", "_zero")
+    wide = (users.join(active, "usrid", "left").join(clicked, "usrid", "left")
+            .select("usrid", "flag", *[c.cast("double").alias(n) for n, c in columns.items()]))
+    parts = [stored(wide.where(f"flag IS {kind}"), name) for kind, name in (("NOT NULL", "selected-training-input"), ("NULL", "selected-test-input"))]
+    return parts[0].union(parts[1]).unpivot(["usrid", "flag"], list(columns), "feature_name", "value").select("usrid", "feature_name", "value", "flag")

@@ -20,7 +20,7 @@ from clickmetry.operators import datasets, model as M
 from clickmetry.operators.metrics import roc_auc
 from clickmetry.plans import features, inputs
 from clickmetry.plans.common import clicks
-from clickmetry.runtime import new_run_folder, scratch_path
+from clickmetry.runtime import checkpoint_root, new_run_folder, scratch_path
 from clickmetry.sources import text
 
 CATEGORIES = ["v2", "v4", "v5"]
@@ -66,6 +66,7 @@ def labelled_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = _session_key(spark, tables_dir)
     with _lock:
         if key not in _inputs:
+            checkpoint_root(spark)
             df = inputs.model_input(spark, tables_dir)
             _inputs[key] = df.checkpoint(eager=True)
         return _inputs[key]
@@ -211,7 +212,7 @@ def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
         M.score(run.model, spark.read.parquet(rows_path)).withColumnRenamed("rst", "rst_before"), f"{path}/before")
     M.save_model(run.model, f"{path}/model")
     other = spark.newSession()
-    reloaded = M.load_model(f"{path}/model")
+    reloaded = M.load_model(f"{path}/model", other)
     after_path = text.write_table(
         M.score(reloaded, other.read.parquet(rows_path)).withColumnRenamed("rst", "rst_after"), f"{path}/after")
     return spark.read.parquet(before_path).join(spark.read.parquet(after_path), "usrid")
@@ -282,9 +283,8 @@ def score_users_with(spark: SparkSession, tables_dir: str, model_path: str, out_
 def holdout_model_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive rate by decile of the trained holdout model's validation scores."""
     from clickmetry.operators import metrics
-    from clickmetry.plans.common import publish
 
-    return publish(metrics.lift_table(run_holdout(spark, tables_dir).valid_scores, 10))
+    return metrics.lift_table(run_holdout(spark, tables_dir).valid_scores, 10)
 
 
 def blended_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def blended_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     model with the delivered ones beat each alone?
     """
     from clickmetry.operators import metrics
-    from clickmetry.plans.common import current_scores, publish
+    from clickmetry.plans.common import current_scores
 
     valid = run_holdout(spark, tables_dir).valid_scores
-    return publish(metrics.blend_comparison(valid, current_scores(spark, tables_dir)))
+    return metrics.blend_comparison(valid, current_scores(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmetry.operators import behavior, cleaning, datasets, metrics, profile, selection
 from clickmetry.plans.common import (PERIOD, clicks, current_scores, labels, profile_users, profiles,
-                                     publish, training_users)
+                                     stored, training_users)
 from clickmetry.sources import tables
 from clickmetry.sources.tables import PROFILE_COLUMNS
 
@@ -16,12 +16,15 @@ from clickmetry.sources.tables import PROFILE_COLUMNS
 
 def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed profile table, one row per user; users whose rows disagree are quarantined."""
-    return cleaning.ingest_profiles(tables.read_user_profile(spark, tables_dir)).select("usrid", *PROFILE_COLUMNS)
+    raw = tables.read_user_profile(spark, tables_dir)
+    stored(cleaning.profile_quarantine(raw), "profile-quarantine")
+    return stored(cleaning.ingest_profiles(raw).select("usrid", *PROFILE_COLUMNS), "profiles")
 
 
 def ingest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 flag per user; users labelled both ways are quarantined."""
-    return labels(spark, tables_dir)
+    stored(cleaning.label_quarantine(tables.read_user_flag(spark, tables_dir)), "label-quarantine")
+    return stored(labels(spark, tables_dir), "labels")
 
 
 def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +52,9 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = profile_users(spark, tables_dir)
     parts = []
     for name in ("click_log", "user_flag", "model_scores"):
-        keys = tables.read_table(spark, tables_dir, name).select("usrid")
+        keys = tables.read_table(spark, tables_dir, name).groupBy("usrid").agg(F.count(F.lit(1)).alias("rows"))
         orphans = keys.join(users, "usrid", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("usrid").alias("orphan_users"))
+        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows"), F.count("usrid").alias("orphan_users"))
                      .select(F.lit(name).alias("source"), "orphan_rows", "orphan_users"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -62,7 +64,7 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive rate of the training users per code of v2, v4 and v5."""
     users = profiles(spark, tables_dir).join(labels(spark, tables_dir), "usrid")
-    return publish(profile.label_rates(users))
+    return profile.label_rates(users)
 
 
 def recency_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,18 +72,18 @@ def recency_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = behavior.recency(clicks(spark, tables_dir, paths=False), PERIOD)
     users = training_users(spark, tables_dir).join(rec, "usrid", "left")
     b = F.coalesce(behavior.recency_bin("recency_days"), F.lit(0)).cast("int")
-    return publish(users.withColumn("bin", b).groupBy("bin").agg(
+    return users.withColumn("bin", b).groupBy("bin").agg(
         F.count(F.lit(1)).alias("users"), F.count_if(F.col("flag") == 1).alias("positives"),
-        (F.count_if(F.col("flag") == 1) / F.count(F.lit(1))).alias("positive_rate")))
+        (F.count_if(F.col("flag") == 1) / F.count(F.lit(1))).alias("positive_rate"))
 
 
 def module_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level-1 module: labelled users who clicked it and their positive share."""
     pairs = clicks(spark, tables_dir).where(F.col("l1").isNotNull()).select("usrid", "l1").distinct()
     joined = pairs.join(labels(spark, tables_dir), "usrid")
-    return publish(joined.groupBy("l1").agg(
+    return joined.groupBy("l1").agg(
         F.count(F.lit(1)).alias("users"), F.count_if(F.col("flag") == 1).alias("positives"),
-        (F.count_if(F.col("flag") == 1) / F.count(F.lit(1))).alias("positive_rate")))
+        (F.count_if(F.col("flag") == 1) / F.count(F.lit(1))).alias("positive_rate"))
 
 
 def active_users_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(datasets.class_weights(training_users(spark, tables_dir)))
+    return datasets.class_weights(training_users(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- delivered scores
@@ -113,33 +115,33 @@ def _scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of each delivered model's latest scores against the labels."""
-    return publish(metrics.roc_auc(_scored_pairs(spark, tables_dir), ["model"]))
+    return metrics.roc_auc(_scored_pairs(spark, tables_dir), ["model"])
 
 
 def score_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(metrics.rmse(_scored_pairs(spark, tables_dir), ["model"]))
+    return metrics.rmse(_scored_pairs(spark, tables_dir), ["model"])
 
 
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(metrics.calibration_bands(_scored_pairs(spark, tables_dir), ["model"]))
+    return metrics.calibration_bands(_scored_pairs(spark, tables_dir), ["model"])
 
 
 def blend_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-weight mean of each user's latest delivered scores."""
-    return publish(metrics.blend_scores(current_scores(spark, tables_dir)))
+    return metrics.blend_scores(current_scores(spark, tables_dir))
 
 
 def score_lift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     blended = metrics.blend_scores(current_scores(spark, tables_dir))
     scored = blended.join(labels(spark, tables_dir), "usrid")
-    return publish(metrics.lift_table(scored, 10))
+    return metrics.lift_table(scored, 10)
 
 
 def auc_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of each delivered model within each value of the profile category v2."""
     seg = profiles(spark, tables_dir).select("usrid", "v2")
     pairs = _scored_pairs(spark, tables_dir).join(seg, "usrid", "left")
-    return publish(metrics.roc_auc(pairs, ["model", "v2"]).select("model", "v2", "users", "auc"))
+    return metrics.roc_auc(pairs, ["model", "v2"]).select("model", "v2", "users", "auc")
 
 
 # ---------------------------------------------------------------- log reports
@@ -147,17 +149,17 @@ def auc_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day: clicks, clicks that arrived more than 24 hours late, and their share."""
     late = F.col("recv_ts") > F.col("ts") + F.expr("INTERVAL 24 HOURS")
-    return publish(clicks(spark, tables_dir, paths=False).groupBy(F.to_date("ts").alias("day")).agg(
+    return clicks(spark, tables_dir, paths=False).groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_if(late).alias("late_clicks"),
-        (F.count_if(late) / F.count(F.lit(1))).alias("late_share")))
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"))
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and distinct active users per calendar day."""
     out = clicks(spark, tables_dir, paths=False).groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("usrid").alias("users"))
-    return publish(out.select("day", "clicks", "users", (F.col("clicks") / F.col("users")).alias("clicks_per_user"),
-                              (F.weekday("day") >= 5).alias("is_weekend")))
+    return out.select("day", "clicks", "users", (F.col("clicks") / F.col("users")).alias("clicks_per_user"),
+                              (F.weekday("day") >= 5).alias("is_weekend"))
 
 
 def top_active_users(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -196,7 +198,7 @@ def approx_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- profile descriptions
 
 def describe_profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(profile.describe_numeric(tables.read_user_profile(spark, tables_dir)))
+    return profile.describe_numeric(tables.read_user_profile(spark, tables_dir))
 
 
 def describe_profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,17 +219,17 @@ def train_test_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = (profiles(spark, tables_dir).join(labels(spark, tables_dir), "usrid", "left")
              .join(flagged, "usrid", "left"))
     group = F.when(F.col("flag").isNotNull(), "train").when(F.col("_any").isNull(), "test")
-    return publish(profile.group_shift(users.withColumn("_grp", group), "_grp"))
+    return profile.group_shift(users.withColumn("_grp", group), "_grp")
 
 
 def profile_rank_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each numeric measure replaced by its ascending rank among all users (ties share the highest)."""
-    return profile.rank_features(profiles(spark, tables_dir), prefix="r")
+    return stored(profile.rank_features(profiles(spark, tables_dir), prefix="r"), "profile-ranks")
 
 
 def top_correlated_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = profiles(spark, tables_dir).join(labels(spark, tables_dir), "usrid")
-    return publish(profile.correlations(users))
+    return profile.correlations(users)
 
 
 # ---------------------------------------------------------------- importance list

@@ -611,9 +611,9 @@ w AS (SELECT usrid,
         count(*) FILTER (WHERE day BETWEEN 22 AND 28) AS week4_clicks,
         count(*) FILTER (WHERE day BETWEEN 29 AND 35) AS week5_clicks
       FROM clicks GROUP BY usrid),
-l AS (SELECT usrid, 1 AS x, week1_clicks AS y FROM w UNION ALL SELECT usrid, 2, week2_clicks FROM w UNION ALL
-      SELECT usrid, 3, week3_clicks FROM w UNION ALL SELECT usrid, 4, week4_clicks FROM w UNION ALL
-      SELECT usrid, 5, week5_clicks FROM w),
+l AS (SELECT usrid, 1 AS x, week1_clicks / 7.0 AS y FROM w UNION ALL SELECT usrid, 2, week2_clicks / 7.0 FROM w UNION ALL
+      SELECT usrid, 3, week3_clicks / 7.0 FROM w UNION ALL SELECT usrid, 4, week4_clicks / 7.0 FROM w UNION ALL
+      SELECT usrid, 5, week5_clicks / 3.0 FROM w),
 s AS (SELECT usrid, regr_slope(y, x) AS slope FROM l GROUP BY usrid)
 SELECT w.*, round(s.slope, 6) AS weekly_slope FROM w JOIN s USING (usrid)
 """

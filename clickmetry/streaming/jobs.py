@@ -24,6 +24,7 @@ checkpoint folder, so a stop and restart resumes exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +64,8 @@ def current_rows(spark: SparkSession, changes: str, keys: list[str], schema=None
     (and, within a replayed batch, the latest computation)."""
     try:
         log = spark.read.parquet(changes)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":  # nothing has arrived yet
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c not in ("batch_id", "computed_at")]

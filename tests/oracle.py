@@ -39,10 +39,10 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, tol: float = 2e-6):
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), f"rows: spark {len(got)} vs sql {len(expected)}"
-    got_sorted = sorted(([_norm(v) for v in r] for r in got), key=_key)
-    exp_sorted = sorted(([_norm(v) for v in r] for r in expected), key=_key)
+    got_sorted, exp_sorted = (sorted(rows, key=lambda r: _key([_norm(v) for v in r])) for rows in (got, expected))
     for g, e in zip(got_sorted, exp_sorted):
         for a, b in zip(g, e):
+            a, b = (v.item() if hasattr(v, "item") else v for v in (a, b))
             if isinstance(a, float) or isinstance(b, float):
                 assert a is not None and b is not None, (g, e)
                 assert abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b))), (g, e)

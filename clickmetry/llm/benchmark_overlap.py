@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmetry.llm.words import MARKS, blocks, mix, shingles, word_hashes
-from clickmetry.runtime import checkpoint_root
+from clickmetry.runtime import checkpoint_root, scratch_path
 
 SEED_WORDS = 5
 CELLS = 1 << 20  # of the table of seeds that every task holds, whatever the benchmark's size
@@ -128,6 +128,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
 
 def drop_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """``docs`` without the documents that cover so large a share of any benchmark item."""
-    leaks = benchmark_overlap(docs, benchmark, coverage).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    folder = scratch_path(docs.sparkSession, "leaks")  # as a table its size is known, and a small one is sent to the documents
+    (benchmark_overlap(docs, benchmark, coverage).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+     .write.parquet(folder))
+    leaks = docs.sparkSession.read.schema("id long, hash long").parquet(folder)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
     return rows.join(leaks, rows["doc_id"].eqNullSafe(leaks["id"]) & (rows["text_hash"] == leaks["hash"]), "left_anti").select("row.*")

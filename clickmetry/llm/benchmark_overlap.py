@@ -20,7 +20,8 @@ from clickmetry.llm.words import MARKS, blocks, mix, shingles, word_hashes
 from clickmetry.runtime import checkpoint_root, scratch_path
 
 SEED_WORDS = 5
-CELLS = 1 << 20  # of the table of seeds that every task holds, whatever the benchmark's size
+CELL_BITS, PROBES = 20, 3  # Bloom filter of the seeds that every task holds: a table for each probe, whatever the benchmark's size
+CELLS = 1 << CELL_BITS
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -77,12 +78,13 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _holding(cells: np.ndarray):
-    """Arrow function: the texts with a seed in ``cells``, and those seeds."""
+    """Arrow function: the texts with a seed that each table of ``cells`` marks, and those seeds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch["text"]):
                 seeds, owner = shingles(*word_hashes(texts, True, MARKS), SEED_WORDS)
-                hit = cells[seeds & np.uint64(CELLS - 1)]
+                hit = np.logical_and.reduce([table[seeds >> np.uint64(CELL_BITS * probe) & np.uint64(CELLS - 1)]
+                                             for probe, table in enumerate(cells)])
                 seeds, owner = seeds[hit].view(np.int64), owner[hit]
                 rows = np.unique(owner)
                 found = [np.unique(seeds[a:b]) for a, b in zip(np.searchsorted(owner, rows), np.searchsorted(owner, rows, "right"))]
@@ -112,8 +114,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     """
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string")).where("text IS NOT NULL").distinct()
     seeds = items.mapInArrow(_seeds, f"item {items.schema['item'].dataType.simpleString()}, seed long").distinct()
-    cells = np.zeros(CELLS, bool)
-    cells[[row.cell for row in seeds.select(F.col("seed").bitwiseAND(CELLS - 1).alias("cell")).distinct().toLocalIterator()]] = True
+    marked = F.array(*[F.shiftrightunsigned("seed", CELL_BITS * probe).bitwiseAND(CELLS - 1) + probe * CELLS for probe in range(PROBES)])
+    cells = np.zeros(PROBES * CELLS, bool)
+    cells[seeds.select(F.explode(marked).alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True  # at most PROBES * CELLS rows
+    cells = cells.reshape(PROBES, CELLS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).where("text IS NOT NULL")
     checkpoint_root(docs.sparkSession)
     holding = (texts.mapInArrow(_holding(cells), "doc_id long, text string, text_hash long, seeds array<long>")

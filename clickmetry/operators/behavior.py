@@ -41,11 +41,8 @@ def daily_counts(clicks: DataFrame) -> DataFrame:
 
 
 def click_seconds(clicks: DataFrame) -> DataFrame:
-    """One row per user and whole second: clicks ``k`` and clicks with a level-1 module ``e``."""
-    return clicks.groupBy("usrid", "sec").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.count("l1").alias("e"),
-    )
+    """One row per user and whole second with its clicks ``k``."""
+    return clicks.groupBy("usrid", "sec").agg(F.count(F.lit(1)).alias("k"))
 
 
 def _sec_day(period: Period) -> Column:
@@ -85,47 +82,54 @@ def day_level_stats(daily: DataFrame, period: Period) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- second level
+# ---------------------------------------------------------------- click gaps
 
-def second_level_stats(per_sec: DataFrame, period: Period) -> DataFrame:
-    """Click totals, calendar shares and gaps between consecutive clicks from
-    ``click_seconds`` rows.
+def active_days(groups: DataFrame, period: Period, *more: Column) -> DataFrame:
+    """One row per user and active day: its clicks, first and last second, and the gaps between its clicks.
 
-    Gaps: clicks within one second give gaps of 0 (``k - 1`` per second), and
-    consecutive seconds give their difference. The sample deviation is
-    computed around the user's mean gap ``(last - first) / (n - 1)``, which one
-    whole-partition window supplies, so no cancellation-prone sum of squares
-    is needed.
+    ``groups`` has ``usrid``, ``sec`` and a click count ``k``; clicks of one row
+    or one second are 0 apart. ``more`` are further aggregates of the day. The
+    windows hold one day of a user, so a very active user is spread over as
+    many tasks as the period has days. Squared deviations are taken around the
+    day's own mean gap, which avoids a cancellation-prone sum of squares.
     """
-    ordered = Window.partitionBy("usrid").orderBy("sec")
+    day = Window.partitionBy("usrid", "day")
+    whole = day.rowsBetween(*_WHOLE)
+    mean = F.try_divide((F.max("sec").over(whole) - F.min("sec").over(whole)).cast("double"), F.sum("k").over(whole) - 1)
+    rows = (groups.withColumn("day", _sec_day(period))
+            .withColumn("_d", F.lead("sec").over(day.orderBy("sec")) - F.col("sec"))
+            .withColumn("_mean", F.coalesce(mean, F.lit(0.0))))
+    n, mean = F.sum("k"), F.max("_mean")
+    return rows.groupBy("usrid", "day").agg(
+        n.alias("clicks"), F.min("sec").alias("first"), F.max("sec").alias("last"),
+        F.when(F.max("k") > 1, F.lit(0).cast("long")).otherwise(F.min("_d")).alias("gap_min"),
+        F.max("_d").alias("gap_max"), mean.alias("gap_mean"),
+        (F.coalesce(F.sum(F.pow(F.col("_d") - F.col("_mean"), 2)), F.lit(0.0))
+         + (n - F.count(F.lit(1))) * mean * mean).alias("gap_squares"),
+        *more)
+
+
+def _with_pauses(days: DataFrame) -> DataFrame:
+    """Add to ``active_days`` rows the pause before the next active day, in seconds, and the user's mean gap."""
+    ordered = Window.partitionBy("usrid").orderBy("day")  # a row per day of the period
     whole = ordered.rowsBetween(*_WHOLE)
-    rows = (per_sec
-            .withColumn("_day", _sec_day(period))
-            .withColumn("_date", C.seconds_to_date("sec"))
-            .withColumn("_d", F.lead("sec").over(ordered) - F.col("sec"))
-            .withColumn("_n", F.sum("k").over(whole))
-            .withColumn("_mu", F.try_divide((F.max("sec").over(whole) - F.min("sec").over(whole)).cast("double"),
-                                            F.sum("k").over(whole) - 1)))
-    n = F.sum("k")
-    dev = F.sum(F.pow(F.col("_d") - F.col("_mu"), 2))
-    zeros = n - F.count(F.lit(1))
-    mu = F.max("_mu")
-    weekend = (F.weekday("_date") >= 5).cast("int")
-    wednesday = (F.weekday("_date") == 2).cast("int")
-    recent = (F.datediff(F.lit(period.end_text).cast("date"), F.col("_date")) <= 2).cast("int")
-    return rows.groupBy("usrid").agg(
-        n.alias("clicks"),
-        F.sum("e").alias("event_count"),
-        (F.sum(F.col("k") * weekend) / n).alias("weekend_share"),
-        (F.sum(F.col("k") * wednesday) / n).alias("wednesday_share"),
-        (F.sum(F.col("k") * recent) / n).alias("recent_share"),
+    return (days.withColumn("_pause", F.lead("first").over(ordered) - F.col("last"))
+            .withColumn("_mu", F.try_divide((F.max("last").over(whole) - F.min("first").over(whole)).cast("double"),
+                                            F.sum("clicks").over(whole) - 1)))
+
+
+def _gap_columns() -> list[Column]:
+    """Aggregates of ``_with_pauses`` rows by user: mean, sample deviation, minimum and maximum click gap."""
+    n, mu = F.sum("clicks"), F.max("_mu")
+    squares = F.sum(F.col("gap_squares") + (F.col("clicks") - 1) * F.pow(F.col("gap_mean") - F.col("_mu"), 2)
+                    + F.coalesce(F.pow(F.col("_pause") - F.col("_mu"), 2), F.lit(0.0)))
+    return [
         F.when(n >= 2, mu).alias("sec_gap_mean"),
-        F.when(n >= 3, F.sqrt(F.try_divide(F.coalesce(dev, F.lit(0.0)) + zeros * mu * mu, n - 2)))
-        .alias("sec_gap_std"),
-        F.when(n >= 2, F.when(F.max("k") > 1, F.lit(0).cast("long")).otherwise(F.min("_d")))
-        .alias("sec_gap_min"),
-        F.when(n >= 2, F.coalesce(F.max("_d"), F.lit(0).cast("long"))).alias("sec_gap_max"),
-    )
+        F.when(n >= 3, F.sqrt(F.try_divide(squares, n - 2))).alias("sec_gap_std"),
+        F.least(F.min("gap_min"), F.min("_pause")).alias("sec_gap_min"),
+        F.when(n >= 2, F.coalesce(F.greatest(F.max("gap_max"), F.max("_pause")), F.lit(0).cast("long")))
+        .alias("sec_gap_max"),
+    ]
 
 
 def click_groups(clicks: DataFrame) -> DataFrame:
@@ -141,78 +145,48 @@ def click_groups(clicks: DataFrame) -> DataFrame:
 def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
     """The behaviour feature table: one row per user with at least one click.
 
-    Plan: one scan; clicks are partially aggregated to (user, second, codes)
-    and shuffled on that key, then shuffled once more on the user and sorted
-    by (user, day, second). A single window pass over that order yields
-
-    * the gap to the next click (click gap statistics; rows within one second
-      are 0 apart),
-    * the last row of each active day, which carries the day's click count and
-      the gap to the next active day (daily statistics, day gaps, recency,
-      spacing),
-
-    and one aggregation by user produces every column. Distinct modules are
-    counted from first-occurrence flags of windows keyed by (user, code): the
-    rows are already partitioned by user, so those windows only re-sort inside
-    the stage and add no shuffle.
+    Plan: one scan and no join. Clicks are aggregated to (user, second, codes),
+    then each user's day is reduced to one row in a task of its own, and only
+    these rows, at most one per day of the period, meet by user. A day's row
+    carries the sets of its module codes, which are as many as the site has modules.
     """
-    rows = click_groups(clicks).withColumn("_day", _sec_day(period))
-    ordered = Window.partitionBy("usrid").orderBy("_day", "sec")
-    whole = ordered.rowsBetween(*_WHOLE)
-    day = Window.partitionBy("usrid", "_day").orderBy("sec").rowsBetween(*_WHOLE)
-    rows = (rows
-            .withColumn("_date", C.seconds_to_date("sec"))
-            .withColumn("_d", F.lead("sec").over(ordered) - F.col("sec"))
-            .withColumn("_next_day", F.lead("_day").over(ordered))
-            .withColumn("_mu", F.try_divide((F.max("sec").over(whole) - F.min("sec").over(whole)).cast("double"),
-                                            F.sum("k").over(whole) - 1))
-            .withColumn("_day_k", F.sum("k").over(day))
-            .withColumn("_last", F.col("_next_day").isNull() | (F.col("_next_day") != F.col("_day")))
-            .withColumn("_first_l1", F.row_number().over(Window.partitionBy("usrid", "l1").orderBy("sec")) == 1)
-            .withColumn("_first_l2", F.row_number().over(Window.partitionBy("usrid", "l2").orderBy("sec")) == 1))
-
-    last = F.col("_last")
-
-    def on_last(c: str | Column) -> Column:
-        return F.when(last, C.col_of(c))
-
-    n = F.sum("k")
-    n_days = F.count_if(last)
-    hi, lo = F.max("_day"), F.min("_day")
-    mu = F.max("_mu")
-    dev = F.coalesce(F.sum(F.pow(F.col("_d") - F.col("_mu"), 2)), F.lit(0.0))
-    zeros = n - F.count(F.lit(1))
-    weekend = (F.weekday("_date") >= 5).cast("int")
-    wednesday = (F.weekday("_date") == 2).cast("int")
-    recent = (F.datediff(F.lit(period.end_text).cast("date"), F.col("_date")) <= 2).cast("int")
-    day_gap = on_last(F.col("_next_day") - F.col("_day"))
+    days = active_days(click_groups(clicks), period,
+                       F.sum(F.when(F.col("l1").isNotNull(), F.col("k")).otherwise(0)).alias("events"),
+                       F.collect_set("l1").alias("l1s"), F.collect_set("l2").alias("l2s"))
+    date = C.seconds_to_date("first")
+    rows = (_with_pauses(days)
+            .withColumn("_day_gap", F.lead("day").over(Window.partitionBy("usrid").orderBy("day")) - F.col("day"))
+            .withColumn("_weekend", (F.weekday(date) >= 5).cast("int"))
+            .withColumn("_wednesday", (F.weekday(date) == 2).cast("int"))
+            .withColumn("_recent", (F.datediff(F.lit(period.end_text).cast("date"), date) <= 2).cast("int")))
+    n, n_days = F.sum("clicks"), F.count(F.lit(1))
+    hi, lo = F.max("day"), F.min("day")
+
+    def distinct(sets: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("long")
 
     return rows.groupBy("usrid").agg(
-        F.sum(F.when(F.col("l1").isNotNull(), F.col("k")).otherwise(0)).alias("event_count"),
-        F.count_if(F.col("_first_l1") & F.col("l1").isNotNull()).alias("l1_distinct"),
-        F.count_if(F.col("_first_l2") & F.col("l2").isNotNull()).alias("l2_distinct"),
-        F.avg(on_last("_day")).alias("active_day_mean"),
-        F.stddev_samp(on_last("_day")).alias("active_day_std"),
+        F.sum("events").alias("event_count"),
+        distinct("l1s").alias("l1_distinct"),
+        distinct("l2s").alias("l2_distinct"),
+        F.avg("day").alias("active_day_mean"),
+        F.stddev_samp("day").alias("active_day_std"),
         (F.lit(period.anchor_day) - hi).cast("int").alias("recency_days"),
-        F.min(on_last("_day_k")).alias("daily_min"),
-        F.avg(on_last("_day_k")).alias("daily_mean"),
-        F.max(on_last("_day_k")).alias("daily_max"),
-        F.median(on_last("_day_k")).alias("daily_median"),
-        F.coalesce(F.stddev_samp(on_last("_day_k")), F.lit(0.0)).alias("daily_std"),
-        (F.sum(F.col("k") * weekend) / n).alias("weekend_share"),
-        (F.sum(F.col("k") * wednesday) / n).alias("wednesday_share"),
-        (F.sum(F.col("k") * recent) / n).alias("recent_share"),
+        F.min("clicks").alias("daily_min"),
+        F.avg("clicks").alias("daily_mean"),
+        F.max("clicks").alias("daily_max"),
+        F.median("clicks").alias("daily_median"),
+        F.coalesce(F.stddev_samp("clicks"), F.lit(0.0)).alias("daily_std"),
+        (F.sum(F.col("clicks") * F.col("_weekend")) / n).alias("weekend_share"),
+        (F.sum(F.col("clicks") * F.col("_wednesday")) / n).alias("wednesday_share"),
+        (F.sum(F.col("clicks") * F.col("_recent")) / n).alias("recent_share"),
         F.when(n_days == 1, hi).otherwise(F.floor(F.try_divide(hi - lo, n_days - 1))).cast("int")
         .alias("active_interval"),
-        F.avg(day_gap).alias("day_gap_mean"),
-        F.stddev_samp(day_gap).alias("day_gap_std"),
-        F.min(day_gap).cast("int").alias("day_gap_min"),
-        F.max(day_gap).cast("int").alias("day_gap_max"),
-        F.when(n >= 2, mu).alias("sec_gap_mean"),
-        F.when(n >= 3, F.sqrt(F.try_divide(dev + zeros * mu * mu, n - 2))).alias("sec_gap_std"),
-        F.when(n >= 2, F.when(F.max("k") > 1, F.lit(0).cast("long")).otherwise(F.min("_d")))
-        .alias("sec_gap_min"),
-        F.when(n >= 2, F.coalesce(F.max("_d"), F.lit(0).cast("long"))).alias("sec_gap_max"),
+        F.avg("_day_gap").alias("day_gap_mean"),
+        F.stddev_samp("_day_gap").alias("day_gap_std"),
+        F.min("_day_gap").cast("int").alias("day_gap_min"),
+        F.max("_day_gap").cast("int").alias("day_gap_max"),
+        *_gap_columns(),
     )
 
 
@@ -240,8 +214,8 @@ def interval_overdue(clicks: DataFrame, period: Period) -> DataFrame:
 
 
 def click_gap_stats(clicks: DataFrame, period: Period) -> DataFrame:
-    return second_level_stats(click_seconds(clicks), period).select(
-        "usrid", "sec_gap_mean", "sec_gap_std", "sec_gap_min", "sec_gap_max")
+    """Seconds between a user's consecutive clicks: mean, sample deviation, minimum and maximum."""
+    return _with_pauses(active_days(click_seconds(clicks), period)).groupBy("usrid").agg(*_gap_columns())
 
 
 def calendar_shares(clicks: DataFrame, period: Period) -> DataFrame:
@@ -285,10 +259,11 @@ def clicks_with_user_total(clicks: DataFrame) -> DataFrame:
 
     The totals come from a partially aggregated ``groupBy`` joined back on the
     user rather than from a window, so a very active user is never held in one
-    task; adaptive execution splits a skewed join partition or broadcasts the
-    totals when they turn out small.
+    task. The totals are dealt out anew before the join: adaptive execution
+    splits a skewed join partition only if both sides come straight from a shuffle.
     """
-    totals = clicks.groupBy("usrid").agg(F.count(F.lit(1)).alias("user_clicks"))
+    tasks = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = clicks.groupBy("usrid").agg(F.count(F.lit(1)).alias("user_clicks")).repartition(tasks)
     return (clicks.select("usrid", "evt_lbl", F.col("ts").alias("occ_tim"), "tch_typ")
             .join(totals, "usrid"))
 

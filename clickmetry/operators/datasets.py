@@ -34,8 +34,12 @@ def split_train_test(inputs: DataFrame, label: str = "flag") -> tuple[DataFrame,
 
 
 def active_only(users: DataFrame, clicks: DataFrame, key: str = "usrid") -> DataFrame:
-    """Keep users with at least one click."""
-    return users.join(clicks.select(key).distinct(), key, "left_semi")
+    """Keep users with at least one click.
+
+    An inner join with the distinct keys: before a semi join the optimizer drops
+    the ``distinct``, and every click would be shuffled.
+    """
+    return users.join(clicks.select(key).distinct(), key).select(*users.columns)
 
 
 def holdout_split(users: DataFrame, fraction_tenths: int = 2, seed: int = 100, key: str = "usrid") -> DataFrame:

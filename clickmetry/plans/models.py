@@ -268,8 +268,9 @@ def train_and_score(spark: SparkSession, tables_dir: str, out_root: str | None =
     rows = labelled_inputs(spark, tables_dir)
     text.write_table(rows.where(F.col("flag").isNotNull()), f"{out_dir}/train_input")
     text.write_table(rows.where(F.col("flag").isNull()), f"{out_dir}/test_input")
-    run_kfold(spark, tables_dir, f"{out_dir}/kfold")
-    run_holdout(spark, tables_dir, f"{out_dir}/holdout")
+    # Neither model needs the other, and a small fit leaves cores idle.
+    M.run_parallel([lambda: run_kfold(spark, tables_dir, f"{out_dir}/kfold"),
+                    lambda: run_holdout(spark, tables_dir, f"{out_dir}/holdout")])
     return score_users_with(spark, tables_dir, f"{out_dir}/holdout/model", f"{out_dir}/scores")
 
 

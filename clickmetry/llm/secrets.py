@@ -29,11 +29,17 @@ class Rule(NamedTuple):
     ignore_case: bool = False
 
 
+# All up to the END line, whatever the key is wrapped in. A key cut short has none before the next BEGIN line; then its
+# headers, base64 and line breaks count, also those written as escapes.
+_PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+                r"|(?:\\+[nr/]|(?:Proc-Type|DEK-Info):[A-Za-z0-9, -]+|[A-Za-z0-9+/=\s])*+)")
+
 RULES = [
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12, True),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

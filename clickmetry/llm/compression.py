@@ -14,6 +14,8 @@ from clickmetry.llm.words import SPACES, blocks, shingles, word_hashes, word_spa
 
 # Compressed size over size, least and most, for texts from so many bytes on. Prose lies
 # well inside each band; short texts compress badly, so very short ones have no band.
+# The least holds for letters of one byte. Longer ones repeat their first bytes and compress
+# further, so it is divided by the bytes per code point.
 BANDS = {0: (0.0, 9.0), 128: (0.35, 1.10), 256: (0.38, 0.95), 512: (0.36, 0.85), 1024: (0.33, 0.75),
          2048: (0.31, 0.70), 8192: (0.29, 0.68), 32768: (0.27, 0.66)}
 CHUNK_BYTES = 2048
@@ -26,10 +28,11 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 RESULT = "struct<" + ",".join(f"{m}:long" for m in _MEASURES) + ",base_failed:boolean,ratio:double,bad_chunks:double,kept:boolean>"
 
 
-def _inside(size: int, packed: int) -> bool:
+def _inside(text: bytes, packed: int) -> bool:
     limits = list(BANDS)
-    low, high = BANDS[limits[bisect_right(limits, size) - 1]]
-    return low <= packed / size <= high
+    low, high = BANDS[limits[bisect_right(limits, len(text)) - 1]]
+    characters = len(text) if text.isascii() else len(text.decode("utf-8", "ignore"))  # a chunk may begin or end inside one
+    return low * characters / len(text) <= packed / len(text) <= high
 
 
 def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float | None, float, bool]:
@@ -38,9 +41,10 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tu
         return None, 0.0, True
     packed = len(compressor.compress(text))
     whole = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not _inside(CHUNK_BYTES, len(compressor.compress(text[i:i + CHUNK_BYTES]))) for i in whole)
+    chunks = (text[i:i + CHUNK_BYTES] for i in whole)
+    bad = sum(not _inside(chunk, len(compressor.compress(chunk))) for chunk in chunks)
     share = bad / len(whole) if len(whole) else 0.0
-    return packed / len(text), share, _inside(len(text), packed) and share <= MOST_BAD_CHUNKS
+    return packed / len(text), share, _inside(text, packed) and share <= MOST_BAD_CHUNKS
 
 
 def repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -84,7 +88,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     Words are runs of characters other than ASCII white space. A text fails at
     once with fewer than 10 words, or if over a fifth of its words lie in
     five-word windows that it repeats. The others are kept if the ratio of the
-    whole text lies in the band for its length and at most a quarter of its 2 KB
+    whole text lies in the band for its length and script and at most a quarter of its 2 KB
     chunks lie outside theirs. NULL and empty texts have no words, so they fail.
     """
     return annotate(docs, measure, RESULT)

@@ -21,8 +21,8 @@ ENDS_PARAGRAPH = set("address article aside blockquote center details dialog div
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
-# Elements and names that mark what surrounds an article.
-ASIDE = set("nav footer aside form noscript template button select dialog menu head svg object".split())
+# Elements and names that mark what surrounds an article. Forms, headers and names do so only where the article is elsewhere.
+ASIDE = set("nav footer aside noscript template button select dialog menu head svg object".split())
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|footer|contentinfo|complementary
     |cookies?|consent|gdpr|notice|notices|alert|popup|modal|dialog|newsletter|subscribe|signup|login|search|comments?|commentlist|disqus|replies|respond
     |share|sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|toolbar|widget|copyright)(?:$|[\s_-])""", re.X | re.I)
@@ -43,35 +43,54 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str]]  # branch and text, in page order
 
 
-def parse_page(html: str) -> Page:
-    """Build the tree as browsers do for unclosed and misnested tags; markup in scripts, styles and comments is no text."""
-    branches, blocks = [Branch(0, -1, False, False, True, [])], []
-    stack, words, at = [("", 0)], [], 0
+def _asides(branches: list[Branch], named: set[int], runs: list[list[tuple[int, str]]]) -> list[bool]:
+    """Which branches stand beside the article: those marked so far, and of ``named`` those that hold neither it nor most of the text."""
+    own = [0] * len(branches)
+    for branch, text in (piece for run in runs for piece in run):
+        own[branch] += len(text.strip())
+    below = list(own)
+    for i in range(len(branches) - 1, 0, -1):
+        below[branches[i].parent] += below[i]
+
+    def inherited(named: set[int]) -> list[bool]:
+        out = [False] * len(branches)
+        for i, branch in enumerate(branches[1:], 1):
+            out[i] = branch.aside or i in named or out[branch.parent]
+        return out
+
+    aside = inherited(named)
+    articles = [i for i, b in enumerate(branches) if b.article and not b.aside and below[i]]
+    if articles and all(aside[i] for i in articles):
+        at = article = max(articles, key=below.__getitem__)  # of equal ones the outermost
+        holders = {at}
+        while at > 0:
+            at = branches[at].parent
+            holders.add(at)
+        others = sum(size for size, out in zip(own, inherited(named - holders | {article})) if not out)
+        if below[article] > others:  # else it is a teaser beside the text
+            named = named - holders
+    return inherited({i for i in named if 2 * below[i] <= below[0]})
 
-    def end_block() -> None:
-        if words:
-            text = " ".join("".join(words).split())
-            if text:
-                blocks.append((holder[0], text))
-            words.clear()
 
-    holder = [0]
+def parse_page(html: str) -> Page:
+    """Build the tree as browsers do for unclosed and misnested tags; markup in scripts, styles and comments is no text."""
+    branches, named = [Branch(0, -1, False, False, True, [])], set()
+    stack, runs, at = [("", 0)], [[]], 0  # each run has the pieces of one block
     while match := _TOKEN.match(html, at):
         at = match.end()
         ending, tag, attributes, text = match.groups()
         if text is not None or tag is None and match[0] == "<":
-            if not words:
-                holder[0] = stack[-1][1]
             if not branches[stack[-1][1]].aside:
-                words.append(unescape(match[0]) if "&" in match[0] else match[0])
+                runs[-1].append((stack[-1][1], unescape(match[0]) if "&" in match[0] else match[0]))
             continue
         if tag is None:
             continue
         tag = tag.lower()
         if tag not in INLINE:
-            end_block()
+            if runs[-1]:
+                runs.append([])
         elif tag == "br":
-            words.append("\n")
+            runs[-1].append((stack[-1][1], "\n"))
         if ending:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
@@ -99,15 +118,23 @@ def parse_page(html: str) -> Page:
         above = branches[parent]
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes)) if attributes else ""
         article = above.article or tag in ("article", "main") or names == "main"
-        aside = (above.aside or tag in ASIDE or bool(names and ASIDE_NAMES.search(names)) or bool(attributes and _HIDDEN.search(attributes))
-                 or not article and (tag == "header" or bool(names and HEADER_NAMES.search(names))))
+        whole = tag in ("html", "body")
+        aside = above.aside or not whole and (tag in ASIDE or bool(attributes and _HIDDEN.search(attributes)))
+        if not whole and (tag == "form" or names and ASIDE_NAMES.search(names)
+                          or not article and (tag == "header" or names and HEADER_NAMES.search(names))):
+            named.add(len(branches))
         style = hash_text(f"{tag} {names}")
         if above.children[-1:] != [style]:
             above.children.append(style)
-        branches.append(Branch(hash_text(f"{above.key} {style}"), parent, aside, article, tag in ("html", "body"), []))
+        branches.append(Branch(hash_text(f"{above.key} {style}"), parent, aside, article, whole, []))
         stack.append((tag, len(branches) - 1))
-    end_block()
-    return Page(branches, blocks)
+    aside, blocks = _asides(branches, named, runs), []
+    for run in runs:
+        pieces = [piece for piece in run if not aside[piece[0]]]
+        text = " ".join("".join(text for _, text in pieces).split())
+        if text:
+            blocks.append((pieces[0][0], text))
+    return Page([b if b.aside == out else b._replace(aside=out) for b, out in zip(branches, aside)], blocks)
 
 
 def hash_text(text: str) -> int:

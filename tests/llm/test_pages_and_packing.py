@@ -46,6 +46,18 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {1: "Head & more\n\nOne two three\n\nFour five", 2: "", 3: "", 4: "plain <3 text <b>"}
 
 
+@pytest.mark.parametrize("html", [
+    "<html class=no-sidebar><body class='right-sidebar' style='display:none'>{}</body></html>",
+    "<body><form id=aspnet>{}</form></body>",
+    "<body><div class='page has-sidebar'>{}</div><div class=footer>End</div></body>",
+    "<body><div class='with menu'><article>{}</article></div><p>Left and right</p><div class=related>" + "<p>Another story" * 9 + "</div></body>",
+    "<body>{}<div class=related><article>Teaser</article></div></body>",
+])
+def test_wrappers_do_not_cut_the_article(html):
+    page = parse_page(html.format("<p>It rained all day in the old town.</p><form>Mail</form><div class=share>Share</div>"))
+    assert page_text.main_text(page, set()) == "It rained all day in the old town."
+
+
 def test_branches_that_a_site_repeats_are_cut(spark):
     html = "<body><div class=box><p>Read our rules here</div><div class=text><p>Story number {0}<p>It has part {0}</div></body>"
     pages = spark.createDataFrame([(i, f"https://www.site.org/{i}", html.format(i)) for i in range(30)], "page_id long, url string, html string")

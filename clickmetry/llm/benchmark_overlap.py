@@ -1,7 +1,8 @@
 """Documents that hold passages of a benchmark, also cut up and reordered ones.
 
 Runs of five words that a document shares with a benchmark item are the seeds
-of a candidate pair. Greedy string tiling then covers the item: the longest
+of a candidate pair; a shorter item is a seed as a whole. In scripts without spaces
+between words, each letter counts as a word. Greedy string tiling then covers the item: the longest
 run of words that both still have free is marked in both, again and again, until
 no run of five is left. The covered share of the item does not depend on the
 order in which its parts appear.
@@ -9,7 +10,10 @@ order in which its parts appear.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,38 @@ CELLS = 1 << CELL_BITS
 
 _FACTOR = 0x9E3779B97F4A7C15
 
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, kana, bopomofo and Chinese characters.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x2FDF),
+             (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF),
+             (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF)]
+
+
+@cache
+def _partings() -> tuple[re.Pattern, re.Pattern]:
+    """Characters from U+0080 to U+FFFF that part words, and letters that are words, with their marks."""
+    kinds = {kind: [] for kind in "LMNPSZC"}
+    for character in map(chr, range(128, 0x10000)):
+        kinds[unicodedata.category(character)[0]].append(character)
+    parting = "".join(kinds["P"] + kinds["S"] + kinds["Z"]) + "\u200b\ufeff"  # these two are blanks without width
+    unspaced = "".join(f"{chr(a)}-{chr(b)}" for a, b in _UNSPACED)
+    return re.compile(f"[{parting}]+"), re.compile(f"[{unspaced}][{''.join(kinds['M'])}\U000E0100-\U000E01EF]*")
+
+
+def _without_symbols(match: re.Match) -> str:
+    return "".join(" " if unicodedata.category(c)[0] in "PSZ" else c for c in match[0])
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word without case and punctuation, and the offsets of each text's words."""
+    parted = []
+    for text in texts:
+        if not text.isascii():
+            marks, letters = _partings()
+            wide = re.sub("[^\0-\uffff]+", _without_symbols, text.decode())
+            text = letters.sub(r" \g<0> ", marks.sub(" ", wide)).encode()
+        parted.append(text)
+    return word_hashes(parted, True, MARKS)
+
 
 def _run_hashes(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Karp-Rabin hash of each run of ``length`` free words, and where it starts."""
@@ -73,19 +109,27 @@ def tiled_words(document: np.ndarray, item: np.ndarray, least: int = SEED_WORDS)
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in blocks(batch["text"]):
-            seeds, owner = shingles(*word_hashes(texts, True, MARKS), SEED_WORDS)
-            yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(owner + first)), pa.array(seeds.view(np.int64))], names=["item", "seed"])
+            words, offsets = _words(texts)
+            seeds, owner = shingles(words, offsets, SEED_WORDS)
+            sizes = np.minimum(np.diff(offsets), SEED_WORDS)[owner]
+            yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(owner + first)), pa.array(seeds.view(np.int64)), pa.array(sizes, pa.int32())],
+                                             names=["item", "seed", "size"])
+
 
+def _holding(cells: np.ndarray, sizes: list[int]):
+    """Arrow function: the texts with a seed, of one of ``sizes`` in words, that each table of ``cells`` marks, and those seeds."""
+    def marked(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        seeds, owner = shingles(words, offsets, size)
+        hit = np.logical_and.reduce([table[seeds >> np.uint64(CELL_BITS * probe) & np.uint64(CELLS - 1)] for probe, table in enumerate(cells)])
+        return seeds[hit].view(np.int64), owner[hit]
 
-def _holding(cells: np.ndarray):
-    """Arrow function: the texts with a seed that each table of ``cells`` marks, and those seeds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch["text"]):
-                seeds, owner = shingles(*word_hashes(texts, True, MARKS), SEED_WORDS)
-                hit = np.logical_and.reduce([table[seeds >> np.uint64(CELL_BITS * probe) & np.uint64(CELLS - 1)]
-                                             for probe, table in enumerate(cells)])
-                seeds, owner = seeds[hit].view(np.int64), owner[hit]
+                words, offsets = _words(texts)
+                seeds, owner = map(np.concatenate, zip(*(marked(words, offsets, size) for size in sizes)))
+                order = np.argsort(owner, kind="stable")
+                seeds, owner = seeds[order], owner[order]
                 rows = np.unique(owner)
                 found = [np.unique(seeds[a:b]) for a, b in zip(np.searchsorted(owner, rows), np.searchsorted(owner, rows, "right"))]
                 part = batch.take(pa.array(rows + first))
@@ -97,7 +141,7 @@ def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         covered = []
         for text, passage in zip(batch["text"], batch["passage"]):
-            words, offsets = word_hashes([text.as_py().encode(), passage.as_py().encode()], True, MARKS)
+            words, offsets = _words([text.as_py().encode(), passage.as_py().encode()])
             item = words[offsets[1]:]
             covered.append(tiled_words(words[:offsets[1]], item) / len(item))
         yield batch.drop_columns(["text", "passage"]).append_column("coverage", pa.array(covered, pa.float64()))
@@ -107,20 +151,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     """``doc_id, text_hash, item_id, coverage`` for each document that covers so large a share of a benchmark item.
 
     ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``. Case and
-    punctuation do not count. An item with fewer than five words is only found
-    by documents that are those words themselves; NULL texts and texts without words match nothing. Repeated
+    punctuation do not count. An item with fewer than five words is found
+    where a document has all of them in a row; NULL texts and texts without words match nothing. Repeated
     documents give one row for each item, as do repeated items. ``text_hash`` is Spark's
     ``xxhash64`` of the document's text.
     """
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string")).where("text IS NOT NULL").distinct()
-    seeds = items.mapInArrow(_seeds, f"item {items.schema['item'].dataType.simpleString()}, seed long").distinct()
-    marked = F.array(*[F.shiftrightunsigned("seed", CELL_BITS * probe).bitwiseAND(CELLS - 1) + probe * CELLS for probe in range(PROBES)])
-    cells = np.zeros(PROBES * CELLS, bool)
-    cells[seeds.select(F.explode(marked).alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True  # at most PROBES * CELLS rows
-    cells = cells.reshape(PROBES, CELLS)
+    seeds = items.mapInArrow(_seeds, f"item {items.schema['item'].dataType.simpleString()}, seed long, size int").distinct()
+    marked = F.array(*[F.shiftrightunsigned("seed", CELL_BITS * probe).bitwiseAND(CELLS - 1) + probe * CELLS for probe in range(PROBES)],
+                     F.col("size") + PROBES * CELLS)  # the sizes in use come after the tables
+    cells = np.zeros(PROBES * CELLS + SEED_WORDS + 1, bool)
+    cells[seeds.select(F.explode(marked).alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True  # at most as many rows as cells
+    sizes = np.flatnonzero(cells[PROBES * CELLS:]).tolist() or [SEED_WORDS]
+    cells = cells[:PROBES * CELLS].reshape(PROBES, CELLS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).where("text IS NOT NULL")
     checkpoint_root(docs.sparkSession)
-    holding = (texts.mapInArrow(_holding(cells), "doc_id long, text string, text_hash long, seeds array<long>")
+    holding = (texts.mapInArrow(_holding(cells, sizes), "doc_id long, text string, text_hash long, seeds array<long>")
                .dropDuplicates(["doc_id", "text_hash"]).withColumn("row", F.monotonically_increasing_id()).checkpoint())
     pairs = holding.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "item").distinct()
     return (pairs.join(holding.drop("seeds"), "row").join(items.withColumnRenamed("text", "passage"), "item")

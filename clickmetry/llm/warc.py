@@ -148,12 +148,14 @@ class WarcReader(DataSourceReader):
             else:
                 at, held = at + skip, held[skip:]
             if wanted:
-                block = head[begin:begin + int(headers.get("content-length", 0))]
+                length = int(headers.get("content-length", 0))
+                block = head[begin:begin + length]
                 http, body = {}, 0
-                if block.startswith(b"HTTP/"):
+                full = row["record_type"] != "revisit"
+                if block.startswith(b"HTTP/") and (row["record_type"] in ("response", "revisit")
+                                                   or headers.get("content-type", "").startswith("application/http")):
                     http, body = _headers(block)
-                full = row["record_type"] == "response"
-                row["payload_length"] = int(http["content-length"]) if "content-length" in http else len(block) - body if full else None
+                row["payload_length"] = int(http["content-length"]) if "content-length" in http else length - body if full else None
                 row["payload"] = block[body:] if full and self.payloads else None
                 yield row
 

@@ -94,6 +94,17 @@ def test_archives_of_other_writers(spark, tmp_path):
     got = warc.read_warc(spark, f"file://{tmp_path}")
     assert sorted((r.record_type, r.payload and len(r.payload)) for r in got.collect() if r.record_type == "response") == [("response", 9000)] * 3
     assert got.where("record_type = 'warcinfo'").count() == 1
+    texts = {"warcinfo": b"hi", "conversion": b"HTTP/ is how this text begins\r\n\r\n" + b"z" * 9000, "resource": b"\x00\xff", "metadata": b"a: b\r\n"}
+    (tmp_path / "two").mkdir()
+    (tmp_path / "two" / "two.warc.gz").write_bytes(b"".join(warc.gzip_member(
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: text/plain\r\nContent-Length: {len(text)}\r\n\r\n".encode() + text + b"\r\n\r\n")
+        for kind, text in texts.items()))
+    for payloads in (True, False):
+        rows = warc.read_warc(spark, f"file://{tmp_path}/two", payloads).collect()
+        assert {r.record_type: (r.payload and bytes(r.payload), r.payload_length) for r in rows} == {
+            kind: (text if payloads else None, len(text)) for kind, text in texts.items()}
+    (tmp_path / "two" / "two.warc.gz").unlink()
+    (tmp_path / "two").rmdir()
     assert os.listdir(tmp_path) == ["one.warc.gz"]
 
 

@@ -76,9 +76,10 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """Number of the language of each word on the path with the highest score, less ``penalty`` for each change."""
     best = int(scores.sum(axis=0, dtype=np.float64).argmax())
-    gains = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
-    lowest = np.minimum.accumulate(np.vstack([np.zeros(gains.shape[1]), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty:  # no stretch gains enough in another language to pay for one change
+    gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)])
+    stretch = (gains - np.minimum.accumulate(gains, axis=0)).max()
+    # No stretch in another language pays for one change, nor do one from the start and one to the end together, which need only one.
+    if stretch <= penalty and gains.max() + (gains[-1] - gains).max() <= penalty:
         return np.full(len(scores), best)
     total, back = scores[0].astype(np.float64), np.empty(scores.shape, np.int64)
     stay = np.arange(len(total))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmetry.llm import (benchmark_overlap, compression, language, near_duplicates, packing, page_archive, page_text,
-                            quality_model, secrets, warc)
+from clickmetry.llm import (benchmark_overlap, compression, language, mixing, near_duplicates, packing, page_archive, page_text,
+                            quality_model, secrets, warc, whitening)
 from clickmetry.llm.samples import bounded_sample, fold
 from clickmetry.runtime import scratch_path, table_path
 
@@ -27,6 +27,10 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "pages"))
 
 
+def conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "conversations"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in the packed training sequences, with a checksum of its ids."""
     pieces = packing.pack_sequences(documents(spark, tables_dir), TOKENIZER)
@@ -95,3 +99,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(pages(spark, tables_dir)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which all of them vary most, each scaled to variance 1."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten_embeddings(vectors)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix with set shares for each source takes."""
+    return mixing.mix_sources(documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmetry.llm.bitmaps import mark_hashes, marked
 from clickmetry.llm.components import connected_components
 from clickmetry.llm.sketches import list_sets, sketch_texts
-from clickmetry.runtime import checkpoint_root
+from clickmetry.runtime import checkpoint_root, scratch_path
 
 BANDS, BAND_ROWS = 40, 5  # at a similarity of 0.8, one pair in eight million shares no band
 CELLS = 1 << 18  # of the table of shingle frequencies that every task holds, whatever the input
@@ -120,12 +121,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     heads = members.join(ties, "id").groupBy("bucket").agg(F.max(F.struct("ties", "id")).alias("head"))
     leaders = members.join(heads, "bucket").groupBy("id").agg(F.max("head").alias("head")).select("id", F.col("head.id").alias("leader"))
 
-    found = leaders.join(nodes.select("id", "named.*"), "id")
-    same_text = texts["doc_id"].eqNullSafe(found["doc_id"]) & (texts["text_hash"] == found["text_hash"])
-    sets = (texts.join(found, same_text).select("id", "leader", "text").mapInArrow(list_sets(shingle), "id long, leader long, shingles array<long>")
-            .dropDuplicates(["id"]).checkpoint())
+    found = leaders.join(nodes.select("id", "named.*"), "id").checkpoint()
+    listed = texts.mapInArrow(list_sets(shingle, mark_hashes(found, "text_hash")), "doc_id long, text_hash long, shingles array<long>")
+    same_text = listed["doc_id"].eqNullSafe(found["doc_id"]) & (listed["text_hash"] == found["text_hash"])
+    sets = listed.join(found, same_text).select("id", "leader", "shingles").dropDuplicates(["id"]).checkpoint()
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leading = (sets.select(F.col("id").alias("head"), F.col("shingles").alias("leading"))
-               .join(sets.select(F.col("leader").alias("head")).distinct(), "head").withColumnRenamed("head", "leader"))
+               .join(sets.select(F.col("leader").alias("head")).distinct(), "head").withColumnRenamed("head", "leader")
+               .repartition(tasks))  # adaptive execution splits a leader's followers only if both sides come straight from a shuffle
     common = F.size(F.array_intersect("shingles", "leading"))
     led = (sets.join(leading, "leader")
            .select("id", F.when(_alike(common, F.size("shingles"), F.size("leading"), percent), F.col("leader")).otherwise(F.col("id")).alias("leader"))
@@ -150,8 +153,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates; texts without words only lose repeated rows."""
-    kept = near_duplicates(docs, shingle, percent).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    """``docs`` with one row of each group of near duplicates; texts without words only lose repeated rows.
+
+    Only rows whose hash may be that of a text to drop, or of a repeated row, are shuffled.
+    """
+    folder = scratch_path(docs.sparkSession, "near-duplicates")
+    (near_duplicates(docs, shingle, percent).groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+     .agg(F.max("kept").alias("kept"), F.count("kept").alias("rows")).where("NOT kept OR rows > 1").select("id", "hash", "kept").write.parquet(folder))
+    found = docs.sparkSession.read.schema("id long, hash long, kept boolean").parquet(folder)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
-    return (rows.join(kept, rows["doc_id"].eqNullSafe(kept["id"]) & (rows["text_hash"] == kept["hash"]))
-            .dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
+    suspect = marked(mark_hashes(found, "hash"))("text_hash")
+    dropped = found.where("NOT kept")
+    rest = (rows.where(suspect).join(dropped, rows["doc_id"].eqNullSafe(dropped["id"]) & (rows["text_hash"] == dropped["hash"]), "left_anti")
+            .dropDuplicates(["doc_id", "text_hash"]))
+    return rows.where(~suspect).union(rest).select("row.*")

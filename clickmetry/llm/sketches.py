@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from clickmetry.llm.bitmaps import is_marked
 from clickmetry.llm.words import blocks, mix, shingles, word_hashes
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -79,10 +80,11 @@ def sketch_texts(size: int, bands: int, rows: int):
     return run
 
 
-def list_sets(size: int):
-    """Arrow function: add each text's distinct shingles as an array in place of the text."""
+def list_sets(size: int, wanted: np.ndarray):
+    """Arrow function: the rows whose ``text_hash`` the bit table ``wanted`` marks, with the text's distinct shingles in its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(is_marked(wanted, batch["text_hash"].to_numpy())))
             for first, texts in blocks(batch["text"]):
                 values, offsets = shingle_sets(texts, size)
                 part = batch.slice(first, len(texts)).drop_columns(["text"])

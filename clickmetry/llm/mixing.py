@@ -22,7 +22,11 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 BLOCK_ROWS = 256
 TOLERANCE, STEPS = 1e-5, 60
-_KEY = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # NULL is a source of its own
+
+
+def _key() -> Column:
+    """A source's name as a join key. NULL is a source of its own."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -78,14 +82,14 @@ def tilts(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _copies(block: Column) -> Column:
-    """Whole copies for a block's documents, an array of ``size, rate, times`` from long to short."""
-    start = F.struct(F.lit(0.0).alias("missed"), F.array().cast("array<int>").alias("copies"))
+    """Whole copies for a block's documents, an array of ``size, rate, times`` from long to short; all ``times`` rows of one together."""
+    start = F.struct(F.lit(0.0).alias("missed"), F.array().cast("array<long>").alias("copies"))
 
     def step(so_far: Column, unit: Column) -> Column:
-        words = (unit["size"] * unit["times"]).cast("double")
-        wanted = F.when(words > 0, unit["rate"] + so_far["missed"] / words).otherwise(F.lit(1.0))
-        copies = F.least(F.greatest(F.round(wanted), F.lit(0.0)), F.lit(float(MOST_COPIES))).cast("int")
-        return F.struct((so_far["missed"] + words * (unit["rate"] - copies)).alias("missed"), F.concat(so_far["copies"], F.array(copies)).alias("copies"))
+        wanted = F.when(unit["size"] > 0, unit["rate"] * unit["times"] + so_far["missed"] / unit["size"]).otherwise(unit["times"])
+        copies = F.least(F.greatest(F.round(wanted), F.lit(0.0)), MOST_COPIES * unit["times"]).cast("long")
+        missed = so_far["missed"] + unit["size"] * (unit["rate"] * unit["times"] - copies)
+        return F.struct(missed.alias("missed"), F.concat(so_far["copies"], F.array(copies)).alias("copies"))
 
     return F.aggregate(block, start, step, lambda done: done["copies"])
 
@@ -95,20 +99,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
 
     ``size`` counts the words of ``text``, runs of characters other than ASCII white space; a NULL text has none. ``copies``, from 0
     to ``MOST_COPIES``, says how often the mix takes the document and ``taken`` how many words that is. Repeated
-    rows get the same answer, a NULL ``source`` is a source of its own, and a document without words has one
+    rows differ by one copy at most, a NULL ``source`` is a source of its own, and a document without words has one
     copy. An empty table gives no rows. Only ids, sources and sizes are shuffled, never texts.
     """
     checkpoint_root(docs.sparkSession)
     units = (docs.select("doc_id", F.col("source").cast("string").alias("source"), F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-             .groupBy("doc_id", "source", "size").agg(F.count("size").alias("times")).withColumn("key", _KEY).checkpoint())
+             .groupBy("doc_id", "source", "size").agg(F.count("size").alias("times")).withColumn("key", _key()).checkpoint())
     sizes = units.groupBy("key", "source", "size").agg(F.sum("times").alias("documents"), F.count("times").alias("units")).checkpoint()
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"), F.sum("documents").alias("documents"), F.sum("units").alias("units"))
-    sources = (source_targets(totals, weights).withColumn("key", _KEY).drop("source")
+    sources = (source_targets(totals, weights).withColumn("key", _key()).drop("source")
                .withColumn("mean", F.col("source_size") / F.col("documents")).checkpoint())
     tilted = sources.join(tilts(sizes, sources), "key", "left").withColumn("blocks", F.ceil(F.col("units") / BLOCK_ROWS)).drop("documents", "units")
     rate = F.when(F.col("tilt").isNotNull(), _rate(F.col("tilt"), F.col("size"), F.col("mean"))).when(F.col("target") > 0, float(MOST_COPIES)).otherwise(1.0)
     unit = F.struct("size", "doc_id", rate.alias("rate"), "times")
     blocks = (units.join(tilted, "key").withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.col("blocks")))
+              .repartition("key", "block")  # otherwise the blocks of a source would stay together
               .groupBy("key", "block", "source", "source_size", "target").agg(F.sort_array(F.collect_list(unit), asc=False).alias("units")))
     rows = (blocks.select("source", "source_size", "target", F.explode(F.arrays_zip("units", _copies(F.col("units")).alias("copies"))).alias("unit"))
             .select("unit.units.*", "source", "source_size", "target", "unit.copies"))
@@ -116,4 +121,6 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     thousands = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("times") - 1) / 1000)))
     return (rows.withColumn("thousand", thousands)
             .withColumn("each", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(1000), F.col("times") - 1000 * F.col("thousand")))))
+            .withColumn("copies", F.floor(F.col("copies") / F.col("times"))
+                        + (1000 * F.col("thousand") + F.col("each") <= F.col("copies") % F.col("times")).cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "rate", "copies", (F.col("size") * F.col("copies")).alias("taken")))

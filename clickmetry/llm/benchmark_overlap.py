@@ -112,8 +112,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, offsets = _words(texts)
             seeds, owner = shingles(words, offsets, SEED_WORDS)
             sizes = np.minimum(np.diff(offsets), SEED_WORDS)[owner]
-            yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(owner + first)), pa.array(seeds.view(np.int64)), pa.array(sizes, pa.int32())],
-                                             names=["item", "seed", "size"])
+            yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(owner + first)), pa.array(seeds.view(np.int64)), pa.array(sizes, pa.int32()),
+                                              pa.array(np.diff(offsets)[owner], pa.int64())], names=["item", "seed", "size", "words"])
 
 
 def _holding(cells: np.ndarray, sizes: list[int]):
@@ -156,8 +156,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     documents give one row for each item, as do repeated items. ``text_hash`` is Spark's
     ``xxhash64`` of the document's text.
     """
+    checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string")).where("text IS NOT NULL").distinct()
-    seeds = items.mapInArrow(_seeds, f"item {items.schema['item'].dataType.simpleString()}, seed long, size int").distinct()
+    seeds = items.mapInArrow(_seeds, f"item {items.schema['item'].dataType.simpleString()}, seed long, size int, words long")
+    seeds = seeds.groupBy(*seeds.columns).agg(F.count("seed").alias("places")).checkpoint()
     marked = F.array(*[F.shiftrightunsigned("seed", CELL_BITS * probe).bitwiseAND(CELLS - 1) + probe * CELLS for probe in range(PROBES)],
                      F.col("size") + PROBES * CELLS)  # the sizes in use come after the tables
     cells = np.zeros(PROBES * CELLS + SEED_WORDS + 1, bool)
@@ -165,10 +167,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     sizes = np.flatnonzero(cells[PROBES * CELLS:]).tolist() or [SEED_WORDS]
     cells = cells[:PROBES * CELLS].reshape(PROBES, CELLS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).where("text IS NOT NULL")
-    checkpoint_root(docs.sparkSession)
     holding = (texts.mapInArrow(_holding(cells, sizes), "doc_id long, text string, text_hash long, seeds array<long>")
                .dropDuplicates(["doc_id", "text_hash"]).withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    pairs = holding.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "item").distinct()
+    # Runs of five words or more that cover so much of an item start a seed at one word in five of that share, or more.
+    pairs = (holding.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("row", "item", "words").agg(F.sum("places").alias("places"))
+             .where(F.col("places") * SEED_WORDS >= F.col("words") * coverage).select("row", "item"))
     return (pairs.join(holding.drop("seeds"), "row").join(items.withColumnRenamed("text", "passage"), "item")
             .select(F.col("item").alias("item_id"), "doc_id", "text_hash", "text", "passage")
             .mapInArrow(_tile, f"item_id {items.schema['item'].dataType.simpleString()}, doc_id long, text_hash long, coverage double")

@@ -23,9 +23,12 @@ HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}
 
 # Elements and names that mark what surrounds an article. Forms, headers and names do so only where the article is elsewhere.
 ASIDE = set("nav footer aside noscript template button select dialog menu head svg object".split())
+# A name counts at its end or before words for a box or list: "cookie-notice" and "share-buttons" do, "notice-period" and "share-price" don't.
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|footer|contentinfo|complementary
     |cookies?|consent|gdpr|notice|notices|alert|popup|modal|dialog|newsletter|subscribe|signup|login|search|comments?|commentlist|disqus|replies|respond
-    |share|sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|toolbar|widget|copyright)(?:$|[\s_-])""", re.X | re.I)
+    |share|sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|toolbar|widget|copyright)
+    (?:[_-]+(?:\d+|areas?|articles?|banner|bars?|blocks?|box(?:es)?|btns?|buttons?|container|content|feed|forms?|icons?|inner|items?|left|links?|lists?|main
+    |overlay|panel|posts?|primary|right|row|secondary|sections?|slots?|stories|text|threads?|top|bottom|units?|widgets?|wrap(?:per)?))*(?:$|\s)""", re.X | re.I)
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|banner|masthead)(?:$|[\s_-])", re.I)
 
 

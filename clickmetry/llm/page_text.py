@@ -21,7 +21,7 @@ from clickmetry.llm.html_blocks import Page, hash_text, parse_page
 from clickmetry.runtime import scratch_path
 
 LEAST_IMPORTANCE = 0.2
-LEAST_PAGES = 10  # of a site that share a node, before the node can be judged
+DOUBT = 2  # added to the importance, divided by the pages that share the node: few pages say little about a site
 
 
 def _above(page: Page, branch: int) -> Iterator[int]:
@@ -55,11 +55,11 @@ def repeated_branches(pages: DataFrame) -> DataFrame:
     n = F.col("n").cast("double")
     nodes = each.groupBy("host", "node").agg(
         F.sum(F.when(F.col("style"), n)).alias("pages"), F.sum(F.when(F.col("style"), n * F.log(n))).alias("arranged"),
-        F.avg(F.when(~F.col("style"), F.log(n))).alias("shared")).where(F.col("pages") >= LEAST_PAGES)
+        F.avg(F.when(~F.col("style"), F.log(n))).alias("shared"))
     scale = F.log("pages")
-    presentation = 1 - F.col("arranged") / F.col("pages") / scale
-    content = 1 - F.col("shared") / scale
-    return (nodes.where(F.greatest(presentation, content) < LEAST_IMPORTANCE)  # a node without text has no content to weigh
+    presentation = 1 - F.try_divide(F.col("arranged") / F.col("pages"), scale)
+    content = 1 - F.try_divide("shared", scale)
+    return (nodes.where(F.greatest(presentation, content) + DOUBT / F.col("pages") < LEAST_IMPORTANCE)  # a node without text has no content to weigh
             .groupBy("host").agg(F.collect_list("node").alias("repeated")))
 
 

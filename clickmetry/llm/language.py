@@ -97,12 +97,14 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [(t or "", language) for batch in batches for t, language in zip(batch["text"].to_pylist(), batch["lang"].to_pylist())]
-    yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(LanguageModel([t.encode() for t, _ in rows], [x for _, x in rows]))]})
+    if rows:
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(LanguageModel([t.encode() for t, _ in rows], [x for _, x in rows]))]})
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Fit the model in one task to ``labelled`` (``text, lang``), which must be a bounded sample."""
-    return pickle.loads(labelled.select("text", "lang").repartition(1).mapInArrow(_train, "model binary").first().model)
+def train_language_model(labelled: DataFrame) -> LanguageModel | None:
+    """Fit the model in one task to ``labelled`` (``text, lang``), which must be a bounded sample; None without a row."""
+    found = labelled.select("text", "lang").repartition(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(found.model) if found else None
 
 
 def _describe(model: LanguageModel, text: bytes, scores: np.ndarray) -> tuple[str, float, list[dict]]:
@@ -117,13 +119,17 @@ def _describe(model: LanguageModel, text: bytes, scores: np.ndarray) -> tuple[st
     return model.names[best], float(words[best] / len(path) / np.exp(np.minimum(totals - totals[best], 0)).sum()), spans
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score, spans`` for every row of ``docs`` (``doc_id, text``).
 
     ``spans`` are stretches of words in one language. The language with most words is the text's, and ``score``
     (0 to 1) is its share of the words times its probability there. A text that is NULL or has no letters
-    is ``und`` with score 0.
+    is ``und`` with score 0, as is every text without a model. An empty table gives no rows.
     """
+    if model is None:
+        spans = F.array().cast("array<struct<lang:string,first_word:long,words:long>>")
+        return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), spans.alias("spans"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []

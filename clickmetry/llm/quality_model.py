@@ -108,16 +108,24 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts += [(t or "").encode() for t in batch["text"].to_pylist()]
         labels += batch["label"].to_pylist()
-    yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(FactorisationMachine(texts, np.array(labels, float)))]})
+    if texts:
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(FactorisationMachine(texts, np.array(labels, float)))]})
 
 
-def train_quality_model(labelled: DataFrame) -> FactorisationMachine:
-    """Fit the machine in one task to ``labelled`` (``text, label`` 0 or 1), which must be a bounded sample."""
-    return pickle.loads(labelled.select("text", "label").repartition(1).mapInArrow(_train, "model binary").first().model)
+def train_quality_model(labelled: DataFrame) -> FactorisationMachine | None:
+    """Fit the machine in one task to ``labelled`` (``text, label`` 0 or 1), which must be a bounded sample; None without a row."""
+    found = labelled.select("text", "label").repartition(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(found.model) if found else None
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs`` (``doc_id, text``); NULL texts are scored as empty ones."""
+def score_quality(docs: DataFrame, model: FactorisationMachine | None) -> DataFrame:
+    """``doc_id, score`` for every row of ``docs`` (``doc_id, text``); NULL texts are scored as empty ones.
+
+    Without a model every score is 0.5. An empty table gives no rows.
+    """
+    if model is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(0.5).alias("score"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score(texts) for _, texts in blocks(batch["text"])]

@@ -159,7 +159,9 @@ class WarcReader(DataSourceReader):
                 row["payload"] = block[body:] if full and self.payloads else None
                 yield row
 
-    def read(self, partition: Split) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Split | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # an archive without records
+            return
         files, folder = fs.FileSystem.from_uri(self.path)
         with files.open_input_file(f"{folder}/{partition.file}") as source:
             rows, size = [], 0

@@ -58,6 +58,13 @@ def test_wrappers_do_not_cut_the_article(html):
     assert page_text.main_text(page, set()) == "It rained all day in the old town."
 
 
+@pytest.mark.parametrize("name, stays", [("share-price", True), ("related-work", True), ("search-term", True), ("menu-prices", True), ("notice-period", True),
+                                         ("share-buttons", False), ("related-posts", False), ("site-menu", False), ("cookie-notice", False), ("comment-list", False)])
+def test_names_count_where_they_end(spark, name, stays):
+    html = f"<article><h1>Head</h1><p>{'Text of the article. ' * 9}</p><p class='x {name}'>A line.</p></article>"
+    assert ("A line." in page_text.main_text(parse_page(html), set())) == stays
+
+
 def test_branches_that_a_site_repeats_are_cut(spark):
     html = "<body><div class=box><p>Read our rules here</div><div class=text><p>Story number {0}<p>It has part {0}</div></body>"
     pages = spark.createDataFrame([(i, f"https://www.site.org/{i}", html.format(i)) for i in range(30)], "page_id long, url string, html string")

@@ -30,7 +30,20 @@ BEHAVIOR_COLUMNS = [
     "sec_gap_max",
 ]
 
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+def deviation(value: str | Column) -> Column:
+    """Aggregate: sample standard deviation of whole numbers, NULL with fewer than two.
+
+    It comes from exact sums, so it does not depend on the order in which rows arrive, and nothing cancels out.
+    """
+    x = C.col_of(value)
+    return deviation_of_sums(F.count(x), F.sum(x), F.sum(x * x))
+
+
+def deviation_of_sums(count: Column, total: Column, squares: Column) -> Column:
+    """The sample standard deviation of ``count`` whole numbers with these sums."""
+    n, s, q = (c.cast("decimal(19,0)") for c in (count, total, squares))
+    return F.when(count > 1, F.sqrt((n * q - s * s).cast("double") / (n * (n - 1)).cast("double")))
 
 
 # ---------------------------------------------------------------- grain tables
@@ -70,13 +83,13 @@ def day_level_stats(daily: DataFrame, period: Period) -> DataFrame:
         F.avg("clicks").alias("daily_mean"),
         F.max("clicks").alias("daily_max"),
         F.median("clicks").alias("daily_median"),
-        F.coalesce(F.stddev_samp("clicks"), F.lit(0.0)).alias("daily_std"),
+        F.coalesce(deviation("clicks"), F.lit(0.0)).alias("daily_std"),
         F.avg("day").alias("active_day_mean"),
-        F.stddev_samp("day").alias("active_day_std"),
+        deviation("day").alias("active_day_std"),
         (F.lit(period.anchor_day) - hi).cast("int").alias("recency_days"),
         F.when(n == 1, hi).otherwise(F.floor(F.try_divide(hi - lo, n - 1))).cast("int").alias("active_interval"),
         F.avg("gap").alias("day_gap_mean"),
-        F.stddev_samp("gap").alias("day_gap_std"),
+        deviation("gap").alias("day_gap_std"),
         F.min("gap").cast("int").alias("day_gap_min"),
         F.max("gap").cast("int").alias("day_gap_max"),
     )
@@ -90,42 +103,30 @@ def active_days(groups: DataFrame, period: Period, *more: Column) -> DataFrame:
     ``groups`` has ``usrid``, ``sec`` and a click count ``k``; clicks of one row
     or one second are 0 apart. ``more`` are further aggregates of the day. The
     windows hold one day of a user, so a very active user is spread over as
-    many tasks as the period has days. Squared deviations are taken around the
-    day's own mean gap, which avoids a cancellation-prone sum of squares.
+    many tasks as the period has days.
     """
-    day = Window.partitionBy("usrid", "day")
-    whole = day.rowsBetween(*_WHOLE)
-    mean = F.try_divide((F.max("sec").over(whole) - F.min("sec").over(whole)).cast("double"), F.sum("k").over(whole) - 1)
-    rows = (groups.withColumn("day", _sec_day(period))
-            .withColumn("_d", F.lead("sec").over(day.orderBy("sec")) - F.col("sec"))
-            .withColumn("_mean", F.coalesce(mean, F.lit(0.0))))
-    n, mean = F.sum("k"), F.max("_mean")
+    ordered = Window.partitionBy("usrid", "day").orderBy("sec")
+    rows = groups.withColumn("day", _sec_day(period)).withColumn("_d", F.lead("sec").over(ordered) - F.col("sec"))
     return rows.groupBy("usrid", "day").agg(
-        n.alias("clicks"), F.min("sec").alias("first"), F.max("sec").alias("last"),
+        F.sum("k").alias("clicks"), F.min("sec").alias("first"), F.max("sec").alias("last"),
         F.when(F.max("k") > 1, F.lit(0).cast("long")).otherwise(F.min("_d")).alias("gap_min"),
-        F.max("_d").alias("gap_max"), mean.alias("gap_mean"),
-        (F.coalesce(F.sum(F.pow(F.col("_d") - F.col("_mean"), 2)), F.lit(0.0))
-         + (n - F.count(F.lit(1))) * mean * mean).alias("gap_squares"),
+        F.max("_d").alias("gap_max"), F.coalesce(F.sum(F.col("_d") * F.col("_d")), F.lit(0)).alias("gap_squares"),
         *more)
 
 
 def _with_pauses(days: DataFrame) -> DataFrame:
-    """Add to ``active_days`` rows the pause before the next active day, in seconds, and the user's mean gap."""
+    """Add to ``active_days`` rows the pause before the next active day, in seconds."""
     ordered = Window.partitionBy("usrid").orderBy("day")  # a row per day of the period
-    whole = ordered.rowsBetween(*_WHOLE)
-    return (days.withColumn("_pause", F.lead("first").over(ordered) - F.col("last"))
-            .withColumn("_mu", F.try_divide((F.max("last").over(whole) - F.min("first").over(whole)).cast("double"),
-                                            F.sum("clicks").over(whole) - 1)))
+    return days.withColumn("_pause", F.lead("first").over(ordered) - F.col("last"))
 
 
 def _gap_columns() -> list[Column]:
     """Aggregates of ``_with_pauses`` rows by user: mean, sample deviation, minimum and maximum click gap."""
-    n, mu = F.sum("clicks"), F.max("_mu")
-    squares = F.sum(F.col("gap_squares") + (F.col("clicks") - 1) * F.pow(F.col("gap_mean") - F.col("_mu"), 2)
-                    + F.coalesce(F.pow(F.col("_pause") - F.col("_mu"), 2), F.lit(0.0)))
+    n, total = F.sum("clicks"), F.max("last") - F.min("first")
+    squares = F.sum(F.col("gap_squares") + F.coalesce(F.col("_pause") * F.col("_pause"), F.lit(0)))
     return [
-        F.when(n >= 2, mu).alias("sec_gap_mean"),
-        F.when(n >= 3, F.sqrt(F.try_divide(squares, n - 2))).alias("sec_gap_std"),
+        F.try_divide(total, n - 1).alias("sec_gap_mean"),
+        deviation_of_sums(n - 1, total, squares).alias("sec_gap_std"),
         F.least(F.min("gap_min"), F.min("_pause")).alias("sec_gap_min"),
         F.when(n >= 2, F.coalesce(F.greatest(F.max("gap_max"), F.max("_pause")), F.lit(0).cast("long")))
         .alias("sec_gap_max"),
@@ -170,20 +171,20 @@ def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
         distinct("l1s").alias("l1_distinct"),
         distinct("l2s").alias("l2_distinct"),
         F.avg("day").alias("active_day_mean"),
-        F.stddev_samp("day").alias("active_day_std"),
+        deviation("day").alias("active_day_std"),
         (F.lit(period.anchor_day) - hi).cast("int").alias("recency_days"),
         F.min("clicks").alias("daily_min"),
         F.avg("clicks").alias("daily_mean"),
         F.max("clicks").alias("daily_max"),
         F.median("clicks").alias("daily_median"),
-        F.coalesce(F.stddev_samp("clicks"), F.lit(0.0)).alias("daily_std"),
+        F.coalesce(deviation("clicks"), F.lit(0.0)).alias("daily_std"),
         (F.sum(F.col("clicks") * F.col("_weekend")) / n).alias("weekend_share"),
         (F.sum(F.col("clicks") * F.col("_wednesday")) / n).alias("wednesday_share"),
         (F.sum(F.col("clicks") * F.col("_recent")) / n).alias("recent_share"),
         F.when(n_days == 1, hi).otherwise(F.floor(F.try_divide(hi - lo, n_days - 1))).cast("int")
         .alias("active_interval"),
         F.avg("_day_gap").alias("day_gap_mean"),
-        F.stddev_samp("_day_gap").alias("day_gap_std"),
+        deviation("_day_gap").alias("day_gap_std"),
         F.min("_day_gap").cast("int").alias("day_gap_min"),
         F.max("_day_gap").cast("int").alias("day_gap_max"),
         *_gap_columns(),
@@ -493,3 +494,22 @@ def weekly_activity(clicks: DataFrame, period: Period) -> DataFrame:
     middle = (weeks + 1) / 2
     spread = sum((w - middle) ** 2 for w in daily)
     return per_user.withColumn("weekly_slope", sum((w - middle) * rate for w, rate in daily.items()) / spread if weeks > 1 else F.lit(0.0))
+
+
+def daily_retention(clicks: DataFrame, period: Period) -> DataFrame:
+    """By first active day, the users who are active again each number of days later, up to the period's end.
+
+    Each user's active days are the bits of one number, so a user's clicks are reduced before the shuffle and the
+    table has all its cells, also where nobody returned. The period may have up to 62 days.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("day") - 1)
+    users = clicks.groupBy("usrid").agg(F.bit_or(bit).alias("days"))
+    first = F.length(F.bin(F.col("days").bitwiseAND(-F.col("days"))))  # the lowest bit
+    cohorts = users.select(first.alias("first"), "days").groupBy("first").agg(
+        F.count("days").alias("users"),
+        F.array(*[F.count_if(F.getbit("days", F.lit(d)) == 1) for d in range(period.days)]).alias("active"))
+    later = F.sequence(F.lit(0), F.lit(period.days) - F.col("first"))
+    return cohorts.select("first", "users", "active", F.explode(later).alias("days_later")).select(
+        F.date_add(F.lit(period.start_text).cast("date"), F.col("first") - 1).alias("cohort_day"), "days_later", "users",
+        F.get("active", F.col("first") - 1 + F.col("days_later")).alias("active_users"),
+        (F.get("active", F.col("first") - 1 + F.col("days_later")) / F.col("users")).alias("retention"))

@@ -28,33 +28,41 @@ def with_click_time(raw: DataFrame, out: str = "ts") -> DataFrame:
     return raw.select("*", F.inline(F.array(F.struct(C.parse_click_time("occ_tim").alias(out)))))
 
 
-def clean_click_log(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
-    """Split the raw log into the clean log and the quarantine of unreadable rows.
+def checked_click_log(raw: DataFrame, period: Period) -> DataFrame:
+    """Every raw row with what cleaning finds out about it, so that one pass serves the clean log and its quarantine.
 
-    Clean rows get path levels ``s1..s3``, the day number relative to
-    ``period.start`` (any date is kept, so it may be below 1 or above the
-    period length) and weekend / Wednesday flags. Quarantined rows keep their
-    raw columns plus a ``reason``. Both outputs together hold every input row.
+    Adds path levels ``s1..s3``, the day number relative to ``period.start`` (any date is kept, so it may be below 1 or
+    above the period length), weekend / Wednesday flags, the click time ``clicked_at``, whether it is ``readable``, and the ``reason`` if not.
     """
-    parsed = with_click_time(raw, "_ts")
-    clean = parsed.where(F.col("_ts").isNotNull()).select(
-        "usrid",
-        "evt_lbl",
+    parsed = with_click_time(raw, "clicked_at")
+    readable = F.col("clicked_at").isNotNull()
+    return parsed.select(
+        *raw.columns,
+        "clicked_at",
         C.path_level("evt_lbl", 0).alias("s1"),
         C.path_level("evt_lbl", 1).alias("s2"),
         C.path_level("evt_lbl", 2).alias("s3"),
-        C.day_index("_ts", period).alias("day"),
-        C.weekend_flag("_ts").alias("is_weekend"),
-        C.weekday_flag("_ts", 2).alias("is_wednesday"),
-        F.col("_ts").alias("occ_tim"),
-        "tch_typ",
-    )
-    quarantine = parsed.where(F.col("_ts").isNull()).select(
-        *raw.columns,
-        F.when(F.coalesce(C.strip_ws("occ_tim"), F.lit("")) == "", F.lit("time_missing"))
-        .otherwise(F.lit("time_invalid")).alias("reason"),
+        C.day_index("clicked_at", period).alias("day"),
+        C.weekend_flag("clicked_at").alias("is_weekend"),
+        C.weekday_flag("clicked_at", 2).alias("is_wednesday"),
+        F.when(~readable, F.when(F.coalesce(C.strip_ws("occ_tim"), F.lit("")) == "", F.lit("time_missing"))
+               .otherwise(F.lit("time_invalid"))).alias("reason"),
+        readable.alias("readable"),
     )
-    return clean, quarantine
+
+
+def readable_clicks(checked: DataFrame) -> DataFrame:
+    """The clean log: rows of ``checked_click_log`` with a readable time."""
+    return checked.where("readable").withColumn("occ_tim", F.col("clicked_at")).select(*CLEAN_LOG_COLUMNS)
+
+
+def clean_click_log(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
+    """Split the raw log into the clean log and the quarantine of unreadable rows, which keep their raw columns plus a ``reason``.
+
+    Both outputs together hold every input row.
+    """
+    checked = checked_click_log(raw, period)
+    return readable_clicks(checked), checked.where("NOT readable").select(*raw.columns, "reason")
 
 
 def period_text_prefilter(period: Period) -> "F.Column":

@@ -117,8 +117,17 @@ def fit_model(train: DataFrame, settings: BoostSettings, rounds: int, key: str =
     return Pipeline(stages=stages).fit(data)
 
 
+def model_feature_columns(model: PipelineModel) -> list[str]:
+    """The input column of each vector slot."""
+    return [column for column, _ in _slots(model)]
+
+
 def model_feature_names(model: PipelineModel) -> list[str]:
     """Names of the vector slots: measures, then one indicator per fitted code."""
+    return [name for _, name in _slots(model)]
+
+
+def _slots(model: PipelineModel) -> list[tuple[str, str]]:
     assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][0]
     indexers = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
     labels = {}
@@ -126,13 +135,11 @@ def model_feature_names(model: PipelineModel) -> list[str]:
         idx = indexers[0]
         for col, values in zip(idx.getInputCols(), idx.labelsArray):
             labels[col] = indicator_names(col, list(values))
-    names = []
+    slots = []
     for c in assembler.getInputCols():
-        if c.startswith("__f_"):
-            names.append(c[len("__f_"):])
-        elif c.startswith("__o_"):
-            names.extend(labels.get(c[len("__o_"):], []))
-    return names
+        column = c[len("__f_"):]
+        slots += [(column, name) for name in (labels.get(column, []) if c.startswith("__o_") else [column])]
+    return slots
 
 
 def booster(model: PipelineModel) -> GBTClassificationModel:
@@ -165,7 +172,8 @@ def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
 
 # ---------------------------------------------------------------- trees as data
 
-def _tree_nodes(spark: SparkSession, gbt: GBTClassificationModel) -> DataFrame:
+def tree_nodes(spark: SparkSession, gbt: GBTClassificationModel) -> DataFrame:
+    """The nodes of all trees, at most rounds x 2^(depth + 1), numbered from 0 in each tree."""
     path = scratch_path(spark, "trees")
     gbt.write().save(path)
     return spark.read.parquet(f"{path}/data")
@@ -178,7 +186,7 @@ def leaf_contributions(spark: SparkSession, gbt: GBTClassificationModel) -> Data
     which the saved node ids (pre-order) list them and the numbering
     ``leafCol`` uses. Bounded by rounds x 2^depth rows.
     """
-    nodes = _tree_nodes(spark, gbt)
+    nodes = tree_nodes(spark, gbt)
     weights = F.array(*[F.lit(float(w)) for w in gbt.treeWeights])
     leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
         F.col("treeID").alias("tree"), F.col("nodeData.id").alias("_id"),
@@ -190,7 +198,7 @@ def leaf_contributions(spark: SparkSession, gbt: GBTClassificationModel) -> Data
 
 def split_counts(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Split nodes per feature over all trees: ``feature_name, score`` (0 when unused)."""
-    nodes = _tree_nodes(spark, booster(model))
+    nodes = tree_nodes(spark, booster(model))
     used = (nodes.where(F.col("nodeData.leftChild") >= 0)
             .groupBy(F.col("nodeData.split.featureIndex").alias("idx")).agg(F.count(F.lit(1)).alias("n")))
     names = model_feature_names(model)

@@ -225,3 +225,30 @@ def group_shift(df: DataFrame, group: str, cols: list[str] = NUMERIC_PROFILE_COL
     smd = F.when(denom > 0, (F.col("train_mean") - F.col("test_mean")) / denom)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(agg, "column_name", "left").select("column_name", "train_mean", "test_mean", smd.alias("smd"))
+
+
+def information_values(df: DataFrame, numeric: list[str], categories: list[str], label: str = "flag", bins: int = 10,
+                       digits: int = 6) -> DataFrame:
+    """``column_name, bins, information_value``: how well each column alone separates the labels.
+
+    A numeric column's non-NULL values, rounded to ``digits``, fall into ``bins`` equal-count bins by exact rank; equal ones share
+    a bin. A category has a bin for each code. NULLs form one further bin. Half a row is added to each count for a bin's
+    weight of evidence. The value is NULL if a class is empty.
+    """
+    measures = unpivot(df.select(label, *[F.round(F.col(c).cast("double"), digits).alias(c) for c in numeric]), numeric, label)
+    counted = (F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("q"))
+    values = measures.groupBy("column_name", "value").agg(*counted).withColumn("n", F.col("p") + F.col("q")).checkpoint()
+    ranked = with_running_totals(values.where("value IS NOT NULL"), "column_name", "value", ["n"])
+    sizes = values.where("value IS NOT NULL").groupBy("column_name").agg(F.sum("n").alias("size"))
+    binned = ranked.join(sizes, "column_name").select("column_name", F.ceil(bins * F.col("n_cum") / F.col("size")).cast("string").alias("bin"), "p", "q")
+    missing = values.where("value IS NULL").select("column_name", F.lit(None).cast("string").alias("bin"), "p", "q")
+    codes = unpivot(df, categories, label, cast="string").groupBy("column_name", F.col("value").alias("bin")).agg(*counted)
+    rows = binned.unionByName(missing).unionByName(codes).groupBy("column_name", "bin").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
+    classes = Window.partitionBy("column_name")  # a row for each bin
+    rows = rows.withColumn("_p", F.sum("p").over(classes)).withColumn("_q", F.sum("q").over(classes))
+    evidence = F.log(F.try_divide((F.col("p") + 0.5) / F.col("_p"), (F.col("q") + 0.5) / F.col("_q")))
+    share = F.try_divide("p", "_p") - F.try_divide("q", "_q")
+    value = F.when((F.min("_p") > 0) & (F.min("_q") > 0), F.sum(F.when((F.col("_p") > 0) & (F.col("_q") > 0), share * evidence)))
+    names = df.sparkSession.createDataFrame([(c,) for c in [*numeric, *categories]], "column_name string")
+    found = rows.groupBy("column_name").agg(F.count("p").cast("int").alias("bins"), value.alias("information_value"))
+    return names.join(found, "column_name", "left").select("column_name", F.coalesce("bins", F.lit(0)).alias("bins"), "information_value")

@@ -12,10 +12,13 @@ from clickmetry.sources import tables
 PERIOD: Period = JANUARY_2026
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a job's table to a new folder under the shared checkpoint folder, and read it from there."""
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """Write a job's table to a new folder under the shared checkpoint folder, and read it from there.
+
+    Each value of the columns ``parts`` gets a folder of its own, so that it can be read alone.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -125,9 +125,8 @@ def log_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean click log (readable rows with path levels, day number and calendar flags) and its quarantine."""
-    clean, rejected = cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)
-    stored(rejected, "click-log-quarantine")
-    return stored(clean, "clean-click-log")
+    log = stored(cleaning.checked_click_log(tables.read_click_log(spark, tables_dir), PERIOD), "clean-click-log", "readable")
+    return cleaning.readable_clicks(log)
 
 
 def click_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,3 +155,8 @@ def wide_module_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = counts.groupBy("usrid").agg(*aggs)
     filled = [F.coalesce(F.col(n), F.lit(0).cast("long")).alias(n) for n in names]
     return users.join(wide, "usrid", "left").select("usrid", *filled)
+
+
+def daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By first active day of the month, the share of users who are active again each number of days later."""
+    return behavior.daily_retention(clicks(spark, tables_dir, paths=False), PERIOD)

@@ -20,11 +20,12 @@ def behavior_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every profiled user with profile columns, behaviour features (NULL without clicks) and label."""
+    """Every profiled user with profile columns, behaviour features (NULL without clicks) and label.
+
+    Written as one table in two parts, ``part=train`` for labelled users and ``part=test`` for the others.
+    """
     out = _model_input(spark, tables_dir)
-    stored(out.where("flag IS NOT NULL"), "training-input")
-    stored(out.where("flag IS NULL"), "test-input")
-    return out
+    return stored(out.withColumn("part", F.when(F.col("flag").isNull(), "test").otherwise("train")), "model-input", "part").drop("part")
 
 
 def _model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def one_hot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.one_hot(prof, profile.fit_vocabulary(prof, CATEGORY_PROFILE_COLUMNS))
 
 
-def _ranks_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranks_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rank of every profile measure, with the measures other than v2 to v6."""
     prof = profiles(spark, tables_dir)
     ranks = profile.rank_features(prof, NUMERIC_PROFILE_COLUMNS, prefix="r")
     raw = prof.select("usrid", *[c for c in PROFILE_COLUMNS if c not in FUSE_DROPPED])
@@ -69,7 +71,7 @@ def fuse_rank_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank features joined to the raw measures other than v2..v6, minus the 20
     lowest-scoring features of the importance list."""
     weak = selection.feature_names(selection.drop_weak_features(tables.read_feature_scores(spark, tables_dir), 20))
-    return selection.drop_features(_ranks_with_raw(spark, tables_dir), weak)
+    return selection.drop_features(ranks_with_raw(spark, tables_dir), weak)
 
 
 def full_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +111,10 @@ def selected_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("usrid", "flag", *[c.cast("double").alias(n) for n, c in columns.items()]))
     parts = [stored(wide.where(f"flag IS {kind}"), name) for kind, name in (("NOT NULL", "selected-training-input"), ("NULL", "selected-test-input"))]
     return parts[0].union(parts[1]).unpivot(["usrid", "flag"], list(columns), "feature_name", "value").select("usrid", "feature_name", "value", "flag")
+
+
+def feature_information_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model input alone separates buyers from the others."""
+    users = _model_input(spark, tables_dir).where("flag IS NOT NULL").checkpoint()
+    numeric = [c for c in users.columns if c not in ("usrid", "flag", *CATEGORY_PROFILE_COLUMNS)]
+    return profile.information_values(users, numeric, CATEGORY_PROFILE_COLUMNS)

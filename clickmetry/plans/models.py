@@ -16,11 +16,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmetry.operators import datasets, model as M
+from clickmetry.operators import behavior, boosting, datasets, model as M, profile, reasons, selection
 from clickmetry.operators.metrics import roc_auc
 from clickmetry.plans import features, inputs
-from clickmetry.plans.common import clicks
-from clickmetry.runtime import checkpoint_root, new_run_folder, scratch_path
+from clickmetry.plans.common import clicks, training_users
+from clickmetry.runtime import checkpoint_root, new_run_folder, scratch_path, table_path
 from clickmetry.sources import text
 
 CATEGORIES = ["v2", "v4", "v5"]
@@ -58,7 +58,11 @@ class KFoldRun:
 
 
 def _session_key(spark: SparkSession, tables_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir, *extra)
+    """What a result depends on: the session, the input files with their sizes and times, and ``extra``."""
+    paths = [table_path(tables_dir, t) for t in ("click_log", "user_profile", "user_flag")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)  # lists the files without reading them
+    state = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return (spark.sparkContext.applicationId, tables_dir, *state, *extra)
 
 
 def labelled_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +84,12 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.repartition(max(1, min(parallel * 4, n // 50000 + 1)))
 
 
+def _label_weights(rows: DataFrame) -> tuple[float, float]:
+    """Weights of label 0 and 1 that make both count equally."""
+    found = {r["flag"]: r["weight"] for r in datasets.class_weights(rows.select("flag")).collect()}  # at most two rows
+    return found.get(0, 1.0), found.get(1, 1.0)
+
+
 def _holdout_rows(spark: SparkSession, tables_dir: str, active_only: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     train = _training_rows(spark, tables_dir)
     split = datasets.holdout_split(train.select("usrid", "flag"), 2, 100).select("usrid", "split")
@@ -161,6 +171,24 @@ def run_kfold(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     return KFoldRun(table, mean_auc, best, model_path, importance_path, results)
 
 
+def _early_stopped(rows: DataFrame, settings: boosting.Fit, max_rounds: int, patience: int) -> boosting.Stopped:
+    """Boost on labelled ``rows``, a fifth of them held out by the seeded key hash; every column but the key and label is an input."""
+    split = datasets.holdout_split(rows.select("usrid", "flag"), 2, 100).select("usrid", (F.col("split") == "valid").cast("int").alias("fold"))
+    categories = [c for c in CATEGORIES if c in rows.columns]
+    encoding = boosting.fit_encoding(rows, M.feature_columns(rows, "usrid", "flag", categories), categories)
+    return boosting.boost_until_no_gain(rows.join(split, "usrid"), encoding, settings, _label_weights(rows), max_rounds, patience)
+
+
+def _module_clicks(clicked: DataFrame, users: DataFrame) -> DataFrame:
+    """Per clicking user, the clicks on each level-1 module that any of ``users`` clicked, as ``l1_<code>`` columns."""
+    counts = behavior.module_counts(clicked)
+    modules = profile.fit_vocabulary(counts.join(users.select("usrid"), "usrid").select("l1"), ["l1"])["l1"]
+    names = profile.indicator_names("l1", modules)
+    wide = counts.groupBy("usrid").agg(F.count("l1").alias("_modules"), *[F.sum(F.when(F.col("l1") == m, F.col("clicks"))).alias(n) for m, n in zip(modules, names)])
+    return (clicked.select("usrid").distinct().join(wide, "usrid", "left")
+            .select("usrid", *[F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in names]))
+
+
 # ---------------------------------------------------------------- named jobs
 
 def train_holdout_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,26 +247,21 @@ def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean validation AUC over five stratified folds for each (learning rate, leaves) setting."""
+    """Mean validation AUC over five stratified folds for each (learning rate, leaves) setting.
+
+    All settings and folds are boosted together, for ``GRID_ROUNDS`` rounds.
+    """
     train = _training_rows(spark, tables_dir)
     folds = datasets.stratified_folds(train.select("usrid", "flag"), FOLDS, seed=0).select("usrid", "fold")
-    rows = train.join(folds, "usrid").checkpoint(eager=True)
-
-    def task(lr: float, leaves: int, f: int):
-        def run():
-            settings = M.with_settings(SETTINGS, learning_rate=lr, leaves=leaves)
-            fitted = M.fit_model(rows.where(F.col("fold") != f).drop("fold"), settings, GRID_ROUNDS,
-                                 categories=CATEGORIES, weighted=True)
-            held = rows.where(F.col("fold") == f)
-            scored = M.score(fitted, held.drop("fold")).join(held.select("usrid", "flag"), "usrid")
-            return lr, leaves, f, roc_auc(scored).first()["auc"]
-        return run
-
-    tasks = [task(lr, lv, f) for lr in GRID_LEARNING_RATES for lv in GRID_LEAVES for f in range(1, FOLDS + 1)]
-    results = M.run_parallel(tasks, 8)
-    table = {}
-    for lr, lv, _, auc in results:
-        table.setdefault((lr, lv), []).append(auc)
+    fits = [boosting.Fit(learning_rate=lr, leaves=leaves, held_out=f)
+            for lr in GRID_LEARNING_RATES for leaves in GRID_LEAVES for f in range(1, FOLDS + 1)]
+    encoding = boosting.fit_encoding(train, M.feature_columns(train, "usrid", "flag", CATEGORIES), CATEGORIES)
+    grid = boosting.Boosting(train.join(folds, "usrid"), encoding, fits, _label_weights(train))
+    grid.grow(GRID_ROUNDS)
+    aucs = {r["fit"]: r["auc"] for r in roc_auc(grid.held_out(), ["fit"], score="margin", label="label").collect()}  # a row for each fit
+    table: dict = {}
+    for k, fit in enumerate(fits):
+        table.setdefault((fit.learning_rate, fit.leaves), []).append(aucs.get(k))
     means = {k: (sum(a for a in v if a is not None) / max(1, sum(a is not None for a in v))) for k, v in table.items()}
     best = sorted(means.items(), key=lambda kv: (-kv[1], kv[0][1], kv[0][0]))[0][0]
     # Twelve rows of metrics.
@@ -246,21 +269,71 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "learning_rate double, num_leaves int, mean_auc double, is_best boolean")
 
 
+def train_downsampled_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_rounds: int = 1000, patience: int = 200) -> DataFrame:
+    """Scores of held-out users by a model trained on all buyers and 60 percent of the others.
+
+    Adds each user's clicks by module to the model inputs, and samples rows and inputs for every tree. Writes
+    the model refitted to all of these users and its importance table.
+    """
+    users = datasets.downsample_negatives(training_users(spark, tables_dir)).checkpoint()
+    rows = (labelled_inputs(spark, tables_dir).drop("flag").join(users, "usrid")
+            .join(_module_clicks(clicks(spark, tables_dir), users), "usrid", "left").checkpoint())
+    found = _early_stopped(rows, boosting.Fit(leaves=20, depth=4, rows=0.8, features=0.8), max_rounds, patience)
+    out_dir = out_dir or scratch_path(spark, "downsampled-model")
+    found.model.save(spark, f"{out_dir}/model")
+    text.write_table(found.model.split_counts(spark), f"{out_dir}/importance")
+    return found.scores
+
+
+def train_selected_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, keep: int = 40,
+                         max_rounds: int = 10_000, patience: int = 200) -> DataFrame:
+    """Scores of held-out users by a model on profile features, and by one on the ``keep`` most used of these and the click behaviour.
+
+    Profile features are the ranks of the measures, the measures themselves and the category codes. Writes the kept
+    features with their split counts, the reduced training and test inputs, and the second model refitted to all labelled users.
+    """
+    settings = boosting.Fit(leaves=20)
+    users = labelled_inputs(spark, tables_dir)
+    wide = inputs.ranks_with_raw(spark, tables_dir).join(users.select("usrid", "flag", *CATEGORIES), "usrid").checkpoint()
+    labelled = wide.where("flag IS NOT NULL")
+    first = _early_stopped(labelled, settings, max_rounds, patience)
+    out_dir = out_dir or scratch_path(spark, "selected-model")
+    kept = text.write_table(selection.keep_top_features(first.model.split_counts(spark), keep), f"{out_dir}/kept")
+    names = {r["feature_name"] for r in spark.read.parquet(kept).collect()}  # ``keep`` rows
+    codes = first.model.encoding.codes
+    indicators = {n: F.coalesce((F.col(c) == v).cast("int"), F.lit(0)) for c, values in codes.items() for n, v in zip(profile.indicator_names(c, values), values)}
+    reduced = (wide.select("usrid", "flag", *[indicators.get(n, F.col(f"`{n}`")).alias(n) for n in sorted(names)])
+               .join(users.select("usrid", *behavior.BEHAVIOR_COLUMNS[1:]), "usrid"))
+    train = spark.read.parquet(text.write_table(reduced.where("flag IS NOT NULL"), f"{out_dir}/train_input"))
+    text.write_table(reduced.where("flag IS NULL"), f"{out_dir}/test_input")
+    second = _early_stopped(train, settings, max_rounds, patience)
+    second.model.save(spark, f"{out_dir}/model")
+    return (first.scores.withColumnRenamed("rst", "rst_profile")
+            .join(second.scores.select("usrid", F.col("rst").alias("rst_selected")), "usrid"))
+
+
+def score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score of every unlabelled profiled user with the three inputs that moved it most."""
+    model = M.load_model(run_holdout(spark, tables_dir).model_path)
+    return reasons.score_reasons(model, labelled_inputs(spark, tables_dir).where(F.col("flag").isNull()))
+
+
 def train_and_score(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole run from raw tables to the score file of the unlabelled users.
 
     Each run writes into a new dated folder under ``out_root`` (the checkpoint
     root by default): the clean log and its quarantine, the behaviour feature
     table, train and test model inputs, the k-fold report and model, the
-    holdout model with its importance table, and the tab-separated scores. A
-    rerun's folder supersedes the earlier ones, whose files are left as they
-    were; outputs of two runs are never mixed.
+    holdout model with its importance table, and the tab-separated scores. Its
+    last step adds the folder to the table ``<out_root>/runs``; ``current_run`` reads
+    the latest, so a rerun replaces the outputs at once and a failed one changes nothing.
     """
     from clickmetry.operators import cleaning
     from clickmetry.plans.common import PERIOD
     from clickmetry.sources import tables
 
-    out_dir = new_run_folder(out_root) if out_root else scratch_path(spark, "run")
+    out_root = out_root or f"{checkpoint_root(spark)}/purchase-scores"
+    out_dir = new_run_folder(out_root)
     clean, quarantine = cleaning.clean_click_log(tables.read_click_log(spark, tables_dir), PERIOD)
     text.write_table(clean, f"{out_dir}/clean_log")
     text.write_table(quarantine, f"{out_dir}/clean_log_quarantine")
@@ -271,7 +344,14 @@ def train_and_score(spark: SparkSession, tables_dir: str, out_root: str | None =
     # Neither model needs the other, and a small fit leaves cores idle.
     M.run_parallel([lambda: run_kfold(spark, tables_dir, f"{out_dir}/kfold"),
                     lambda: run_holdout(spark, tables_dir, f"{out_dir}/holdout")])
-    return score_users_with(spark, tables_dir, f"{out_dir}/holdout/model", f"{out_dir}/scores")
+    score_users_with(spark, tables_dir, f"{out_dir}/holdout/model", f"{out_dir}/scores")
+    spark.range(1).select(F.lit(out_dir).alias("folder"), F.current_timestamp().alias("finished_at")).write.mode("append").parquet(f"{out_root}/runs")
+    return text.read_scores(spark, f"{current_run(spark, out_root)}/scores/scores.tsv")
+
+
+def current_run(spark: SparkSession, out_root: str) -> str:
+    """The folder of the last finished run under ``out_root``."""
+    return spark.read.parquet(f"{out_root}/runs").agg(F.max_by("folder", "finished_at")).first()[0]
 
 
 def score_users_with(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmetry.operators import behavior, cleaning, datasets, metrics, profile, selection
+from clickmetry.operators import behavior, cleaning, crosses, datasets, metrics, profile, selection
 from clickmetry.plans.common import (PERIOD, clicks, current_scores, labels, profile_users, profiles,
                                      stored, training_users)
 from clickmetry.sources import tables
-from clickmetry.sources.tables import PROFILE_COLUMNS
+from clickmetry.sources.tables import NUMERIC_PROFILE_COLUMNS, PROFILE_COLUMNS
 
 
 # ---------------------------------------------------------------- ingestion
@@ -244,3 +244,22 @@ def drop_weak_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extend_base_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.extend_base_features(tables.read_feature_scores(spark, tables_dir), 100)
+
+
+def model_auc_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the two delivered models differ in AUC on the same labelled users by more than chance."""
+    scored = current_scores(spark, tables_dir).join(labels(spark, tables_dir), "usrid")
+    return metrics.auc_difference(scored, "gbt_a", "gbt_b")
+
+
+def cross_feature_search(spark: SparkSession, tables_dir: str, keep: int = 100) -> DataFrame:
+    """All combinations of two profile measures by the strength of their correlation with the label.
+
+    Writes the ``keep`` strongest as extra model inputs, for labelled and for unlabelled users.
+    """
+    users = profiles(spark, tables_dir).join(labels(spark, tables_dir), "usrid", "left")
+    ranked = stored(crosses.rank_crosses(users.where("flag IS NOT NULL"), NUMERIC_PROFILE_COLUMNS), "ranked-crosses")
+    best = [r[:3] for r in ranked.where(F.col("rank") <= keep).orderBy("rank").collect()]  # ``keep`` rows
+    table = users.select("usrid", "flag", *[crosses.combine(*c).alias("_".join((c[0], c[2], c[1]))) for c in best])
+    stored(table.withColumn("part", F.when(F.col("flag").isNull(), "test").otherwise("train")), "crosses", "part")
+    return ranked

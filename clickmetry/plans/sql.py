@@ -4,7 +4,7 @@ Each constant is a self-contained query over views named after the input
 tables (``click_log``, ``user_profile``, ``user_flag``, ``model_scores``,
 ``feature_scores``). They are written the plain way -- windows over raw rows,
 exact distinct counts, full sorts -- so they check the Spark jobs by an
-independent route. Doubles are rounded to six decimals, as the jobs publish.
+independent route. Doubles are rounded to six decimals; the jobs return them in full.
 """
 
 # ASCII white space trimmed from text fields: space, tab, LF, CR, FF, VT.
@@ -617,3 +617,57 @@ l AS (SELECT usrid, 1 AS x, week1_clicks / 7.0 AS y FROM w UNION ALL SELECT usri
 s AS (SELECT usrid, regr_slope(y, x) AS slope FROM l GROUP BY usrid)
 SELECT w.*, round(s.slope, 6) AS weekly_slope FROM w JOIN s USING (usrid)
 """
+
+DAILY_RETENTION = f"""
+WITH {CLICKS},
+d AS (SELECT DISTINCT usrid, CAST(ts AS DATE) AS d FROM clicks),
+f AS (SELECT usrid, min(d) AS cohort_day FROM d GROUP BY usrid),
+c AS (SELECT cohort_day, count(*) AS users FROM f GROUP BY cohort_day),
+a AS (SELECT cohort_day, date_diff('day', cohort_day, d) AS days_later, count(*) AS active_users FROM d JOIN f USING (usrid) GROUP BY ALL),
+g AS (SELECT cohort_day, users, unnest(range(0, date_diff('day', cohort_day, DATE '2026-01-31') + 1))::INTEGER AS days_later FROM c)
+SELECT g.cohort_day, g.days_later, g.users, coalesce(a.active_users, 0) AS active_users, coalesce(a.active_users, 0) / g.users AS retention
+FROM g LEFT JOIN a ON a.cohort_day = g.cohort_day AND a.days_later = g.days_later
+"""
+
+MODEL_AUC_DIFFERENCE = f"""
+WITH {PAIRS},
+u AS (SELECT usrid, flag, max(rst) FILTER (WHERE model = 'gbt_a') AS a, max(rst) FILTER (WHERE model = 'gbt_b') AS b FROM pairs GROUP BY ALL),
+s AS (SELECT * FROM u WHERE a IS NOT NULL AND b IS NOT NULL),
+p AS (SELECT x.usrid, x.flag,
+             avg(CASE WHEN (x.a - y.a) * (x.flag - y.flag) > 0 THEN 1 WHEN x.a = y.a THEN 0.5 ELSE 0 END) AS pa,
+             avg(CASE WHEN (x.b - y.b) * (x.flag - y.flag) > 0 THEN 1 WHEN x.b = y.b THEN 0.5 ELSE 0 END) AS pb
+      FROM s x JOIN s y ON x.flag <> y.flag GROUP BY ALL),
+t AS (SELECT count(*) FILTER (WHERE flag = 1) AS positives, count(*) FILTER (WHERE flag = 0) AS negatives FROM s),
+r AS (SELECT avg(pa) FILTER (WHERE flag = 1) AS auc_a, avg(pb) FILTER (WHERE flag = 1) AS auc_b,
+             var_samp(pb - pa) FILTER (WHERE flag = 1) AS vp, var_samp(pb - pa) FILTER (WHERE flag = 0) AS vn FROM p),
+e AS (SELECT *, auc_b - auc_a AS auc_difference, sqrt(vp / positives + vn / negatives) AS std_error FROM t, r)
+SELECT positives, negatives, auc_a, auc_b, auc_difference, std_error, auc_difference / nullif(std_error, 0) AS z FROM e
+"""
+
+FEATURE_INFORMATION_VALUE = f"""
+WITH i AS ({MODEL_INPUT}), t AS (SELECT * EXCLUDE (usrid, v2, v4, v5, flag), flag FROM i WHERE flag IS NOT NULL),
+n AS (FROM (SELECT flag, round(COLUMNS(* EXCLUDE (flag))::DOUBLE, 6) FROM t) UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (flag))))),
+b AS (SELECT column_name, flag, CASE WHEN x IS NOT NULL THEN ceil(10 * count(x) OVER (PARTITION BY column_name ORDER BY x)
+                                                                   / count(x) OVER (PARTITION BY column_name))::VARCHAR END AS bin FROM n),
+c AS (FROM (SELECT flag, v2, v4, v5 FROM i WHERE flag IS NOT NULL) UNPIVOT INCLUDE NULLS (bin FOR column_name IN (v2, v4, v5))),
+g AS (SELECT column_name, bin, count(*) FILTER (WHERE flag = 1) AS p, count(*) FILTER (WHERE flag = 0) AS q
+      FROM (SELECT column_name, flag, bin FROM b UNION ALL SELECT column_name, flag, bin FROM c) GROUP BY ALL),
+s AS (SELECT *, sum(p) OVER (PARTITION BY column_name) AS pp, sum(q) OVER (PARTITION BY column_name) AS qq FROM g)
+SELECT column_name, count(*)::INTEGER AS bins, sum((p / pp - q / qq) * ln(((p + 0.5) / pp) / ((q + 0.5) / qq))) AS information_value
+FROM s GROUP BY column_name
+"""
+
+CROSS_FEATURE_SEARCH = f"""
+WITH {PROFILES}, {TRAINING},
+m AS (SELECT unnest(['v1', 'v3'] || list_transform(range(6, 31), lambda i: 'v' || i)) AS name, unnest(range(0, 27)) AS place),
+n AS (UNPIVOT (SELECT usrid, flag, COLUMNS(p.* EXCLUDE (usrid, v2, v4, v5)) FROM profiles p JOIN training t USING (usrid))
+      ON COLUMNS(* EXCLUDE (usrid, flag)) INTO NAME name VALUE x),
+o AS (SELECT a.usrid, a.flag, a.name AS l, b.name AS r, a.x, b.x AS y FROM n a JOIN n b USING (usrid) JOIN m ON m.name = a.name
+      JOIN m k ON k.name = b.name WHERE m.place < k.place),
+c AS (SELECT l, r, flag, unnest(['sum', 'difference', 'product', 'ratio']) AS operation,
+             unnest([x + y, x - y, x * y, CASE WHEN y <> 0 THEN x / y END]) AS v FROM o),
+a AS (SELECT l AS left_name, r AS right_name, operation, count(v) AS users,
+             CASE WHEN min(v) < max(v) AND min(flag) FILTER (WHERE v IS NOT NULL) < max(flag) FILTER (WHERE v IS NOT NULL) THEN corr(v, flag) END AS corr
+      FROM c GROUP BY ALL)
+SELECT left_name, right_name, operation, users, corr FROM a
+"""

@@ -29,6 +29,8 @@ CASES = [
     (features.session_stats, sql.SESSION_STATS),
     (features.module_transition_counts, sql.MODULE_TRANSITION_COUNTS),
     (features.touch_type_shares, sql.TOUCH_TYPE_SHARES),
+    (features.daily_retention, sql.DAILY_RETENTION),
+    (features.weekly_activity_trend, sql.WEEKLY_ACTIVITY_TREND),
     (features.recency_bins, sql.RECENCY_BINS),
     (features.log_click_counts, sql.LOG_CLICK_COUNTS),
     (features.clean_click_log, sql.CLEAN_CLICK_LOG),

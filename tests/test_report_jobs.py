@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickmetry.plans import reports, sql
+from clickmetry.plans import inputs, reports, sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -36,6 +36,8 @@ CASES = [
     (reports.train_test_shift, sql.TRAIN_TEST_SHIFT),
     (reports.profile_rank_features, sql.PROFILE_RANK_FEATURES),
     (reports.top_correlated_features, sql.TOP_CORRELATED_FEATURES),
+    (reports.model_auc_difference, sql.MODEL_AUC_DIFFERENCE),
+    (inputs.feature_information_value, sql.FEATURE_INFORMATION_VALUE),
     (reports.keep_top_features, sql.KEEP_TOP_FEATURES),
     (reports.drop_weak_features, sql.DROP_WEAK_FEATURES),
     (reports.extend_base_features, sql.EXTEND_BASE_FEATURES),
@@ -47,13 +49,19 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, job, query):
     assert_same_rows(job(spark, odd), odd, query)
 
 
+def test_all_combinations_of_measures_are_ranked(spark, odd):
+    ranked = reports.cross_feature_search(spark, odd)
+    assert_same_rows(ranked.drop("rank"), odd, sql.CROSS_FEATURE_SEARCH)
+    rows = ranked.orderBy("rank").collect()
+    strength = [-1 if r["corr"] is None else abs(r["corr"]) for r in rows]
+    assert [r["rank"] for r in rows] == list(range(1, 1405)) and strength == sorted(strength, reverse=True)
+
+
 def test_model_input_matches_reference_sql(spark, odd):
-    from clickmetry.plans import inputs
     assert_same_rows(inputs.model_input(spark, odd), odd, sql.MODEL_INPUT)
 
 
 def test_feature_null_rates_cover_every_input_column(spark, odd):
-    from clickmetry.plans import inputs
     rows = inputs.feature_null_rates(spark, odd).collect()
     assert len(rows) == 53
     assert all(0 <= r["train_null_share"] <= 1 and 0 <= r["test_null_share"] <= 1 for r in rows)
@@ -64,7 +72,6 @@ def test_feature_null_rates_cover_every_input_column(spark, odd):
 
 def test_one_hot_profile_indicators_are_exclusive(spark, odd):
     from pyspark.sql import functions as F
-    from clickmetry.plans import inputs
     out = inputs.one_hot_profile(spark, odd)
     v2_cols = [c for c in out.columns if c.startswith("v2_")]
     assert v2_cols and "v2" not in out.columns
@@ -74,7 +81,6 @@ def test_one_hot_profile_indicators_are_exclusive(spark, odd):
 
 
 def test_fuse_rank_input_drops_weak_features(spark, odd):
-    from clickmetry.plans import inputs
     from clickmetry.operators import selection
     from clickmetry.sources import tables
     out = inputs.fuse_rank_input(spark, odd)

@@ -143,17 +143,28 @@ def click_groups(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("usrid", "sec", "l1", "l2").agg(F.count(F.lit(1)).alias("k"))
 
 
+def user_days(clicks: DataFrame, period: Period) -> DataFrame:
+    """One row per user and active day with all that the behaviour features need of it.
+
+    It carries the sets of the day's module codes, which are as many as the site has modules.
+    """
+    return active_days(click_groups(clicks), period,
+                       F.sum(F.when(F.col("l1").isNotNull(), F.col("k")).otherwise(0)).alias("events"),
+                       F.collect_set("l1").alias("l1s"), F.collect_set("l2").alias("l2s"))
+
+
 def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
     """The behaviour feature table: one row per user with at least one click.
 
     Plan: one scan and no join. Clicks are aggregated to (user, second, codes),
     then each user's day is reduced to one row in a task of its own, and only
-    these rows, at most one per day of the period, meet by user. A day's row
-    carries the sets of its module codes, which are as many as the site has modules.
+    these rows, at most one per day of the period, meet by user.
     """
-    days = active_days(click_groups(clicks), period,
-                       F.sum(F.when(F.col("l1").isNotNull(), F.col("k")).otherwise(0)).alias("events"),
-                       F.collect_set("l1").alias("l1s"), F.collect_set("l2").alias("l2s"))
+    return features_of_days(user_days(clicks, period), period)
+
+
+def features_of_days(days: DataFrame, period: Period) -> DataFrame:
+    """The behaviour features of users from all their ``user_days`` rows."""
     date = C.seconds_to_date("first")
     rows = (_with_pauses(days)
             .withColumn("_day_gap", F.lead("day").over(Window.partitionBy("usrid").orderBy("day")) - F.col("day"))

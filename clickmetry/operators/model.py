@@ -10,7 +10,7 @@
 * Early stopping on validation AUC: Spark's GBT has no warm start, so the
   model is fitted once to a cap of rounds and every prefix is evaluated. With
   ``leafCol`` each validation row gets the leaf it reaches in every tree; the
-  leaf values come from the saved model, a running sum over trees gives the
+  leaf values come from the saved model, a running sum within the row gives the
   margin after each round, and an exact distributed AUC per round gives the
   curve. If the patience rule has not fired by the cap, the cap doubles (the
   first trees of a longer fit are the same trees, since fitting is
@@ -21,9 +21,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -211,17 +215,26 @@ def split_counts(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def round_margins(spark: SparkSession, model: PipelineModel, rows: DataFrame, key: str = "usrid",
                   label: str = "flag") -> DataFrame:
-    """Margin of every row after each round: ``key, label, round, margin``."""
+    """Margin of every row after each round: ``key, label, round, margin``. Each row's leaf values are added up where the row is."""
     gbt = booster(model).copy()
     gbt.setLeafCol("__leaves")
-    encoded = encoder(model).transform(rows)
-    leaves = gbt.transform(encoded).select(key, label, F.posexplode(vector_to_array("__leaves")).alias("tree", "leaf"))
-    contrib = leaf_contributions(spark, booster(model))
-    # ``contrib`` has at most rounds x 2^depth rows, fixed by the settings.
-    joined = leaves.withColumn("leaf", F.col("leaf").cast("int")).join(F.broadcast(contrib), ["tree", "leaf"])
-    # A row's trees: at most the round cap per key.
-    upto = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(key, label, (F.col("tree") + 1).alias("round"), F.sum("contrib").over(upto).alias("margin"))
+    leaves = gbt.transform(encoder(model).transform(rows)).select(key, label, vector_to_array("__leaves").alias("leaves"))
+    found = leaf_contributions(spark, booster(model)).toArrow()  # at most rounds x 2^depth rows, fixed by the settings
+    values = np.zeros((len(gbt.treeWeights), 1 + pc.max(found["leaf"]).as_py()))
+    values[found["tree"].to_numpy(), found["leaf"].to_numpy()] = found["contrib"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = np.arange(len(values))
+        for whole in batches:
+            for batch in (whole.slice(start, 1000) for start in range(0, len(whole), 1000)):
+                reached = batch["leaves"].flatten().to_numpy().reshape(len(batch), len(trees)).astype(np.int64)
+                each = pa.array(np.repeat(np.arange(len(batch)), len(trees)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(each), batch[label].take(each), pa.array(np.tile(trees + 1, len(batch))),
+                     pa.array(np.cumsum(values[trees, reached], axis=1).ravel())], names=[key, label, "round", "margin"])
+
+    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (key, label))
+    return leaves.mapInArrow(run, f"{kinds}, round long, margin double")
 
 
 def probability(margin: str = "margin"):

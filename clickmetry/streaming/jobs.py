@@ -24,6 +24,8 @@ checkpoint folder, so a stop and restart resumes exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmetry.operators import behavior, cleaning
+from clickmetry.operators.model import load_model, score
 from clickmetry.runtime import JANUARY_2026, Period
 from clickmetry.sources.tables import CLICK_LOG_SCHEMA
 
-# Buckets of users in the click history, so a batch rereads only its users' history.
-HISTORY_BUCKETS = 64
-
 
 def click_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The raw click log as a stream of Parquet files arriving under ``landing``."""
@@ -128,34 +128,65 @@ def daily_user_counts_stream(spark: SparkSession, landing: str, out_dir: str, ch
     return _run(writer, checkpoint, until_done)
 
 
-def behavior_features_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                             period: Period = JANUARY_2026, files_per_batch: int = 1,
-                             until_done: bool = True) -> list[StreamingQuery]:
-    """Keep the behaviour feature table current, recomputing only the users a batch touches.
-
-    First query: arriving rows are appended, exactly once, to ``out_dir/history``
-    bucketed by user. Second query: it follows the history's committed files;
-    for each batch it finds the users with valid clicks in it, recomputes their
-    features from their whole committed history (only their buckets are read)
-    and appends them to ``out_dir/changes``. Users a batch does not touch keep
-    their rows.
+def _user_days_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, period: Period, files_per_batch: int,
+                      until_done: bool, publish: Callable[[DataFrame, int], None]) -> list[StreamingQuery]:
+    """Hand ``publish`` all ``behavior.user_days`` rows of the users that a batch has new clicks of.
+
+    First query: the period's clicks are appended, exactly once, to ``out_dir/history`` by day. Second query: it
+    follows the history's committed files. A batch recomputes only the days of users that it touches, from these days' part
+    of the history, and upserts them into ``out_dir/days``. A user's other days are taken from there.
     """
-    history, changes = f"{out_dir}/history", f"{out_dir}/changes"
-    bucket = F.pmod(F.xxhash64("usrid"), F.lit(HISTORY_BUCKETS)).cast("int")
-    raw = click_stream(spark, landing, files_per_batch).withColumn("ubucket", bucket)
-    append = (raw.writeStream.format("parquet").option("path", history).partitionBy("ubucket")
-              .outputMode("append"))
+    history, days = f"{out_dir}/history", f"{out_dir}/days"
+    clicks = cleaning.period_clicks(click_stream(spark, landing, files_per_batch), period).select("usrid", "sec", "l1", "l2", "day")
+    append = clicks.writeStream.format("parquet").option("path", history).partitionBy("day").outputMode("append")
     first = _run(append, f"{checkpoint}/history", until_done)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = cleaning.period_clicks(batch, period, paths=False).select("usrid").distinct().withColumn("ubucket", bucket)
-        past = session.read.parquet(history)
-        mine = past.join(touched, ["ubucket", "usrid"], "left_semi").drop("ubucket")
-        _append_batch(behavior.behavior_features(cleaning.period_clicks(mine, period), period), changes, batch_id)
-
-    bucketed = T.StructType(CLICK_LOG_SCHEMA.fields + [T.StructField("ubucket", T.IntegerType())])
-    followed = (spark.readStream.schema(bucketed)
-                .option("maxFilesPerTrigger", max(1, files_per_batch) * HISTORY_BUCKETS).parquet(history))
+        touched = batch.select("usrid", "day").distinct().persist()
+        numbers = [r["day"] for r in touched.select("day").distinct().collect()]  # days of the period
+        if numbers:
+            past = session.read.schema(clicks.schema).parquet(history).where(F.col("day").isin(numbers))
+            _append_batch(behavior.user_days(past.join(touched, ["usrid", "day"], "left_semi"), period), days, batch_id)
+            current = current_rows(session, days, ["usrid", "day"])
+            publish(current.join(touched.select("usrid").distinct(), "usrid", "left_semi"), batch_id)
+        touched.unpersist()
+
+    followed = (spark.readStream.schema(clicks.schema)
+                .option("maxFilesPerTrigger", max(1, files_per_batch) * period.days).parquet(history))
     second = _run(followed.writeStream.foreachBatch(write), f"{checkpoint}/features", until_done)
     return [first, second]
+
+
+def behavior_features_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                             period: Period = JANUARY_2026, files_per_batch: int = 1,
+                             until_done: bool = True) -> list[StreamingQuery]:
+    """Keep the behaviour feature table ``out_dir/changes`` current, recomputing only the users a batch touches.
+
+    Users a batch does not touch keep their rows.
+    """
+    def publish(days: DataFrame, batch_id: int) -> None:
+        _append_batch(behavior.features_of_days(days, period), f"{out_dir}/changes", batch_id)
+
+    return _user_days_stream(spark, landing, out_dir, checkpoint, period, files_per_batch, until_done, publish)
+
+
+def score_users_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, model_path: str, users: DataFrame,
+                       period: Period = JANUARY_2026, files_per_batch: int = 1, until_done: bool = True) -> list[StreamingQuery]:
+    """Keep the purchase scores of ``users`` (``usrid`` and the profile columns) in ``out_dir/scores`` current.
+
+    Everyone starts with the score of a user without clicks. A user with new clicks is scored again from all
+    clicks so far, with the saved model under ``model_path``. The current table has ``usrid, clicks, rst``.
+    """
+    scored, model = f"{out_dir}/scores", load_model(model_path)
+    users.write.mode("ignore").parquet(f"{out_dir}/users")  # both are there already after a restart
+    unclicked = users.select("*", *[F.lit(None).cast("double").alias(c) for c in behavior.BEHAVIOR_COLUMNS[1:]])
+    (score(model, unclicked).select("usrid", F.lit(0).cast("long").alias("clicks"), "rst").withColumn("computed_at", F.current_timestamp())
+     .write.mode("ignore").parquet(f"{scored}/batch_id=-1"))
+
+    def publish(days: DataFrame, batch_id: int) -> None:
+        rows = days.sparkSession.read.parquet(f"{out_dir}/users").join(behavior.features_of_days(days, period), "usrid")
+        clicks = days.groupBy("usrid").agg(F.sum("clicks").alias("clicks"))
+        _append_batch(score(model, rows).join(clicks, "usrid").select("usrid", "clicks", "rst"), scored, batch_id)
+
+    return _user_days_stream(spark, landing, out_dir, checkpoint, period, files_per_batch, until_done, publish)

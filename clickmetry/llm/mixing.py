@@ -109,7 +109,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"), F.sum("documents").alias("documents"), F.sum("units").alias("units"))
     sources = (source_targets(totals, weights).withColumn("key", _key()).drop("source")
                .withColumn("mean", F.col("source_size") / F.col("documents")).checkpoint())
-    tilted = sources.join(tilts(sizes, sources), "key", "left").withColumn("blocks", F.ceil(F.col("units") / BLOCK_ROWS)).drop("documents", "units")
+    tilted = sources.join(tilts(sizes, sources), "key", "left").withColumn("blocks", F.ceil(F.col("units") / BLOCK_ROWS))
+    tilted = tilted.drop("documents", "units").checkpoint()  # a large source's documents can be split only if both sides come straight from a shuffle
     rate = F.when(F.col("tilt").isNotNull(), _rate(F.col("tilt"), F.col("size"), F.col("mean"))).when(F.col("target") > 0, float(MOST_COPIES)).otherwise(1.0)
     unit = F.struct("size", "doc_id", rate.alias("rate"), "times")
     blocks = (units.join(tilted, "key").withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.col("blocks")))

@@ -30,6 +30,7 @@ GRID_LEAVES = [5, 10, 20, 30]
 # Rounds per grid fit; the grid compares settings at a fixed budget.
 GRID_ROUNDS = 100
 FOLDS = 5
+ROWS_PER_TASK = 50_000  # of the training rows
 
 _lock = threading.Lock()
 _inputs: dict = {}
@@ -78,10 +79,7 @@ def labelled_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled_inputs(spark, tables_dir).where(F.col("flag").isNotNull())
-    n = rows.count()
-    parallel = spark.sparkContext.defaultParallelism
-    # Small inputs train fastest in few partitions; large ones spread over the cluster.
-    return rows.repartition(max(1, min(parallel * 4, n // 50000 + 1)))
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1)
 
 
 def _label_weights(rows: DataFrame) -> tuple[float, float]:

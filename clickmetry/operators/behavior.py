@@ -14,6 +14,7 @@ period, whatever the data size.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,18 @@ BEHAVIOR_COLUMNS = [
 ]
 
 
-def deviation(value: str | Column) -> Column:
+def _whole(aggregate: Column) -> Column:
+    """An aggregate of all rows of a group."""
+    return aggregate
+
+
+def deviation(value: str | Column, over: Callable[[Column], Column] = _whole) -> Column:
     """Aggregate: sample standard deviation of whole numbers, NULL with fewer than two.
 
     It comes from exact sums, so it does not depend on the order in which rows arrive, and nothing cancels out.
     """
     x = C.col_of(value)
-    return deviation_of_sums(F.count(x), F.sum(x), F.sum(x * x))
+    return deviation_of_sums(over(F.count(x)), over(F.sum(x)), over(F.sum(x * x)))
 
 
 def deviation_of_sums(count: Column, total: Column, squares: Column) -> Column:
@@ -115,20 +121,20 @@ def active_days(groups: DataFrame, period: Period, *more: Column) -> DataFrame:
 
 
 def _with_pauses(days: DataFrame) -> DataFrame:
-    """Add to ``active_days`` rows the pause before the next active day, in seconds."""
+    """Add to ``active_days`` rows the pause since the active day before, in seconds."""
     ordered = Window.partitionBy("usrid").orderBy("day")  # a row per day of the period
-    return days.withColumn("_pause", F.lead("first").over(ordered) - F.col("last"))
+    return days.withColumn("_pause", F.col("first") - F.lag("last").over(ordered))
 
 
-def _gap_columns() -> list[Column]:
+def _gap_columns(over: Callable[[Column], Column] = _whole) -> list[Column]:
     """Aggregates of ``_with_pauses`` rows by user: mean, sample deviation, minimum and maximum click gap."""
-    n, total = F.sum("clicks"), F.max("last") - F.min("first")
-    squares = F.sum(F.col("gap_squares") + F.coalesce(F.col("_pause") * F.col("_pause"), F.lit(0)))
+    n, total = over(F.sum("clicks")), over(F.max("last")) - over(F.min("first"))
+    squares = over(F.sum(F.col("gap_squares") + F.coalesce(F.col("_pause") * F.col("_pause"), F.lit(0))))
     return [
         F.try_divide(total, n - 1).alias("sec_gap_mean"),
         deviation_of_sums(n - 1, total, squares).alias("sec_gap_std"),
-        F.least(F.min("gap_min"), F.min("_pause")).alias("sec_gap_min"),
-        F.when(n >= 2, F.coalesce(F.greatest(F.max("gap_max"), F.max("_pause")), F.lit(0).cast("long")))
+        F.least(over(F.min("gap_min")), over(F.min("_pause"))).alias("sec_gap_min"),
+        F.when(n >= 2, F.coalesce(F.greatest(over(F.max("gap_max")), over(F.max("_pause"))), F.lit(0).cast("long")))
         .alias("sec_gap_max"),
     ]
 
@@ -163,43 +169,75 @@ def behavior_features(clicks: DataFrame, period: Period) -> DataFrame:
     return features_of_days(user_days(clicks, period), period)
 
 
-def features_of_days(days: DataFrame, period: Period) -> DataFrame:
-    """The behaviour features of users from all their ``user_days`` rows."""
+def _with_day_columns(days: DataFrame) -> DataFrame:
     date = C.seconds_to_date("first")
-    rows = (_with_pauses(days)
-            .withColumn("_day_gap", F.lead("day").over(Window.partitionBy("usrid").orderBy("day")) - F.col("day"))
+    return (_with_pauses(days)
+            .withColumn("_day_gap", F.col("day") - F.lag("day").over(Window.partitionBy("usrid").orderBy("day")))
             .withColumn("_weekend", (F.weekday(date) >= 5).cast("int"))
-            .withColumn("_wednesday", (F.weekday(date) == 2).cast("int"))
-            .withColumn("_recent", (F.datediff(F.lit(period.end_text).cast("date"), date) <= 2).cast("int")))
-    n, n_days = F.sum("clicks"), F.count(F.lit(1))
-    hi, lo = F.max("day"), F.min("day")
+            .withColumn("_wednesday", (F.weekday(date) == 2).cast("int")))
+
+
+def _day_features(over: Callable[[Column], Column] = _whole) -> list[Column]:
+    """The behaviour features that do not depend on the prediction day, as aggregates of ``_with_day_columns`` rows."""
+    n, n_days = over(F.sum("clicks")), over(F.count(F.lit(1)))
+    hi, lo = over(F.max("day")), over(F.min("day"))
 
     def distinct(sets: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("long")
+        return F.size(F.array_distinct(F.flatten(over(F.collect_list(sets))))).cast("long")
 
-    return rows.groupBy("usrid").agg(
-        F.sum("events").alias("event_count"),
+    return [
+        over(F.sum("events")).alias("event_count"),
         distinct("l1s").alias("l1_distinct"),
         distinct("l2s").alias("l2_distinct"),
-        F.avg("day").alias("active_day_mean"),
-        deviation("day").alias("active_day_std"),
-        (F.lit(period.anchor_day) - hi).cast("int").alias("recency_days"),
-        F.min("clicks").alias("daily_min"),
-        F.avg("clicks").alias("daily_mean"),
-        F.max("clicks").alias("daily_max"),
-        F.median("clicks").alias("daily_median"),
-        F.coalesce(deviation("clicks"), F.lit(0.0)).alias("daily_std"),
-        (F.sum(F.col("clicks") * F.col("_weekend")) / n).alias("weekend_share"),
-        (F.sum(F.col("clicks") * F.col("_wednesday")) / n).alias("wednesday_share"),
-        (F.sum(F.col("clicks") * F.col("_recent")) / n).alias("recent_share"),
+        over(F.avg("day")).alias("active_day_mean"),
+        deviation("day", over).alias("active_day_std"),
+        over(F.min("clicks")).alias("daily_min"),
+        over(F.avg("clicks")).alias("daily_mean"),
+        over(F.max("clicks")).alias("daily_max"),
+        over(F.percentile("clicks", F.lit(0.5))).alias("daily_median"),
+        F.coalesce(deviation("clicks", over), F.lit(0.0)).alias("daily_std"),
+        (over(F.sum(F.col("clicks") * F.col("_weekend"))) / n).alias("weekend_share"),
+        (over(F.sum(F.col("clicks") * F.col("_wednesday"))) / n).alias("wednesday_share"),
         F.when(n_days == 1, hi).otherwise(F.floor(F.try_divide(hi - lo, n_days - 1))).cast("int")
         .alias("active_interval"),
-        F.avg("_day_gap").alias("day_gap_mean"),
-        deviation("_day_gap").alias("day_gap_std"),
-        F.min("_day_gap").cast("int").alias("day_gap_min"),
-        F.max("_day_gap").cast("int").alias("day_gap_max"),
-        *_gap_columns(),
-    )
+        over(F.avg("_day_gap")).alias("day_gap_mean"),
+        deviation("_day_gap", over).alias("day_gap_std"),
+        over(F.min("_day_gap")).cast("int").alias("day_gap_min"),
+        over(F.max("_day_gap")).cast("int").alias("day_gap_max"),
+        *_gap_columns(over),
+    ]
+
+
+def features_of_days(days: DataFrame, period: Period) -> DataFrame:
+    """The behaviour features of users from all their ``user_days`` rows."""
+    recent = F.when(F.col("day") > period.days - 2, F.col("clicks")).otherwise(0)
+    return _with_day_columns(days).groupBy("usrid").agg(
+        *_day_features(),
+        (F.lit(period.anchor_day) - F.max("day")).cast("int").alias("recency_days"),
+        (F.sum(recent) / F.sum("clicks")).alias("recent_share"),
+    ).select(*BEHAVIOR_COLUMNS)
+
+
+def daily_snapshots(clicks: DataFrame, period: Period) -> DataFrame:
+    """The behaviour features as they stood at the end of each day, from a user's first active day to the period's last.
+
+    Running totals over a user's active days give one state for each of them, which an idle day takes over from the
+    active day before it; only ``recency_days`` and ``recent_share`` move on. So clicks are read and shuffled once
+    however many days there are, and no row can see a later click.
+    """
+    ordered = Window.partitionBy("usrid").orderBy("day")  # a row per day of the period
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = _with_day_columns(user_days(clicks, period)).select(
+        "usrid", "day", "clicks", *_day_features(lambda aggregate: aggregate.over(so_far)),
+        F.sum("clicks").over(so_far).alias("_total"),
+        F.when(F.col("_day_gap") == 1, F.lag("clicks").over(ordered)).otherwise(0).alias("_day_before"),
+        F.coalesce(F.lead("day").over(ordered) - 1, F.lit(period.days)).alias("_until"))
+    idle = F.col("as_of_day") - F.col("day")
+    recent = F.when(idle == 0, F.col("clicks") + F.col("_day_before")).when(idle == 1, F.col("clicks")).otherwise(0)
+    return (states.select("*", F.explode(F.sequence("day", "_until")).alias("as_of_day"))
+            .withColumn("recency_days", (idle + 1).cast("int"))
+            .withColumn("recent_share", recent / F.col("_total"))
+            .select("usrid", "as_of_day", *BEHAVIOR_COLUMNS[1:]))
 
 
 # ---------------------------------------------------------------- feature blocks

@@ -15,6 +15,11 @@ def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(behavior.behavior_features(clicks(spark, tables_dir), PERIOD), "behavior-features")
 
 
+def daily_behavior_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The behaviour features of every user as they stood at the end of each day since the user's first click."""
+    return stored(behavior.daily_snapshots(clicks(spark, tables_dir), PERIOD), "behavior-snapshots")
+
+
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per user and active day."""
     return behavior.daily_counts(clicks(spark, tables_dir, paths=False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmetry.operators import behavior, cleaning, crosses, datasets, metrics, profile, selection
+from clickmetry.operators import behavior, calibration, cleaning, crosses, datasets, metrics, profile, selection
 from clickmetry.plans.common import (PERIOD, clicks, current_scores, labels, profile_users, profiles,
                                      stored, training_users)
 from clickmetry.sources import tables
@@ -122,6 +122,12 @@ def score_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.rmse(_scored_pairs(spark, tables_dir), ["model"])
 
 
+def calibrate_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current delivered score as a purchase probability that matches the observed rates and keeps the order of users."""
+    scores = current_scores(spark, tables_dir).select("usrid", "model", "rst")
+    return calibration.calibrate(scores, scores.join(labels(spark, tables_dir), "usrid"))
+
+
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.calibration_bands(_scored_pairs(spark, tables_dir), ["model"])
 

@@ -13,13 +13,13 @@ import json
 import threading
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmetry.operators import behavior, boosting, datasets, model as M, profile, reasons, selection
+from clickmetry.operators import behavior, boosting, datasets, model as M, paths, profile, reasons, selection
 from clickmetry.operators.metrics import roc_auc
 from clickmetry.plans import features, inputs
-from clickmetry.plans.common import clicks, training_users
+from clickmetry.plans.common import PERIOD, clicks, labels, profile_users, training_users
 from clickmetry.runtime import checkpoint_root, new_run_folder, scratch_path, table_path
 from clickmetry.sources import text
 
@@ -310,6 +310,52 @@ def train_selected_model(spark: SparkSession, tables_dir: str, out_dir: str | No
             .join(second.scores.select("usrid", F.col("rst").alias("rst_selected")), "usrid"))
 
 
+def train_path_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every profiled user's purchase probability by a linear model on the module paths that the user clicked.
+
+    Learns from the labelled users; without any, ``rst`` is NULL and no model is written. Writes the model with its
+    paths, and the weight of each.
+    """
+    users = profile_users(spark, tables_dir).join(labels(spark, tables_dir), "usrid", "left")
+    rows = paths.with_paths(users, clicks(spark, tables_dir)).checkpoint()
+    train = rows.where("flag IS NOT NULL")
+    if train.isEmpty():
+        return users.withColumn("rst", F.lit(None).cast("double"))
+    model = paths.fit_path_model(train)
+    out_dir = out_dir or scratch_path(spark, "path-model")
+    M.save_model(model, f"{out_dir}/model")
+    text.write_table(paths.path_weights(spark, model), f"{out_dir}/weights")
+    return paths.score_paths(model, rows)
+
+
+# Who returns within RETURN_DAYS: the model learns from the snapshots of these days of the month.
+RETURN_DAYS = 7
+LEARN_FROM, LEARN_UNTIL = 7, 17
+NO_VALUE = -999.0
+
+
+def train_return_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_rounds: int = 1000, patience: int = 50) -> DataFrame:
+    """Whether each user returned in the last week of the month, and the probability that a model gave it before.
+
+    The model learns from snapshots of earlier days, whose outcomes end where the tested week begins. A fifth of the
+    users is held out to choose the number of rounds. Writes the model, and the predictions for the week after the month.
+    """
+    # A user has a snapshot for every day, so the one a week later tells whether there was a click in between.
+    week_later = F.lead("recency_days", RETURN_DAYS).over(Window.partitionBy("usrid").orderBy("as_of_day"))
+    days = features.daily_behavior_snapshots(spark, tables_dir).withColumn("returned", (week_later <= RETURN_DAYS).cast("int")).checkpoint()
+    tested = days.where(F.col("as_of_day") == LEARN_UNTIL + RETURN_DAYS)
+    held_out = (F.pmod(F.xxhash64("usrid"), F.lit(5)) == 0).cast("int")
+    known = days.where(F.col("as_of_day").between(LEARN_FROM, LEARN_UNTIL)).withColumn("fold", held_out)
+    if known.isEmpty():
+        return tested.select("usrid", "returned", F.lit(None).cast("double").alias("rst"))
+    encoding = boosting.fit_encoding(known, behavior.BEHAVIOR_COLUMNS[1:], [], NO_VALUE)
+    found = boosting.boost_until_no_gain(known, encoding, boosting.Fit(leaves=20), (1.0, 1.0), max_rounds, patience, label="returned")
+    out_dir = out_dir or scratch_path(spark, "return-model")
+    found.model.save(spark, f"{out_dir}/model")
+    text.write_table(found.model.score(days.where(F.col("as_of_day") == PERIOD.days)), f"{out_dir}/next_week")
+    return tested.select("usrid", "returned").join(found.model.score(tested), "usrid")
+
+
 def score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score of every unlabelled profiled user with the three inputs that moved it most."""
     model = M.load_model(run_holdout(spark, tables_dir).model_path)
@@ -327,7 +373,6 @@ def train_and_score(spark: SparkSession, tables_dir: str, out_root: str | None =
     the latest, so a rerun replaces the outputs at once and a failed one changes nothing.
     """
     from clickmetry.operators import cleaning
-    from clickmetry.plans.common import PERIOD
     from clickmetry.sources import tables
 
     out_root = out_root or f"{checkpoint_root(spark)}/purchase-scores"

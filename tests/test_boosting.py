@@ -93,3 +93,20 @@ def test_reasons_add_up_to_the_log_odds(users):
         assert r["base"] + sum(p or 0 for p in parts) + r["rest"] == pytest.approx(math.log(r["rst"] / (1 - r["rst"])), abs=1e-6)
         assert len(set(named)) == len(named) and set(named) <= {"x1", "x2", "x3", "v2"}
         assert sorted((abs(p) for p in parts if p), reverse=True) == [abs(p) for p in parts if p]
+
+
+def test_indicators_of_a_code_are_summed_like_any_other_input():
+    # Made-up bins: two measures, and two categories of which a row has at most one code each.
+    random = np.random.default_rng(3)
+    encoding = B.Encoding(["x", "y"], {"c": ["p", "q", "r"], "d": ["s"]}, -999.0, [[1.0, 2.0, 3.0], [0.5], [0.0], [0.0], [0.0], [0.0]])
+    codes = random.integers(0, 4, 500), random.integers(0, 2, 500)
+    bins = np.column_stack([random.integers(0, 4, 500), random.integers(0, 2, 500), *(codes[0] == n for n in (1, 2, 3)), codes[1] == 1]).astype(np.uint8)
+    found = encoding.code_numbers(bins)
+    assert [f.tolist() for f in found] == [c.tolist() for c in codes]
+    rows, part = np.flatnonzero(random.random(500) < 0.7), random.integers(-9, 9, 500).astype(float)
+    place = random.integers(0, 3, len(rows))
+    expected = np.zeros((2, 3, encoding.starts[-1]))
+    for row, at in zip(rows, place):
+        expected[0, at, bins[row] + encoding.starts[:-1]] += part[row]
+        expected[1, at, bins[row] + encoding.starts[:-1]] += 1
+    assert (encoding.sums(bins, found, rows, place, 3, [part[rows], None]) == expected).all()

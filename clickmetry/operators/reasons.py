@@ -7,7 +7,7 @@ roots' values as the base, add up to the log-odds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmetry.operators import model as M
+from clickmetry.operators.boosting import BoostedModel
 
 TOP = 3
 
@@ -50,30 +51,73 @@ def path_moves(model: PipelineModel, columns: list[str], rows: DataFrame) -> tup
     return base, np.array(firsts), np.array(leaves)
 
 
+def node_moves(model: BoostedModel, columns: list[str]) -> tuple[float, np.ndarray, np.ndarray]:
+    """The base, each tree's first node, and a row for each node with the moves on its path by column."""
+    places = [columns.index(c) for c in model.encoding.columns]
+    firsts, moves = [], []
+    for tree in model.trees:
+        firsts.append(len(moves))
+        moves += [np.zeros(len(columns)) for _ in tree.left]
+        own = moves[firsts[-1]:]
+        for node, left in enumerate(tree.left):
+            for child in (left, left + 1) if left else ():  # children come after their parent
+                own[child][:] = own[node]
+                own[child][places[tree.feature[node]]] += tree.value[child] - tree.value[node]
+    return sum(t.value[0] for t in model.trees), np.array(firsts), np.array(moves)
+
+
 def feature_column(model: PipelineModel, feature: int) -> str:
     """The input column that a slot of the feature vector comes from; a category's indicators are one column."""
     return M.model_feature_columns(model)[feature]
 
 
-def score_reasons(model: PipelineModel, rows: DataFrame, key: str = "usrid") -> DataFrame:
+def score_reasons(model: PipelineModel | BoostedModel, rows: DataFrame, key: str = "usrid") -> DataFrame:
     """``key, rst, base``, the ``TOP`` inputs that moved the score most with their contributions, and the ``rest``.
 
     Contributions are log-odds, the largest first, ties by name; where no further input moved the score, they are NULL.
     """
+    if isinstance(model, BoostedModel):
+        columns = sorted(set(model.encoding.columns))
+        scored = rows.select(F.col(key).alias("key"), model.encoding.values().alias("values"))
+        return _reasons(scored, columns, *node_moves(model, columns), _reached_nodes(model), key)
     columns = sorted(set(M.model_feature_columns(model)))
-    base, firsts, leaves = path_moves(model, columns, rows)
+    gbt = M.booster(model).copy()
+    gbt.setLeafCol("__leaves")
+    scored = gbt.transform(M.encoder(model).transform(rows)).select(
+        F.col(key).alias("key"), vector_to_array("probability")[1].alias("rst"), vector_to_array("__leaves").alias("leaves"))
+    return _reasons(scored, columns, *path_moves(model, columns, rows), _given_leaves, key)
+
+
+def _given_leaves(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    return batch["leaves"].flatten().to_numpy().reshape(len(batch), -1).T.astype(np.int64), batch["rst"]
+
+
+def _reached_nodes(model: BoostedModel) -> Callable[[pa.RecordBatch], tuple[np.ndarray, pa.Array]]:
+    def run(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        bins = model.encoding.bins(batch["values"])
+        reached = np.array([t.nodes(bins) for t in model.trees], np.int64)
+        margin = sum((np.array(t.value)[at] for t, at in zip(model.trees, reached)), np.zeros(len(bins)))
+        return reached, pa.array(1 / (1 + np.exp(-margin)))
+    return run
+
+
+def _reasons(scored: DataFrame, columns: list[str], base: float, firsts: np.ndarray, leaves: np.ndarray,
+             reach: Callable[[pa.RecordBatch], tuple[np.ndarray, pa.Array]], key: str) -> DataFrame:
+    """``reach`` gives, for a batch of ``scored``, the leaf in each tree (a row for each tree) and the score."""
     names = np.array(columns, object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reached = batch["leaves"].flatten().to_numpy().reshape(len(batch), len(firsts)).astype(np.int64) + firsts
+            if not len(batch):
+                continue
+            reached, score = reach(batch)
             moves = np.zeros((len(batch), len(columns)))
-            for tree in range(len(firsts)):
-                moves += leaves[reached[:, tree]]
+            for first, leaf in zip(firsts, reached):
+                moves += leaves[first + leaf]
             order = np.argsort(-np.abs(moves), axis=1, kind="stable")[:, :TOP]
             top = np.take_along_axis(moves, order, axis=1)
             rest = np.where(_others(order, len(columns)), moves, 0).sum(axis=1)
-            out = {"key": batch["key"], "rst": batch["rst"], "base": pa.array(np.full(len(batch), base))}
+            out = {"key": batch["key"], "rst": score, "base": pa.array(np.full(len(batch), base))}
             for k in range(TOP):
                 some = k < top.shape[1]
                 none = top[:, k] == 0 if some else np.ones(len(batch), bool)
@@ -81,12 +125,8 @@ def score_reasons(model: PipelineModel, rows: DataFrame, key: str = "usrid") ->
                 out[f"contribution_{k + 1}"] = pa.array(top[:, k] if some else np.zeros(len(batch)), mask=none)
             yield pa.RecordBatch.from_pydict(out | {"rest": pa.array(rest)})
 
-    gbt = M.booster(model).copy()
-    gbt.setLeafCol("__leaves")
-    scored = gbt.transform(M.encoder(model).transform(rows)).select(
-        F.col(key).alias("key"), vector_to_array("probability")[1].alias("rst"), vector_to_array("__leaves").alias("leaves"))
     reasons = ", ".join(f"reason_{k} string, contribution_{k} double" for k in range(1, TOP + 1))
-    return scored.mapInArrow(run, f"key {rows.schema[key].dataType.simpleString()}, rst double, base double, {reasons}, rest double").withColumnRenamed("key", key)
+    return scored.mapInArrow(run, f"key {scored.schema['key'].dataType.simpleString()}, rst double, base double, {reasons}, rest double").withColumnRenamed("key", key)
 
 
 def _others(order: np.ndarray, columns: int) -> np.ndarray:

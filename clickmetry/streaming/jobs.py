@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmetry.operators import behavior, cleaning
-from clickmetry.operators.model import load_model, score
+from clickmetry.operators.boosting import BoostedModel
 from clickmetry.runtime import JANUARY_2026, Period
 from clickmetry.sources.tables import CLICK_LOG_SCHEMA
 
@@ -178,15 +178,15 @@ def score_users_stream(spark: SparkSession, landing: str, out_dir: str, checkpoi
     Everyone starts with the score of a user without clicks. A user with new clicks is scored again from all
     clicks so far, with the saved model under ``model_path``. The current table has ``usrid, clicks, rst``.
     """
-    scored, model = f"{out_dir}/scores", load_model(model_path)
+    scored, model = f"{out_dir}/scores", BoostedModel.load(spark, model_path)
     users.write.mode("ignore").parquet(f"{out_dir}/users")  # both are there already after a restart
     unclicked = users.select("*", *[F.lit(None).cast("double").alias(c) for c in behavior.BEHAVIOR_COLUMNS[1:]])
-    (score(model, unclicked).select("usrid", F.lit(0).cast("long").alias("clicks"), "rst").withColumn("computed_at", F.current_timestamp())
+    (model.score(unclicked).select("usrid", F.lit(0).cast("long").alias("clicks"), "rst").withColumn("computed_at", F.current_timestamp())
      .write.mode("ignore").parquet(f"{scored}/batch_id=-1"))
 
     def publish(days: DataFrame, batch_id: int) -> None:
         rows = days.sparkSession.read.parquet(f"{out_dir}/users").join(behavior.features_of_days(days, period), "usrid")
         clicks = days.groupBy("usrid").agg(F.sum("clicks").alias("clicks"))
-        _append_batch(score(model, rows).join(clicks, "usrid").select("usrid", "clicks", "rst"), scored, batch_id)
+        _append_batch(model.score(rows).join(clicks, "usrid").select("usrid", "clicks", "rst"), scored, batch_id)
 
     return _user_days_stream(spark, landing, out_dir, checkpoint, period, files_per_batch, until_done, publish)

@@ -80,6 +80,34 @@ def test_boosting_stops_without_a_gain(users, encoding):
     assert metrics.roc_auc(found.scores).first()["auc"] == pytest.approx(found.best_auc)
 
 
+def test_folds_grow_in_the_same_jobs_and_stop_on_their_own(spark, users, encoding):
+    fits = [B.Fit(learning_rate=0.3, leaves=8, held_out=f) for f in (1, 2, 3, 4, 5, -1)]
+    grown = B.Boosting(users, encoding, fits)
+    spark.sparkContext.setJobGroup("folds", "six fits")
+    found = grown.grow_until_no_gain(20, 5)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("folds"))
+    spark.sparkContext.setJobGroup("other", "")
+    rounds = len(grown.trees[0])
+    assert jobs <= 3 * rounds + rounds // B.STATE_ROUNDS * 2  # one for each level, however many fits
+    assert [s.rounds for s in found] == [min(20, s.best_round + 5) for s in found]
+    alone = B.Boosting(users, encoding, [fits[2]])
+    alone.grow(found[2].best_round)
+    assert alone.trees[0] == grown.trees[2][:found[2].best_round]
+    assert metrics.roc_auc(alone.held_out(), score="margin", label="label").first()["auc"] == pytest.approx(found[2].best_auc, abs=1e-12)
+
+
+def test_reasons_of_saved_trees_add_up_to_the_log_odds(users, encoding):
+    grown = B.Boosting(users, encoding, [B.Fit(leaves=8)])
+    grown.grow(12)
+    model = grown.model()
+    scores = {r["usrid"]: r["rst"] for r in model.score(users).collect()}
+    for r in reasons.score_reasons(model, users).collect():
+        parts = [r[f"contribution_{k}"] or 0 for k in (1, 2, 3)]
+        assert r["rst"] == scores[r["usrid"]]
+        assert r["base"] + sum(parts) + r["rest"] == pytest.approx(math.log(r["rst"] / (1 - r["rst"])), abs=1e-9)
+        assert {r[f"reason_{k}"] for k in (1, 2, 3)} <= {"x1", "x2", "x3", "v2", None}
+
+
 def test_reasons_add_up_to_the_log_odds(users):
     settings = M.BoostSettings(leaves=8, min_instances=5)
     train = users.drop("fold").withColumn("unused", F.lit(1.0))

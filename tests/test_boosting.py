@@ -138,3 +138,19 @@ def test_indicators_of_a_code_are_summed_like_any_other_input():
         expected[0, at, bins[row] + encoding.starts[:-1]] += part[row]
         expected[1, at, bins[row] + encoding.starts[:-1]] += 1
     assert (encoding.sums(bins, found, rows, place, 3, [part[rows], None]) == expected).all()
+
+
+def test_blocks_hold_a_column_for_each_measure_and_category(users, encoding):
+    # Every tree level reads all blocks, so a category must not take a column for each of its codes.
+    grown = B.Boosting(users, encoding, [B.Fit(leaves=12, least_rows=5)])
+    grown.grow(6)
+    matrix = {}
+    for row in users.select("usrid", encoding.values().alias("values")).collect():
+        matrix[row["usrid"]] = [np.searchsorted(cuts, value) for cuts, value in zip(encoding.cuts, row["values"])]
+    splits = {tree.feature[n] for tree in grown.trees[0] for n, left in enumerate(tree.left) if left}
+    assert splits & {3, 4, 5} and splits & {0, 1, 2}
+    for block in grown.state.collect():
+        assert block.bins.shape == (len(block.keys), 3) and [c.dtype for c in block.codes] == [np.uint8]
+        bins = np.array([matrix[k] for k in block.keys.tolist()], np.uint8)
+        for tree in grown.trees[0]:
+            assert (tree.nodes(block) == tree.nodes(bins)).all()

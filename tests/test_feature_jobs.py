@@ -1,8 +1,9 @@
 """Feature jobs agree with plain reference SQL on the regular and the irregular tables."""
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
-from clickmetry.plans import features, sql
+from clickmetry.plans import common, features, sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -46,3 +47,17 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, job, query):
 @pytest.mark.parametrize("job,query", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_matches_reference_sql_on_regular_tables(spark, sf001, job, query):
     assert_same_rows(job(spark, sf001), sf001, query)
+
+
+def test_tables_written_in_parts_need_no_sort(spark, monkeypatch):
+    name, found = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+
+    def parquet(self, *arguments, **options):
+        found.append(int(spark.conf.get(name)))
+        return write(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    table = common.stored(spark.range(10).selectExpr("id", "id % 3 = 0 AS readable"), "parts", "readable")
+    assert found and found[0] >= 2 and spark.conf.get(name) == before
+    assert {(r["id"], r["readable"]) for r in table.collect()} == {(i, i % 3 == 0) for i in range(10)}

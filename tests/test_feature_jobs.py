@@ -1,8 +1,10 @@
 """Feature jobs agree with plain reference SQL on the regular and the irregular tables."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from clickmetry.operators import behavior
 from clickmetry.plans import common, features, sql
 from tests.oracle import assert_same_rows
 
@@ -49,6 +51,22 @@ def test_matches_reference_sql_on_regular_tables(spark, sf001, job, query):
     assert_same_rows(job(spark, sf001), sf001, query)
 
 
+def test_a_very_active_user_is_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    clicks = spark.range(620).selectExpr("id % 2 AS usrid", "int(id % 31) + 1 AS day", "'a-b-c' AS evt_lbl", "'0' AS tch_typ",
+                                         "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(int(id % 31)) AS ts")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = behavior.clicks_with_user_total(clicks).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 620 and {r["user_clicks"] for r in rows} == {310}
+    assert len({r["task"] for r in rows if r["usrid"] == 1}) > 1
+
+
 def test_tables_written_in_parts_need_no_sort(spark, monkeypatch):
     name, found = "spark.sql.maxConcurrentOutputFileWriters", []
     before, write = spark.conf.get(name), DataFrameWriter.parquet

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmetry.operators import behavior, cleaning
-from clickmetry.plans.common import PERIOD, clicks, profile_users, stored
+from clickmetry.plans.common import PERIOD, clicks, clicks_by_day, profile_users, stored
 from clickmetry.sources import tables
 
 
 def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of activity, regularity and recency features per user who clicked in the period."""
-    return stored(behavior.behavior_features(clicks(spark, tables_dir), PERIOD), "behavior-features")
+    return stored(behavior.behavior_features(clicks_by_day(spark, tables_dir), PERIOD), "behavior-features")
 
 
 def daily_behavior_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

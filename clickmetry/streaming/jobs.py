@@ -147,7 +147,7 @@ def _user_days_stream(spark: SparkSession, landing: str, out_dir: str, checkpoin
         numbers = [r["day"] for r in touched.select("day").distinct().collect()]  # days of the period
         if numbers:
             past = session.read.schema(clicks.schema).parquet(history).where(F.col("day").isin(numbers))
-            _append_batch(behavior.user_days(past.join(touched, ["usrid", "day"], "left_semi"), period), days, batch_id)
+            _append_batch(behavior.user_days(past.join(touched, ["usrid", "day"], "left_semi")), days, batch_id)
             current = current_rows(session, days, ["usrid", "day"])
             publish(current.join(touched.select("usrid").distinct(), "usrid", "left_semi"), batch_id)
         touched.unpersist()

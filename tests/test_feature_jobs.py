@@ -67,6 +67,18 @@ def test_a_very_active_user_is_spread_over_tasks(spark):
     assert len({r["task"] for r in rows if r["usrid"] == 1}) > 1
 
 
+@pytest.mark.parametrize("features_of", [behavior.behavior_features])
+def test_a_larger_log_makes_more_tasks_not_larger_ones(spark, monkeypatch, features_of):
+    monkeypatch.setattr(behavior, "CLICKS_PER_TASK", 100)
+    clicks = spark.range(5000).selectExpr("id % 200 AS usrid", "int(id % 31) + 1 AS day", "id % 31 * 86400 + id AS sec", "'a' AS l1", "'b' AS l2")
+    dealt = behavior.by_user_day(clicks, 5000)
+    assert dealt.rdd.getNumPartitions() == 51
+    plan = features_of(dealt, common.PERIOD)._jdf.queryExecution().executedPlan().toString()
+    # No click is counted before it is dealt out; then only the days of a user meet.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
+
+
 def test_tables_written_in_parts_need_no_sort(spark, monkeypatch):
     name, found = "spark.sql.maxConcurrentOutputFileWriters", []
     before, write = spark.conf.get(name), DataFrameWriter.parquet

@@ -17,7 +17,7 @@ def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_behavior_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The behaviour features of every user as they stood at the end of each day since the user's first click."""
-    return stored(behavior.daily_snapshots(clicks(spark, tables_dir), PERIOD), "behavior-snapshots")
+    return stored(behavior.daily_snapshots(clicks_by_day(spark, tables_dir), PERIOD), "behavior-snapshots")
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

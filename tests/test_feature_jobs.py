@@ -67,7 +67,7 @@ def test_a_very_active_user_is_spread_over_tasks(spark):
     assert len({r["task"] for r in rows if r["usrid"] == 1}) > 1
 
 
-@pytest.mark.parametrize("features_of", [behavior.behavior_features])
+@pytest.mark.parametrize("features_of", [behavior.behavior_features, behavior.daily_snapshots])
 def test_a_larger_log_makes_more_tasks_not_larger_ones(spark, monkeypatch, features_of):
     monkeypatch.setattr(behavior, "CLICKS_PER_TASK", 100)
     clicks = spark.range(5000).selectExpr("id % 200 AS usrid", "int(id % 31) + 1 AS day", "id % 31 * 86400 + id AS sec", "'a' AS l1", "'b' AS l2")
